@@ -13,10 +13,23 @@ from pyspark.sql import functions as F
 from lodestar.operators import genes as G
 from lodestar.operators import markers as M
 from lodestar.operators import peaks as P
+from lodestar.operators import quality as Q
 from lodestar.operators import scores as S
+from lodestar.operators import summaries as R
+from lodestar.operators.nearest import nearest_marker_join
+from lodestar.operators.shards import DEFAULT_BATCH
+from lodestar.operators.shards import assign_shards as assign_shards_op
+from lodestar.operators.shards import shard_manifest as shard_manifest_op
 from lodestar.plans.sizing import fits_broadcast
-from lodestar.schemas import GENE_PEAKS_COLUMNS
-from lodestar.sources.tables import read_table
+from lodestar.schemas import GENE_PEAKS_COLUMNS, GENE_PEAKS_EXT_COLUMNS
+from lodestar.session import run_dir
+from lodestar.sources.prior import prior_annotations, type_prior_peaks
+from lodestar.sources.prior import project_prior_peaks as project_prior_peaks_op
+from lodestar.sources.sinks import read_peak_shards, write_by_dataset, write_quarantine
+from lodestar.sources.sinks import write_peak_shards as write_peak_shards_op
+from lodestar.sources.tables import clean_expression, read_table
+from lodestar.sources.tables import select_gene_range as select_gene_range_op
+from lodestar.sources.wide import unpivot_many
 
 
 class Inputs:
@@ -80,8 +93,8 @@ def nearest_marker(spark: SparkSession, root: str, unit: str = "auto") -> DataFr
     """The positioned marker nearest each annotated, scanned gene's start."""
     inp = Inputs(spark, root, unit)
     rows = inp.genes()
-    return P.nearest_marker_join(rows, inp.markers, "chr_gene", "start",
-                                 broadcast=inp.small_markers).drop("nearest_ord")
+    return nearest_marker_join(rows, inp.markers, "chr_gene", "start",
+                               broadcast=inp.small_markers).drop("nearest_ord")
 
 
 def nearest_lod(spark: SparkSession, root: str, unit: str = "auto") -> DataFrame:
@@ -176,3 +189,202 @@ def validate_lod_scores(spark: SparkSession, root: str) -> DataFrame:
     """Counts of score rows per dataset and fault (or ok)."""
     inp = Inputs(spark, root)
     return S.lod_score_report(inp.table("lod_scores"), inp.markers, inp.small_markers)
+
+
+# Comparison with an earlier run.
+
+def read_prior_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """The earlier run's peak table typed by column name."""
+    return type_prior_peaks(read_table(spark, root, "prior_peaks"))
+
+
+def project_prior_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Gene columns and the earlier max and distal peaks as ``ext_`` anchors."""
+    return project_prior_peaks_op(read_prior_peaks(spark, root))
+
+
+def distinct_prior_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct projected earlier-run rows: the annotation of the comparison."""
+    return prior_annotations(read_table(spark, root, "prior_peaks"))
+
+
+def _ext_peaks(spark: SparkSession, root: str, peaks: tuple[str, ...], window_size: float,
+               unit: str) -> DataFrame:
+    inp = Inputs(spark, root, unit)
+    annotations = prior_annotations(inp.table("prior_peaks"))
+    return P.peak_summary(inp.table("lod_scores"), inp.markers, annotations, peaks=peaks,
+                          window_size=window_size, unit=unit,
+                          broadcast_markers=inp.small_markers,
+                          broadcast_genes=inp.small("prior_peaks"))
+
+
+def gene_peaks_ext(spark: SparkSession, root: str, window_size: float = P.DEFAULT_WINDOW,
+                   unit: str = "auto") -> DataFrame:
+    """Peaks of the earlier run's genes now, plus the best current markers near
+    the earlier max and distal peaks."""
+    return _ext_peaks(spark, root, ("nearest", "max", "local", "distal", "max_ext", "distal_ext"),
+                      window_size, unit).select(*GENE_PEAKS_EXT_COLUMNS)
+
+
+def rescore_prior_max(spark: SparkSession, root: str, window_size: float = P.DEFAULT_WINDOW,
+                      unit: str = "auto") -> DataFrame:
+    """The best current marker near each gene's earlier genome-wide peak."""
+    return _ext_peaks(spark, root, ("max_ext",), window_size, unit)
+
+
+def rescore_prior_distal(spark: SparkSession, root: str, window_size: float = P.DEFAULT_WINDOW,
+                         unit: str = "auto") -> DataFrame:
+    """The best current marker near each gene's earlier distal peak."""
+    return _ext_peaks(spark, root, ("distal_ext",), window_size, unit)
+
+
+# Checks of the inputs.
+
+def validate_prior_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of earlier-run rows per dataset and fault (or ok)."""
+    return Q.prior_peak_report(read_table(spark, root, "prior_peaks"),
+                               read_table(spark, root, "lod_scores"))
+
+
+def validate_gene_annot(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, genes with missing positions, off the map, conflicting,
+    repeated, or on only one side of the scan."""
+    return Q.gene_annot_report(read_table(spark, root, "gene_annot"),
+                               read_table(spark, root, "lod_scores"),
+                               read_table(spark, root, "marker_map"))
+
+
+def quarantine_lod_scores(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write faulty score rows with their reason under ``path``; return the ok rows."""
+    inp = Inputs(spark, root)
+    classified = S.classify_lod_scores(inp.table("lod_scores"), inp.markers, inp.small_markers)
+    return write_quarantine(classified, path)
+
+
+def quarantine_prior_peaks(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write faulty earlier-run rows with their reason under ``path``; return the ok rows."""
+    classified = Q.classify_prior_peaks(read_table(spark, root, "prior_peaks"),
+                                        read_table(spark, root, "lod_scores"))
+    return write_quarantine(classified, path)
+
+
+def consolidated_lod_scores(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the de-duplicated score table partitioned by dataset and read it back.
+
+    A rerun replaces only the datasets it writes.  Without ``path`` a new
+    folder under the session's shared folder is used.
+    """
+    path = path or run_dir(spark, "lod-scores")
+    write_by_dataset(consolidate_lod_scores(spark, root), path)
+    return spark.read.parquet(path).select("dataset_id", "marker_id", "gene_id", "lod")
+
+
+# Reports over the peak tables.
+
+def cis_trans_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, genes with a cis peak and whether the strongest eQTL is cis or trans."""
+    return R.cis_trans_summary(gene_peaks(spark, root))
+
+
+def distal_hotspots(spark: SparkSession, root: str, bin_width: float = 5.0) -> DataFrame:
+    """Genome bins where many genes have their distal (trans) peak."""
+    return R.distal_hotspots(gene_peaks(spark, root), bin_width)
+
+
+def prior_recurrence_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, how many of the earlier run's peaks recur now."""
+    return R.prior_recurrence_summary(gene_peaks_ext(spark, root))
+
+
+def max_peak_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance in Mb from each gene's start to its strongest eQTL."""
+    return R.max_peak_distance(gene_peaks(spark, root))
+
+
+# Gene ranges and output shards.
+
+def load_dataset(spark: SparkSession, root: str, dataset_id: str | None = None) -> DataFrame:
+    """Expression rows of one dataset (every dataset when none is named), NaN as null."""
+    expr = clean_expression(read_table(spark, root, "gene_expression"))
+    return expr if dataset_id is None else expr.where(F.col("dataset_id") == F.lit(dataset_id))
+
+
+def select_gene_range(spark: SparkSession, root: str, dataset_id: str | None = None,
+                      first: int | None = None, last: int | None = None) -> DataFrame:
+    """Expression rows of genes whose 0-based position lies in ``[first, last]``."""
+    return select_gene_range_op(load_dataset(spark, root, dataset_id), first, last)
+
+
+def synchronized_genes(spark: SparkSession, root: str) -> DataFrame:
+    """Genes that are both expressed and annotated in a dataset, with their position."""
+    expr = read_table(spark, root, "gene_expression")
+    annot = read_table(spark, root, "gene_annot").select("dataset_id", "gene_id").distinct()
+    return (expr.groupBy("dataset_id", "gene_id").agg(F.min("gene_ord").alias("gene_ord"))
+            .join(annot, ["dataset_id", "gene_id"], "left_semi"))
+
+
+def gene_peaks_range(spark: SparkSession, root: str, dataset_id: str | None = None,
+                     first: int | None = None, last: int | None = None,
+                     window_size: float = P.DEFAULT_WINDOW, unit: str = "auto") -> DataFrame:
+    """gene_peaks over the genes whose position lies in ``[first, last]``.
+
+    Genes of the range are those with expression rows in it; only their
+    scores are used, and the start unit vote runs over them alone.  The
+    range restriction is applied to the gene dimension, so the score table
+    is still read once and not filtered by a join of its own.
+    """
+    inp = Inputs(spark, root, unit)
+    keys = (select_gene_range(spark, root, dataset_id, first, last)
+            .select("dataset_id", "gene_id").distinct())
+    annotations = G.distinct_annotations(
+        inp.table("gene_annot").join(keys, ["dataset_id", "gene_id"], "left_semi"))
+    scores = inp.table("lod_scores")
+    if dataset_id is not None:
+        scores = scores.where(F.col("dataset_id") == F.lit(dataset_id))
+    return P.peak_summary(scores, inp.markers, annotations, window_size=window_size, unit=unit,
+                          broadcast_markers=inp.small_markers,
+                          broadcast_genes=inp.small("gene_annot")).select(*GENE_PEAKS_COLUMNS)
+
+
+def assign_shards(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
+    """Every expressed gene with its output range and shard file name."""
+    return assign_shards_op(read_table(spark, root, "gene_expression"), batch_size)
+
+
+def shard_manifest(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
+    """The expected output files of each dataset: range and gene count per shard."""
+    return shard_manifest_op(assign_shards(spark, root, batch_size))
+
+
+def _write_shards(spark: SparkSession, root: str, peaks: DataFrame, extended: bool,
+                  batch_size: int, path: str | None) -> DataFrame:
+    suffix = ".ext.csv" if extended else ".csv"
+    shards = assign_shards_op(read_table(spark, root, "gene_expression"), batch_size, suffix)
+    labelled = peaks.join(shards.select("dataset_id", "gene_id", "shard"),
+                          ["dataset_id", "gene_id"])
+    path = path or run_dir(spark, "peak-shards")
+    write_peak_shards_op(labelled, path)
+    return read_peak_shards(spark, path, extended)
+
+
+def write_peak_shards(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
+                      path: str | None = None) -> DataFrame:
+    """Write gene_peaks as one CSV per dataset gene range; return the files read back."""
+    return _write_shards(spark, root, gene_peaks(spark, root), False, batch_size, path)
+
+
+def write_peak_shards_ext(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
+                          path: str | None = None) -> DataFrame:
+    """Write gene_peaks_ext as one ``.ext.csv`` per dataset gene range; read them back."""
+    return _write_shards(spark, root, gene_peaks_ext(spark, root), True, batch_size, path)
+
+
+def gene_peaks_from_wide(spark: SparkSession, root: str, matrices: list[DataFrame],
+                         window_size: float = P.DEFAULT_WINDOW, unit: str = "auto") -> DataFrame:
+    """gene_peaks from wide score matrices (one per dataset) instead of long rows."""
+    inp = Inputs(spark, root, unit)
+    annotations = G.distinct_annotations(inp.table("gene_annot"))
+    return P.peak_summary(unpivot_many(matrices), inp.markers, annotations,
+                          window_size=window_size, unit=unit,
+                          broadcast_markers=inp.small_markers,
+                          broadcast_genes=inp.small("gene_annot")).select(*GENE_PEAKS_COLUMNS)

@@ -1,4 +1,4 @@
--- uses: located, genes
+-- uses: located
 near_rank AS (
   SELECT a.dataset_id, a.gene_id, a.symbol, a.chr_gene, a.start, m.marker_id,
          row_number() OVER (PARTITION BY a.dataset_id, a.gene_id, a.symbol, a.chr_gene, a.start

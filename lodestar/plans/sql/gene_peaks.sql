@@ -1,2 +1,2 @@
--- uses: peaks
+-- uses: located, genes, peaks
 SELECT * FROM gene_peaks_all
