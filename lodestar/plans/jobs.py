@@ -14,6 +14,7 @@ from lodestar.operators import genes as G
 from lodestar.operators import markers as M
 from lodestar.operators import peaks as P
 from lodestar.operators import quality as Q
+from lodestar.operators import scan as SC
 from lodestar.operators import scores as S
 from lodestar.operators import summaries as R
 from lodestar.operators.nearest import nearest_marker_join
@@ -388,3 +389,91 @@ def gene_peaks_from_wide(spark: SparkSession, root: str, matrices: list[DataFram
                           window_size=window_size, unit=unit,
                           broadcast_markers=inp.small_markers,
                           broadcast_genes=inp.small("gene_annot")).select(*GENE_PEAKS_COLUMNS)
+
+
+# Genome scans from expression, genotypes, covariates and kinship.
+
+def _scan_tables(spark: SparkSession, root: str):
+    return (load_dataset(spark, root), read_table(spark, root, "genoprobs"),
+            read_table(spark, root, "mouse_covariates"), read_table(spark, root, "kinship"))
+
+
+def synchronized_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset, the mice usable in a scan."""
+    return SC.synchronized_samples(*_scan_tables(spark, root))
+
+
+def covariate_matrix(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTORS,
+                     numerics=()) -> DataFrame:
+    """Per mouse, the additive covariate vector of the scan's design."""
+    return SC.covariate_matrix(read_table(spark, root, "mouse_covariates"), factors, numerics)
+
+
+def scan_lods_regression(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTORS,
+                         numerics=()) -> DataFrame:
+    """LOD of every dataset gene at every genotyped marker by regression."""
+    return SC.scan(*_scan_tables(spark, root), mode="ols", factors=factors, numerics=numerics)
+
+
+def scan_lods_fixed_h2(spark: SparkSession, root: str, h2: float = 0.5,
+                       factors=SC.DEFAULT_FACTORS, numerics=()) -> DataFrame:
+    """LOD of every dataset gene at every marker under a mixed model with a given h2."""
+    return SC.scan(*_scan_tables(spark, root), mode="fixed", h2=h2, factors=factors,
+                   numerics=numerics)
+
+
+def gene_heritability(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTORS,
+                      numerics=()) -> DataFrame:
+    """Per dataset gene, the REML heritability under genome-wide kinship."""
+    prepared, _ = SC.prepared_blocks(*_scan_tables(spark, root), mode="mixed",
+                                     factors=factors, numerics=numerics)
+    return SC.gene_heritability(prepared).drop("kin_chr")
+
+
+def scan_lods_mixed(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTORS,
+                    numerics=()) -> DataFrame:
+    """The project's scan: mixed model with per-gene estimated heritability."""
+    return SC.scan(*_scan_tables(spark, root), mode="mixed", factors=factors, numerics=numerics)
+
+
+def scan_lods_loco(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTORS,
+                   numerics=()) -> DataFrame:
+    """The mixed-model scan with leave-one-chromosome-out kinship."""
+    markers = M.flatten_map(read_table(spark, root, "marker_map"))
+    return SC.scan(*_scan_tables(spark, root), markers, mode="mixed", loco=True,
+                   factors=factors, numerics=numerics)
+
+
+def _scan_for_peaks(spark: SparkSession, root: str, loco: bool) -> DataFrame:
+    """Mixed-model scores written to the shared folder, so the peaks read them once."""
+    lods = scan_lods_loco(spark, root) if loco else scan_lods_mixed(spark, root)
+    path = run_dir(spark, "scan-lods")
+    write_by_dataset(lods, path)
+    return spark.read.parquet(path).select("dataset_id", "marker_id", "gene_id", "lod")
+
+
+def scan_peaks(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
+               loco: bool = False, path: str | None = None) -> DataFrame:
+    """Scan every dataset's genes under the mixed model, report gene_peaks and
+    write them as range shards; returns the shards read back."""
+    inp = Inputs(spark, root)
+    lods = _scan_for_peaks(spark, root, loco)
+    annotations = G.distinct_annotations(inp.table("gene_annot"))
+    peaks = P.peak_summary(lods, inp.markers, annotations,
+                           broadcast_markers=inp.small_markers,
+                           broadcast_genes=inp.small("gene_annot")).select(*GENE_PEAKS_COLUMNS)
+    return _write_shards(spark, root, peaks, False, batch_size, path)
+
+
+def scan_peaks_ext(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
+                   loco: bool = False, path: str | None = None) -> DataFrame:
+    """scan_peaks for datasets with an earlier run, compared with its max and
+    distal peaks, written as ``.ext.csv`` shards."""
+    inp = Inputs(spark, root)
+    lods = _scan_for_peaks(spark, root, loco)
+    annotations = prior_annotations(inp.table("prior_peaks"))
+    peaks = P.peak_summary(lods, inp.markers, annotations,
+                           peaks=("nearest", "max", "local", "distal", "max_ext", "distal_ext"),
+                           broadcast_markers=inp.small_markers,
+                           broadcast_genes=inp.small("prior_peaks")).select(*GENE_PEAKS_EXT_COLUMNS)
+    return _write_shards(spark, root, peaks, True, batch_size, path)
