@@ -85,6 +85,105 @@ def gene_dimension(rows: DataFrame, anchor_rows: DataFrame | None, scales: list[
     return dim
 
 
+class PeakPlan:
+    """The parts of a peak summary: gene rows, the gene dimension and the aggregation.
+
+    ``peak_summary`` chains them for a batch job; a streaming job keeps the
+    per-gene aggregate as state and finishes it on every trigger.
+    """
+
+    def __init__(self, markers: DataFrame, annotations: DataFrame, *,
+                 peaks: tuple[str, ...] = ("nearest", "max", "local", "distal"),
+                 window_size: float = DEFAULT_WINDOW, unit: str = "auto",
+                 broadcast_markers: bool = True, broadcast_genes: bool = True):
+        self.scales = _scales(unit)
+        self.unit, self.peaks, self.window_size = unit, tuple(peaks), window_size
+        self.markers = markers
+        self.broadcast_markers, self.broadcast_genes = broadcast_markers, broadcast_genes
+        self.want_near = "nearest" in peaks
+        self.ext = [p for p in peaks if p in PRIOR_ANCHORS]
+        unknown = [p for p in peaks if p not in ("nearest", "max", "local", "distal", *PRIOR_ANCHORS)]
+        if unknown:
+            raise ValueError(f"unknown peak(s) {unknown}")
+        self.need_regions = any(p in peaks for p in ("local", "distal"))
+        self.derive_max = "max" in peaks and self.need_regions
+        rows = annotations.select(*ANNOTATION_COLUMNS).distinct()
+        if self.want_near:
+            for i, scale in enumerate(self.scales):
+                rows = rows.withColumn(f"_probe{i}", F.col("start") / F.lit(scale))
+                rows = nearest_marker_join(rows, markers, "chr_gene", f"_probe{i}",
+                                           broadcast=broadcast_markers, out=f"near{i}")
+                rows = rows.drop(f"_probe{i}", f"near{i}_ord")
+        self.rows = rows
+        self.dimension = gene_dimension(rows, annotations if self.ext else None, self.scales,
+                                        window_size, self.want_near)
+
+    def facts(self, lod_scores: DataFrame) -> DataFrame:
+        """Scores with their marker's position and their gene's windows (map-side joins)."""
+        m = F.broadcast(self.markers) if self.broadcast_markers else self.markers
+        dim = F.broadcast(self.dimension) if self.broadcast_genes else self.dimension
+        return clean_scores(lod_scores).join(m, "marker_id", "left").join(dim, GENE_KEY)
+
+    def aggregations(self) -> list[Column]:
+        aggs = []
+        if self.need_regions:
+            for i in range(len(self.scales)):
+                aggs.append(best_of(F.exists(f"win{i}", _inside)).alias(f"local{i}"))
+                aggs.append(best_of(F.exists(f"win{i}", lambda w: ~_inside(w))).alias(f"distal{i}"))
+        if "max" in self.peaks and not self.derive_max:
+            aggs.append(best_of(F.lit(True)).alias("max"))
+        for name in self.ext:
+            aggs.append(best_of(F.exists(f"anc_{name}", _inside)).alias(name))
+        if self.want_near:
+            hit = F.array_contains("near_ids", F.col("marker_id")) & F.col("pos").isNotNull()
+            aggs.append(F.collect_set(F.when(hit, F.struct(
+                F.col("marker_id").alias("id"), "chr", "pos", "lod"))).alias("near_scores"))
+        return aggs
+
+    def per_gene(self, lod_scores: DataFrame) -> DataFrame:
+        """One row per scored gene with its partial winners.
+
+        The grouping key starts with a 64-bit hash of the gene key so that
+        the sort the struct aggregates need compares longs first.
+        """
+        return (self.facts(lod_scores)
+                .groupBy(F.xxhash64("dataset_id", "gene_id").alias("_h"), *GENE_KEY)
+                .agg(*self.aggregations()).drop("_h"))
+
+    def finish(self, per_gene: DataFrame) -> DataFrame:
+        """Annotation rows of scanned genes with the unit vote applied and peaks chosen."""
+        scanned = self.rows.join(per_gene, GENE_KEY)
+        votes = start_votes(scanned, self.unit)
+        chosen = scanned.join(votes, "dataset_id")
+        scales = self.scales
+
+        def pick(prefix: str) -> Column:
+            if len(scales) == 1:
+                return F.col(f"{prefix}0")
+            return F.when(F.col("scale") == F.lit(scales[0]), F.col(f"{prefix}0")).otherwise(
+                F.col(f"{prefix}1"))
+
+        out = [*(F.col(c) for c in ANNOTATION_COLUMNS[:4]),
+               (F.col("start") / F.col("scale")).alias("start")]
+        for p in self.peaks:
+            if p == "nearest":
+                near_id = pick_near(scales)
+                hit = F.filter("near_scores", lambda s_: s_.getField("id") == near_id)
+                found = F.get(hit, 0)
+                out += [near_id.alias("nearest_id"),
+                        found.getField("chr").alias("nearest_chr"),
+                        found.getField("pos").alias("nearest_pos"),
+                        found.getField("lod").alias("nearest_lod")]
+            elif p == "max":
+                best = best_pair(pick("local"), pick("distal")) if self.derive_max else F.col("max")
+                out += peak_fields(best, "max")
+            elif p in ("local", "distal"):
+                out += peak_fields(pick(p), p)
+            else:
+                out += peak_fields(F.col(p), p.removesuffix("_ext"), "_ext")
+        return chosen.select(*out)
+
+
 def peak_summary(lod_scores: DataFrame, markers: DataFrame, annotations: DataFrame, *,
                  peaks: tuple[str, ...] = ("nearest", "max", "local", "distal"),
                  window_size: float = DEFAULT_WINDOW, unit: str = "auto",
@@ -101,71 +200,9 @@ def peak_summary(lod_scores: DataFrame, markers: DataFrame, annotations: DataFra
     requested peak, in the order requested, ``_ext`` peaks with the suffix
     after the field.
     """
-    scales = _scales(unit)
-    want_near = "nearest" in peaks
-    ext = [p for p in peaks if p in PRIOR_ANCHORS]
-    rows = annotations.select(*ANNOTATION_COLUMNS).distinct()
-    if want_near:
-        for i, scale in enumerate(scales):
-            rows = rows.withColumn(f"_probe{i}", F.col("start") / F.lit(scale))
-            rows = nearest_marker_join(rows, markers, "chr_gene", f"_probe{i}",
-                                       broadcast=broadcast_markers, out=f"near{i}")
-            rows = rows.drop(f"_probe{i}", f"near{i}_ord")
-    dim = gene_dimension(rows, annotations if ext else None, scales, window_size, want_near)
-    dim = F.broadcast(dim) if broadcast_genes else dim
-
-    m = F.broadcast(markers) if broadcast_markers else markers
-    facts = clean_scores(lod_scores).join(m, "marker_id", "left").join(dim, GENE_KEY)
-
-    aggs = []
-    need_regions = any(p in peaks for p in ("local", "distal"))
-    derive_max = "max" in peaks and need_regions
-    if need_regions:
-        for i in range(len(scales)):
-            aggs.append(best_of(F.exists(f"win{i}", _inside)).alias(f"local{i}"))
-            aggs.append(best_of(F.exists(f"win{i}", lambda w: ~_inside(w))).alias(f"distal{i}"))
-    if "max" in peaks and not derive_max:
-        aggs.append(best_of(F.lit(True)).alias("max"))
-    for name in ext:
-        aggs.append(best_of(F.exists(f"anc_{name}", _inside)).alias(name))
-    if want_near:
-        hit = F.array_contains("near_ids", F.col("marker_id")) & F.col("pos").isNotNull()
-        aggs.append(F.collect_set(F.when(hit, F.struct(
-            F.col("marker_id").alias("id"), "chr", "pos", "lod"))).alias("near_scores"))
-    per_gene = (facts.groupBy(F.xxhash64("dataset_id", "gene_id").alias("_h"), *GENE_KEY)
-                .agg(*aggs).drop("_h"))
-
-    scanned = rows.join(per_gene, GENE_KEY)
-    votes = start_votes(scanned, unit)
-    chosen = scanned.join(votes, "dataset_id")
-
-    def pick(prefix: str) -> Column:
-        if len(scales) == 1:
-            return F.col(f"{prefix}0")
-        return F.when(F.col("scale") == F.lit(scales[0]), F.col(f"{prefix}0")).otherwise(
-            F.col(f"{prefix}1"))
-
-    out = [*(F.col(c) for c in ANNOTATION_COLUMNS[:4]),
-           (F.col("start") / F.col("scale")).alias("start")]
-    for p in peaks:
-        if p == "nearest":
-            near_id = pick_near(scales)
-            hit = F.filter("near_scores", lambda s: s.getField("id") == near_id)
-            found = F.get(hit, 0)
-            out += [near_id.alias("nearest_id"),
-                    found.getField("chr").alias("nearest_chr"),
-                    found.getField("pos").alias("nearest_pos"),
-                    found.getField("lod").alias("nearest_lod")]
-        elif p == "max":
-            best = best_pair(pick("local"), pick("distal")) if derive_max else F.col("max")
-            out += peak_fields(best, "max")
-        elif p in ("local", "distal"):
-            out += peak_fields(pick(p), p)
-        elif p in PRIOR_ANCHORS:
-            out += peak_fields(F.col(p), p.removesuffix("_ext"), "_ext")
-        else:
-            raise ValueError(f"unknown peak {p!r}")
-    return chosen.select(*out)
+    plan = PeakPlan(markers, annotations, peaks=peaks, window_size=window_size, unit=unit,
+                    broadcast_markers=broadcast_markers, broadcast_genes=broadcast_genes)
+    return plan.finish(plan.per_gene(lod_scores))
 
 
 def pick_near(scales: list[float]) -> Column:
