@@ -60,11 +60,20 @@ def marker_scale(markers: DataFrame, unit: str = "auto") -> DataFrame:
     return markers.agg(F.when(vote, F.lit(BP_PER_MB)).otherwise(F.lit(1.0)).alias("scale"))
 
 
+def with_scale(df: DataFrame, scale: DataFrame) -> DataFrame:
+    """Attach the one-row ``scale`` frame to every row.
+
+    The right side is a single row (a scalar), broadcast to every task, so
+    this is a map-side join; unlike a scalar subquery it is planned as an
+    exchange that Spark reuses wherever the same frame appears again.
+    """
+    return df.crossJoin(F.broadcast(scale))
+
+
 def normalize_marker_units(markers: DataFrame, unit: str = "auto") -> DataFrame:
     """Positioned markers in Mb (see :func:`marker_scale`)."""
-    scale = marker_scale(markers, unit).scalar()
-    return markers.select("marker_id", "chr", (F.col("pos") / scale).alias("pos"),
-                          "marker_ord")
+    return with_scale(markers, marker_scale(markers, unit)).select(
+        "marker_id", "chr", (F.col("pos") / F.col("scale")).alias("pos"), "marker_ord")
 
 
 def prepared_markers(marker_map: DataFrame, unit: str = "auto") -> DataFrame:
@@ -82,7 +91,6 @@ def map_coverage(marker_map: DataFrame, unit: str = "auto") -> DataFrame:
     """
     flat = flatten_map(marker_map)
     positioned = clean_markers(flat)
-    scale = marker_scale(positioned, unit).scalar()
     shared = (positioned.groupBy("chr", "pos").agg(F.count("*").alias("c"))
               .where(F.col("c") > 1)
               .groupBy("chr").agg(F.sum("c").alias("n_shared")))
@@ -91,12 +99,12 @@ def map_coverage(marker_map: DataFrame, unit: str = "auto") -> DataFrame:
         F.count("pos").alias("n_positioned"),
         F.min("pos").alias("min_raw"),
         F.max("pos").alias("max_raw"))
-    return (marker_map.select("chr", "chr_ord")
+    return (with_scale(marker_map.select("chr", "chr_ord"), marker_scale(positioned, unit))
             .join(stats, "chr", "left")
             .join(shared, "chr", "left")
             .select("chr", "chr_ord",
                     F.coalesce("n_markers", F.lit(0)).cast("long").alias("n_markers"),
                     F.coalesce("n_positioned", F.lit(0)).cast("long").alias("n_positioned"),
-                    (F.col("min_raw") / scale).alias("min_pos"),
-                    (F.col("max_raw") / scale).alias("max_pos"),
+                    (F.col("min_raw") / F.col("scale")).alias("min_pos"),
+                    (F.col("max_raw") / F.col("scale")).alias("max_pos"),
                     F.coalesce("n_shared", F.lit(0)).cast("long").alias("n_shared")))

@@ -52,44 +52,20 @@ def _scales(unit: str) -> list[float]:
     raise ValueError(f"unit must be 'auto', 'bp' or 'Mb', not {unit!r}")
 
 
-def _window_struct(chr_: Column, pos: Column, window_size: float) -> Column:
-    lower, upper = window_bounds(pos, window_size)
-    return F.struct(chr_.alias("chr"), lower.alias("lo"), upper.alias("hi"))
-
-
-def _inside(w: Column) -> Column:
-    return within_window(F.col("chr"), F.col("pos"), w.getField("chr"),
-                         w.getField("lo"), w.getField("hi"))
-
-
-def gene_dimension(rows: DataFrame, anchor_rows: DataFrame | None, scales: list[float],
-                   window_size: float, nearest: bool) -> DataFrame:
-    """One row per ``(dataset_id, gene_id)`` with the windows the aggregation tests."""
-    aggs = []
-    for i, scale in enumerate(scales):
-        start = F.col("start") / F.lit(scale)
-        aggs.append(F.collect_set(_window_struct(F.col("chr_gene"), start, window_size))
-                    .alias(f"win{i}"))
-    if nearest:
-        ids = [F.collect_set(f"near{i}_id") for i in range(len(scales))]
-        aggs.append((F.array_union(*ids) if len(ids) > 1 else ids[0]).alias("near_ids"))
-    dim = rows.groupBy(*GENE_KEY).agg(*aggs)
-    if anchor_rows is not None:
-        anchor_aggs = []
-        for name, (chr_col, pos_col) in PRIOR_ANCHORS.items():
-            ok = F.col(chr_col).isNotNull() & F.col(pos_col).isNotNull()
-            anchor_aggs.append(F.collect_set(F.when(
-                ok, _window_struct(F.col(chr_col), F.col(pos_col), window_size)))
-                .alias(f"anc_{name}"))
-        dim = dim.join(anchor_rows.groupBy(*GENE_KEY).agg(*anchor_aggs), GENE_KEY, "left")
-    return dim
-
-
 class PeakPlan:
     """The parts of a peak summary: gene rows, the gene dimension and the aggregation.
 
-    ``peak_summary`` chains them for a batch job; a streaming job keeps the
-    per-gene aggregate as state and finishes it on every trigger.
+    The dimension has one row per distinct annotation row (for a comparison
+    with an earlier run, per distinct earlier-run row) with its window edges
+    under each unit reading and its nearest markers as plain columns.  The
+    score table joins it on the gene key, so a gene annotated twice sees
+    its scores twice; a peak is then computed per dimension row with plain
+    comparisons inside whole-stage code generation, and the per-row winners
+    are pooled per gene on the small result: the best inside any window is
+    the best of the per-window bests, and likewise outside.
+
+    ``peak_summary`` chains the parts for a batch job; a streaming job keeps
+    the per-row aggregate as state and finishes it on every trigger.
     """
 
     def __init__(self, markers: DataFrame, annotations: DataFrame, *,
@@ -107,70 +83,96 @@ class PeakPlan:
             raise ValueError(f"unknown peak(s) {unknown}")
         self.need_regions = any(p in peaks for p in ("local", "distal"))
         self.derive_max = "max" in peaks and self.need_regions
-        rows = annotations.select(*ANNOTATION_COLUMNS).distinct()
-        if self.want_near:
-            for i, scale in enumerate(self.scales):
+        anchor_cols = [c for name in self.ext for c in PRIOR_ANCHORS[name]]
+        rows = annotations.select(*ANNOTATION_COLUMNS, *anchor_cols).distinct()
+        for i, scale in enumerate(self.scales):
+            lower, upper = window_bounds(F.col("start") / F.lit(scale), window_size)
+            rows = rows.withColumn(f"lo{i}", lower).withColumn(f"hi{i}", upper)
+            if self.want_near:
                 rows = rows.withColumn(f"_probe{i}", F.col("start") / F.lit(scale))
                 rows = nearest_marker_join(rows, markers, "chr_gene", f"_probe{i}",
                                            broadcast=broadcast_markers, out=f"near{i}")
                 rows = rows.drop(f"_probe{i}", f"near{i}_ord")
-        self.rows = rows
-        self.dimension = gene_dimension(rows, annotations if self.ext else None, self.scales,
-                                        window_size, self.want_near)
+        for name in self.ext:
+            chr_col, pos_col = PRIOR_ANCHORS[name]
+            lower, upper = window_bounds(F.col(pos_col), window_size)
+            rows = rows.withColumn(f"{name}_lo", lower).withColumn(f"{name}_hi", upper)
+        self.dimension = rows
+        self.row_key = [c for c in rows.columns]
 
     def facts(self, lod_scores: DataFrame) -> DataFrame:
-        """Scores with their marker's position and their gene's windows (map-side joins)."""
+        """Scores with their marker's position and each of their gene's rows (map-side joins)."""
         m = F.broadcast(self.markers) if self.broadcast_markers else self.markers
         dim = F.broadcast(self.dimension) if self.broadcast_genes else self.dimension
         return clean_scores(lod_scores).join(m, "marker_id", "left").join(dim, GENE_KEY)
 
     def aggregations(self) -> list[Column]:
+        chr_, pos = F.col("chr"), F.col("pos")
         aggs = []
         if self.need_regions:
             for i in range(len(self.scales)):
-                aggs.append(best_of(F.exists(f"win{i}", _inside)).alias(f"local{i}"))
-                aggs.append(best_of(F.exists(f"win{i}", lambda w: ~_inside(w))).alias(f"distal{i}"))
+                inside = within_window(chr_, pos, F.col("chr_gene"), F.col(f"lo{i}"), F.col(f"hi{i}"))
+                aggs.append(best_of(inside).alias(f"local{i}"))
+                aggs.append(best_of(~inside).alias(f"distal{i}"))
         if "max" in self.peaks and not self.derive_max:
             aggs.append(best_of(F.lit(True)).alias("max"))
         for name in self.ext:
-            aggs.append(best_of(F.exists(f"anc_{name}", _inside)).alias(name))
+            chr_col, _ = PRIOR_ANCHORS[name]
+            inside = within_window(chr_, pos, F.col(chr_col), F.col(f"{name}_lo"), F.col(f"{name}_hi"))
+            aggs.append(best_of(inside).alias(name))
         if self.want_near:
-            hit = F.array_contains("near_ids", F.col("marker_id")) & F.col("pos").isNotNull()
-            aggs.append(F.collect_set(F.when(hit, F.struct(
-                F.col("marker_id").alias("id"), "chr", "pos", "lod"))).alias("near_scores"))
+            for i in range(len(self.scales)):
+                hit = (F.col("marker_id") == F.col(f"near{i}_id")) & pos.isNotNull()
+                aggs.append(F.max(F.when(hit, F.struct(
+                    F.col("marker_id").alias("id"), "chr", "pos", "lod"))).alias(f"nscore{i}"))
         return aggs
 
-    def per_gene(self, lod_scores: DataFrame) -> DataFrame:
-        """One row per scored gene with its partial winners.
+    def per_row(self, lod_scores: DataFrame) -> DataFrame:
+        """One row per scored dimension row with its partial winners.
 
-        The grouping key starts with a 64-bit hash of the gene key so that
-        the sort the struct aggregates need compares longs first.
+        The grouping key starts with a 64-bit hash of the row so that the
+        sort the struct aggregates need compares longs first.
         """
+        key = self.row_key
         return (self.facts(lod_scores)
-                .groupBy(F.xxhash64("dataset_id", "gene_id").alias("_h"), *GENE_KEY)
+                .groupBy(F.xxhash64(*key).alias("_h"), *key)
                 .agg(*self.aggregations()).drop("_h"))
 
-    def finish(self, per_gene: DataFrame) -> DataFrame:
+    per_gene = per_row
+
+    def finish(self, per_row: DataFrame) -> DataFrame:
         """Annotation rows of scanned genes with the unit vote applied and peaks chosen."""
-        scanned = self.rows.join(per_gene, GENE_KEY)
+        scales = self.scales
+        pooled_cols = []
+        if self.need_regions:
+            for i in range(len(scales)):
+                pooled_cols += [f"local{i}", f"distal{i}"]
+        if "max" in self.peaks and not self.derive_max:
+            pooled_cols.append("max")
+        pooled_cols += self.ext
+        near_cols = [f"nscore{i}" for i in range(len(scales))] if self.want_near else []
+        near_ids = [f"near{i}_id" for i in range(len(scales))] if self.want_near else []
+        scanned = per_row.groupBy(*ANNOTATION_COLUMNS).agg(
+            *[F.max(c).alias(c) for c in near_cols + near_ids],
+            F.lit(True).alias("_scanned"))
+        if pooled_cols:
+            pooled = per_row.groupBy(*GENE_KEY).agg(*[F.max(c).alias(c) for c in pooled_cols])
+            scanned = scanned.join(pooled, GENE_KEY)
         votes = start_votes(scanned, self.unit)
         chosen = scanned.join(votes, "dataset_id")
-        scales = self.scales
 
-        def pick(prefix: str) -> Column:
+        def pick(prefix: str, suffix: str = "") -> Column:
             if len(scales) == 1:
-                return F.col(f"{prefix}0")
-            return F.when(F.col("scale") == F.lit(scales[0]), F.col(f"{prefix}0")).otherwise(
-                F.col(f"{prefix}1"))
+                return F.col(f"{prefix}0{suffix}")
+            return F.when(F.col("scale") == F.lit(scales[0]), F.col(f"{prefix}0{suffix}")).otherwise(
+                F.col(f"{prefix}1{suffix}"))
 
         out = [*(F.col(c) for c in ANNOTATION_COLUMNS[:4]),
                (F.col("start") / F.col("scale")).alias("start")]
         for p in self.peaks:
             if p == "nearest":
-                near_id = pick_near(scales)
-                hit = F.filter("near_scores", lambda s_: s_.getField("id") == near_id)
-                found = F.get(hit, 0)
-                out += [near_id.alias("nearest_id"),
+                found = pick("nscore")
+                out += [pick("near", "_id").alias("nearest_id"),
                         found.getField("chr").alias("nearest_chr"),
                         found.getField("pos").alias("nearest_pos"),
                         found.getField("lod").alias("nearest_lod")]
@@ -202,14 +204,7 @@ def peak_summary(lod_scores: DataFrame, markers: DataFrame, annotations: DataFra
     """
     plan = PeakPlan(markers, annotations, peaks=peaks, window_size=window_size, unit=unit,
                     broadcast_markers=broadcast_markers, broadcast_genes=broadcast_genes)
-    return plan.finish(plan.per_gene(lod_scores))
-
-
-def pick_near(scales: list[float]) -> Column:
-    if len(scales) == 1:
-        return F.col("near0_id")
-    return F.when(F.col("scale") == F.lit(scales[0]), F.col("near0_id")).otherwise(
-        F.col("near1_id"))
+    return plan.finish(plan.per_row(lod_scores))
 
 
 def max_peak(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True) -> DataFrame:

@@ -24,3 +24,4 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     """
     limit = broadcast_limit(df.sparkSession) if limit is None else limit
     return df.limit(limit + 1).count() <= limit
+

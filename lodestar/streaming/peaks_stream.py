@@ -42,10 +42,10 @@ def start_gene_peaks_stream(spark: SparkSession, scores_dir: str, marker_map: Da
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     scores = reader.parquet(scores_dir)
-    state = plan.per_gene(scores)
+    state = plan.per_row(scores)
 
-    def publish(per_gene: DataFrame, batch_id: int) -> None:
-        result = plan.finish(per_gene).select(*GENE_PEAKS_COLUMNS)
+    def publish(per_row: DataFrame, batch_id: int) -> None:
+        result = plan.finish(per_row).select(*GENE_PEAKS_COLUMNS)
         result.write.mode("overwrite").parquet(output_path)
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
