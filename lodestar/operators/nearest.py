@@ -67,16 +67,18 @@ def marker_segments(markers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return chroms, binned
 
 
-def nearest_marker_join(probes: DataFrame, markers: DataFrame, chr_col: str, pos_col: str,
-                        broadcast: bool = True, out: str = "nearest") -> DataFrame:
+def nearest_marker_join(probes: DataFrame, markers: DataFrame | None, chr_col: str, pos_col: str,
+                        broadcast: bool = True, out: str = "nearest",
+                        segments: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Add ``<out>_id`` and ``<out>_ord``: the marker nearest ``pos_col`` on ``chr_col``.
 
     Equal distances go to the lower map order.  Probes whose chromosome has
     no positioned marker, or whose position is null, get nulls.  ``broadcast``
     ships the segment table to every task; set it only when the marker
-    count is known to be small.
+    count is known to be small.  ``segments`` reuses the output of
+    :func:`marker_segments` when several probe columns are looked up.
     """
-    chroms, binned = marker_segments(markers)
+    chroms, binned = segments if segments is not None else marker_segments(markers)
     if broadcast:
         chroms, binned = F.broadcast(chroms), F.broadcast(binned)
     p = probes.alias("p")

@@ -29,7 +29,7 @@ from lodestar.functions import (
     BP_PER_MB, best_of, best_pair, peak_fields, window_bounds, within_window,
 )
 from lodestar.operators.genes import ANNOTATION_COLUMNS, start_votes
-from lodestar.operators.nearest import nearest_marker_join
+from lodestar.operators.nearest import marker_segments, nearest_marker_join
 from lodestar.operators.scores import clean_scores
 
 GENE_KEY = ["dataset_id", "gene_id"]
@@ -85,13 +85,15 @@ class PeakPlan:
         self.derive_max = "max" in peaks and self.need_regions
         anchor_cols = [c for name in self.ext for c in PRIOR_ANCHORS[name]]
         rows = annotations.select(*ANNOTATION_COLUMNS, *anchor_cols).distinct()
+        segments = marker_segments(markers) if self.want_near else None
         for i, scale in enumerate(self.scales):
             lower, upper = window_bounds(F.col("start") / F.lit(scale), window_size)
             rows = rows.withColumn(f"lo{i}", lower).withColumn(f"hi{i}", upper)
             if self.want_near:
                 rows = rows.withColumn(f"_probe{i}", F.col("start") / F.lit(scale))
-                rows = nearest_marker_join(rows, markers, "chr_gene", f"_probe{i}",
-                                           broadcast=broadcast_markers, out=f"near{i}")
+                rows = nearest_marker_join(rows, None, "chr_gene", f"_probe{i}",
+                                           broadcast=broadcast_markers, out=f"near{i}",
+                                           segments=segments)
                 rows = rows.drop(f"_probe{i}", f"near{i}_ord")
         for name in self.ext:
             chr_col, pos_col = PRIOR_ANCHORS[name]

@@ -23,7 +23,7 @@ from lodestar.operators.shards import assign_shards as assign_shards_op
 from lodestar.operators.shards import shard_manifest as shard_manifest_op
 from lodestar.plans.sizing import fits_broadcast
 from lodestar.schemas import GENE_PEAKS_COLUMNS, GENE_PEAKS_EXT_COLUMNS
-from lodestar.session import run_dir
+from lodestar.session import ensure_checkpoint_dir, run_dir
 from lodestar.sources.prior import prior_annotations, type_prior_peaks
 from lodestar.sources.prior import project_prior_peaks as project_prior_peaks_op
 from lodestar.sources.sinks import read_peak_shards, write_by_dataset, write_quarantine
@@ -47,8 +47,16 @@ class Inputs:
 
     @property
     def markers(self) -> DataFrame:
+        """Positioned markers in Mb, written once to the checkpoint folder.
+
+        The marker table is small and every job uses it several times (as a
+        broadcast side and to build the nearest-marker segments); a
+        checkpoint turns each use into a plain scan of a few files.
+        """
         if "markers" not in self._cache:
-            self._cache["markers"] = M.prepared_markers(self.table("marker_map"), self.unit)
+            ensure_checkpoint_dir(self.spark)
+            prepared = M.prepared_markers(self.table("marker_map"), self.unit)
+            self._cache["markers"] = prepared.checkpoint(eager=True)
         return self._cache["markers"]
 
     @property
