@@ -25,19 +25,3 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     limit = broadcast_limit(df.sparkSession) if limit is None else limit
     return df.limit(limit + 1).count() <= limit
 
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Fan an input out over the cores when its scan yields fewer splits than cores.
-
-    A table stored as a few large Parquet row groups scans in as many tasks
-    as it has row groups, whatever its size.  Hash-partitioning it on the
-    keys of the aggregation that follows lets that aggregation run on every
-    core and reuse the partitioning instead of shuffling again.  A table
-    stored in many files already has more splits than cores and is left as
-    it is, so its aggregation keeps its map-side combine.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df

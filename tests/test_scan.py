@@ -150,3 +150,26 @@ def test_heritability_maximizes_restricted_likelihood(spark, worked):
     grid = np.linspace(0, 1, 10001)
     best = grid[np.argmax([_reml(values, X, K, h) for h in grid])]
     assert h2 == pytest.approx(best, abs=2e-4)
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+@pytest.mark.parametrize("n,m,a,g,p", [(40, 30, 8, 5, 2), (12, 50, 3, 3, 1), (9, 20, 8, 4, 3)])
+def test_block_scan_equals_per_trait_fit(weighted, n, m, a, g, p):
+    """Scoring a block of traits at once gives each trait's own least-squares LODs."""
+    from lodestar.operators.linalg import scan_block_lods, scan_lods
+
+    rng = np.random.default_rng(n * m + a)
+    G = rng.dirichlet(np.ones(a), size=(m, n))
+    G[3, 5, :] = np.nan                                    # a missing probability
+    G[7, :, a - 1] = 0.0                                   # a founder absent at one marker
+    G[7] /= G[7].sum(axis=1, keepdims=True)
+    G[9] = G[8]                                            # a repeated marker
+    X = np.column_stack([np.ones(n)] + [rng.integers(0, 2, n).astype(float) for _ in range(p - 1)])
+    Y = rng.normal(size=(n, g))
+    Y[:, 1] = 3.0                                          # a constant trait
+    d = rng.uniform(0.2, 3.0, size=(g, n)) if weighted else np.ones((g, n))
+    got = scan_block_lods(Y, X, G, d if weighted else None)
+    want = np.stack([scan_lods(Y[:, k] * d[k], X * d[k][:, None], G * d[k][None, :, None])
+                     for k in range(g)])
+    assert np.array_equal(np.isnan(got), np.isnan(want))
+    assert np.allclose(got[~np.isnan(got)], want[~np.isnan(want)], rtol=1e-9, atol=1e-9)
