@@ -5,7 +5,9 @@ side to the marker table and to a per-gene dimension that carries every
 window the gene needs (its cis windows, the anchors of an earlier run and
 its nearest markers), then one grouped aggregation keeps, per gene and per
 kind of peak, only the best marker.  Only those partial winners are
-shuffled.  Everything after the aggregation works on one row per gene.
+shuffled.  Everything after the aggregation works on one row per gene; that
+small per-row result is written to the checkpoint folder once, because the
+three readers that finish it would otherwise each re-run the aggregation.
 
 Gene starts may be stored in bp or Mb, and the rule that decides (a vote
 over the scanned genes of a dataset) is only known after the scores are
@@ -31,6 +33,8 @@ from lodestar.functions import (
 from lodestar.operators.genes import ANNOTATION_COLUMNS, start_votes
 from lodestar.operators.nearest import marker_segments, nearest_marker_join
 from lodestar.operators.scores import clean_scores
+from lodestar.plans.sizing import spread
+from lodestar.session import materialized
 
 GENE_KEY = ["dataset_id", "gene_id"]
 DEFAULT_WINDOW = 5.0
@@ -206,7 +210,8 @@ def peak_summary(lod_scores: DataFrame, markers: DataFrame, annotations: DataFra
     """
     plan = PeakPlan(markers, annotations, peaks=peaks, window_size=window_size, unit=unit,
                     broadcast_markers=broadcast_markers, broadcast_genes=broadcast_genes)
-    return plan.finish(plan.per_row(lod_scores))
+    # One row per annotation row: small, and read three times by ``finish``.
+    return plan.finish(materialized(plan.per_row(spread(lod_scores, *GENE_KEY))))
 
 
 def max_peak(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True) -> DataFrame:
@@ -216,7 +221,7 @@ def max_peak(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True)
     none of its markers is mapped and scored.
     """
     m = F.broadcast(markers) if broadcast else markers
-    facts = clean_scores(lod_scores).join(m, "marker_id", "left")
+    facts = clean_scores(spread(lod_scores, *GENE_KEY)).join(m, "marker_id", "left")
     per_gene = (facts.groupBy(F.xxhash64("dataset_id", "gene_id").alias("_h"), *GENE_KEY)
                 .agg(best_of(F.lit(True)).alias("best")))
     return per_gene.select(*GENE_KEY, *peak_fields("best", "max"))

@@ -75,3 +75,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialized(df):
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Used for small derived tables that a plan reads several times: Catalyst
+    prunes each reader down to different columns, so the readers' exchanges
+    are not reused and the (large) input would otherwise be scanned once per
+    reader.  The checkpoint also cuts the lineage, so a lost executor costs a
+    re-read of the written files rather than a re-run of the whole input.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -45,8 +45,13 @@ def start_gene_peaks_stream(spark: SparkSession, scores_dir: str, marker_map: Da
     state = plan.per_row(scores)
 
     def publish(per_row: DataFrame, batch_id: int) -> None:
-        result = plan.finish(per_row).select(*GENE_PEAKS_COLUMNS)
-        result.write.mode("overwrite").parquet(output_path)
+        # ``finish`` reads the batch three times; keep it instead of re-running the batch.
+        per_row.persist()
+        try:
+            result = plan.finish(per_row).select(*GENE_PEAKS_COLUMNS)
+            result.write.mode("overwrite").parquet(output_path)
+        finally:
+            per_row.unpersist()
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
