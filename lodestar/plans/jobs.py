@@ -217,6 +217,10 @@ def distinct_prior_peaks(spark: SparkSession, root: str) -> DataFrame:
     return prior_annotations(read_table(spark, root, "prior_peaks"))
 
 
+# The peaks of a comparison with an earlier run, in output order.
+EXT_PEAKS = ("nearest", "max", "local", "distal", "max_ext", "distal_ext")
+
+
 def _ext_peaks(spark: SparkSession, root: str, peaks: tuple[str, ...], window_size: float,
                unit: str) -> DataFrame:
     inp = Inputs(spark, root, unit)
@@ -231,8 +235,7 @@ def gene_peaks_ext(spark: SparkSession, root: str, window_size: float = P.DEFAUL
                    unit: str = "auto") -> DataFrame:
     """Peaks of the earlier run's genes now, plus the best current markers near
     the earlier max and distal peaks."""
-    return _ext_peaks(spark, root, ("nearest", "max", "local", "distal", "max_ext", "distal_ext"),
-                      window_size, unit).select(*GENE_PEAKS_EXT_COLUMNS)
+    return _ext_peaks(spark, root, EXT_PEAKS, window_size, unit).select(*GENE_PEAKS_EXT_COLUMNS)
 
 
 def rescore_prior_max(spark: SparkSession, root: str, window_size: float = P.DEFAULT_WINDOW,
@@ -355,6 +358,31 @@ def gene_peaks_range(spark: SparkSession, root: str, dataset_id: str | None = No
                           broadcast_genes=inp.small("gene_annot")).select(*GENE_PEAKS_COLUMNS)
 
 
+def gene_peaks_ext_range(spark: SparkSession, root: str, dataset_id: str | None = None,
+                         first: int | None = None, last: int | None = None,
+                         window_size: float = P.DEFAULT_WINDOW, unit: str = "auto") -> DataFrame:
+    """gene_peaks_ext over the earlier run's genes whose position lies in ``[first, last]``.
+
+    The unit of work of a comparison with an earlier run: genes of the range
+    are those with expression rows in it (positions 0-based, inclusive), and
+    of those, the ones the earlier run reported.  As in ``gene_peaks_range``
+    the range restricts the gene dimension and the start unit vote runs over
+    the range's genes alone; the score table is read once.
+    """
+    inp = Inputs(spark, root, unit)
+    keys = (select_gene_range(spark, root, dataset_id, first, last)
+            .select("dataset_id", "gene_id").distinct())
+    annotations = prior_annotations(
+        inp.table("prior_peaks").join(keys, ["dataset_id", "gene_id"], "left_semi"))
+    scores = inp.table("lod_scores")
+    if dataset_id is not None:
+        scores = scores.where(F.col("dataset_id") == F.lit(dataset_id))
+    return P.peak_summary(scores, inp.markers, annotations, peaks=EXT_PEAKS,
+                          window_size=window_size, unit=unit,
+                          broadcast_markers=inp.small_markers,
+                          broadcast_genes=inp.small("prior_peaks")).select(*GENE_PEAKS_EXT_COLUMNS)
+
+
 def assign_shards(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
     """Every expressed gene with its output range and shard file name."""
     return assign_shards_op(read_table(spark, root, "gene_expression"), batch_size)
