@@ -93,3 +93,32 @@ def lod_score_report(lod_scores: DataFrame, markers: DataFrame,
             .groupBy("dataset_id", "reason")
             .agg(F.sum("n").cast("long").alias("n_rows"),
                  F.countDistinct("gene_id").alias("n_genes")))
+
+
+def lod_score_coverage(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Per dataset and scored gene: how many positioned map markers have a score.
+
+    A scan writes every gene at every marker, so a gene with fewer scored
+    markers than the map holds points to a partial or failed output shard.
+    Columns: ``map_markers`` (positioned markers in the map),
+    ``scored_markers`` (of those, the ones with a non-null score for the
+    gene), ``unscored_markers``, ``unmapped_markers`` (markers with score rows
+    but no position in the map) and ``complete``.  Repeated copies of a
+    score row count once.  Markers are joined on the map side; copies are
+    folded by an aggregation with map-side combine before the per-gene count.
+    """
+    ids = markers.select("marker_id").distinct()
+    m = ids.withColumn("_mapped", F.lit(True))
+    m = F.broadcast(m) if broadcast else m
+    per_marker = (clean_scores(lod_scores).join(m, "marker_id", "left")
+                  .groupBy("dataset_id", "gene_id", "marker_id")
+                  .agg(F.max(F.col("lod").isNotNull()).alias("_scored"),
+                       F.max(F.coalesce("_mapped", F.lit(False))).alias("_mapped")))
+    per_gene = per_marker.groupBy("dataset_id", "gene_id").agg(
+        F.count_if(F.col("_mapped") & F.col("_scored")).alias("scored_markers"),
+        F.count_if(~F.col("_mapped")).alias("unmapped_markers"))
+    n_map = ids.agg(F.count("*").alias("n")).scalar()
+    return per_gene.select(
+        "dataset_id", "gene_id", n_map.alias("map_markers"), "scored_markers",
+        (n_map - F.col("scored_markers")).alias("unscored_markers"), "unmapped_markers",
+        (F.col("scored_markers") == n_map).alias("complete"))

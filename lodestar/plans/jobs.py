@@ -200,6 +200,12 @@ def validate_lod_scores(spark: SparkSession, root: str) -> DataFrame:
     return S.lod_score_report(inp.table("lod_scores"), inp.markers, inp.small_markers)
 
 
+def lod_score_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and gene, how many map markers have a score: finds partial shards."""
+    inp = Inputs(spark, root)
+    return S.lod_score_coverage(inp.table("lod_scores"), inp.markers, inp.small_markers)
+
+
 # Comparison with an earlier run.
 
 def read_prior_peaks(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ from lodestar.plans.sql import available, load
 from tests.oracle import assert_same
 
 ODD_CHECKED = ["gene_peaks", "gene_peaks_ext", "validate_lod_scores", "validate_prior_peaks",
-               "validate_gene_annot", "read_prior_peaks", "distinct_annotations", "max_peak"]
+               "validate_gene_annot", "read_prior_peaks", "distinct_annotations", "max_peak",
+               "lod_score_coverage"]
 
 
 @pytest.mark.parametrize("name", available())
