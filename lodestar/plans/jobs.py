@@ -272,18 +272,24 @@ def validate_gene_annot(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "marker_map"))
 
 
-def quarantine_lod_scores(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write faulty score rows with their reason under ``path``; return the ok rows."""
+def quarantine_lod_scores(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write faulty score rows with their reason under ``path``; return the ok rows.
+
+    Without ``path`` the rows go to a new folder under the session's shared folder.
+    """
     inp = Inputs(spark, root)
     classified = S.classify_lod_scores(inp.table("lod_scores"), inp.markers, inp.small_markers)
-    return write_quarantine(classified, path)
+    return write_quarantine(classified, path or run_dir(spark, "quarantine-lod-scores"))
 
 
-def quarantine_prior_peaks(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write faulty earlier-run rows with their reason under ``path``; return the ok rows."""
+def quarantine_prior_peaks(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write faulty earlier-run rows with their reason under ``path``; return the ok rows.
+
+    Without ``path`` the rows go to a new folder under the session's shared folder.
+    """
     classified = Q.classify_prior_peaks(read_table(spark, root, "prior_peaks"),
                                         read_table(spark, root, "lod_scores"))
-    return write_quarantine(classified, path)
+    return write_quarantine(classified, path or run_dir(spark, "quarantine-prior-peaks"))
 
 
 def consolidated_lod_scores(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
