@@ -11,21 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.genes import scanned_keys
+from lodestar.operators.scores import reason_rows
 from lodestar.sources.prior import bad_number
 
 
-def _expand(groups: DataFrame, cols: list[str]) -> DataFrame:
-    """Rebuild one row per copy from rows carrying a copy count ``n``."""
-    return groups.select(*cols, "fault", "first_reason",
-                         F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
-
-
 def classify_prior_peaks(prior_text: DataFrame, lod_scores: DataFrame) -> DataFrame:
-    """Every text row of a prior peak table with its first fault, or ``ok``.
+    """Every distinct text row of a prior peak table with its first fault, or ``ok``.
 
     ``bad_number``: a start, position or LOD that is neither a number, NA nor
     empty.  ``duplicate``: an identical earlier copy exists.  ``not_scanned``:
-    its gene has no score row in its dataset now.
+    its gene has no score row in its dataset now.  ``copies`` is the number of
+    input rows an output row stands for.
     """
     cols = prior_text.columns
     groups = prior_text.groupBy(*cols).agg(F.count("*").alias("n"))
@@ -35,17 +31,15 @@ def classify_prior_peaks(prior_text: DataFrame, lod_scores: DataFrame) -> DataFr
         F.when(bad_number(groups), F.lit("bad_number")).alias("fault"),
         F.when(F.col("_scanned").isNull(), F.lit("not_scanned"))
         .otherwise(F.lit("ok")).alias("first_reason"))
-    rows = _expand(groups, cols)
-    return rows.select(*cols, F.coalesce(
-        F.col("fault"),
-        F.when(F.col("copy") > 1, F.lit("duplicate")).otherwise(F.col("first_reason")))
-        .alias("reason"))
+    rows = groups.select(*cols, F.explode(
+        reason_rows(F.col("fault"), F.col("first_reason"), F.col("n"))).alias("r"))
+    return rows.select(*cols, "r.reason", "r.copies")
 
 
 def prior_peak_report(prior_text: DataFrame, lod_scores: DataFrame) -> DataFrame:
     """Rows per ``(dataset_id, reason)`` of :func:`classify_prior_peaks`."""
     return (classify_prior_peaks(prior_text, lod_scores)
-            .groupBy("dataset_id", "reason").agg(F.count("*").alias("n_rows")))
+            .groupBy("dataset_id", "reason").agg(F.sum("copies").alias("n_rows")))
 
 
 def gene_annot_report(gene_annot: DataFrame, lod_scores: DataFrame,

@@ -59,24 +59,37 @@ def _copy_groups(lod_scores: DataFrame, markers: DataFrame, broadcast: bool) ->
         .alias("fault"))
 
 
+def reason_rows(fault, first_reason, n):
+    """The reasons of a group of ``n`` identical rows, as an array of ``(reason, copies)``.
+
+    A fault applies to every copy.  Otherwise the first copy gets
+    ``first_reason`` and the other ``n - 1`` are ``duplicate``.  At most two
+    entries per group, so a row repeated any number of times stays two rows.
+    """
+    def entry(reason, copies):
+        return F.struct(reason.alias("reason"), copies.cast("long").alias("copies"))
+
+    first = entry(first_reason, F.lit(1))
+    return (F.when(fault.isNotNull(), F.array(entry(fault, n)))
+            .when(n > 1, F.array(first, entry(F.lit("duplicate"), n - 1)))
+            .otherwise(F.array(first)))
+
+
 def classify_lod_scores(lod_scores: DataFrame, markers: DataFrame,
                         broadcast: bool = True) -> DataFrame:
-    """Every score row with the first reason that applies to it.
+    """Every distinct score row with its reason and the number of input rows it stands for.
 
     ``unmapped_marker``: not a positioned map marker.  ``missing_lod``: null
     or NaN score.  ``duplicate``: an identical earlier copy exists (of k
-    identical rows, k - 1 are duplicates).  Otherwise ``ok``.  The row
-    multiset is rebuilt from the copy counts, so the output has exactly one
-    row per input row.
+    identical rows, k - 1 are duplicates).  Otherwise ``ok``.  Copies are
+    carried as a ``copies`` count rather than rebuilt as rows: the counts of
+    all output rows add up to the input row count, and no task emits more
+    rows than it read, however often one row is repeated.
     """
     groups = _copy_groups(lod_scores, markers, broadcast)
-    copy = F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy")
-    rows = groups.select(*SCORE_KEY, "lod", "fault", copy)
-    return rows.select(
-        *SCORE_KEY, "lod",
-        F.coalesce(F.col("fault"),
-                   F.when(F.col("copy") > 1, F.lit("duplicate")).otherwise(F.lit("ok")))
-        .alias("reason"))
+    rows = groups.select(*SCORE_KEY, "lod", F.explode(
+        reason_rows(F.col("fault"), F.lit("ok"), F.col("n"))).alias("r"))
+    return rows.select(*SCORE_KEY, "lod", "r.reason", "r.copies")
 
 
 def lod_score_report(lod_scores: DataFrame, markers: DataFrame,

@@ -39,15 +39,25 @@ def read_peak_shards(spark: SparkSession, path: str, extended: bool = False) ->
             .option("recursiveFileLookup", False).csv(path))
 
 
-def write_by_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a table partitioned by ``dataset_id``, replacing only the datasets present."""
-    (df.repartition("dataset_id").write.mode("overwrite")
+def write_by_dataset(df: DataFrame, path: str, fmt: str = "parquet",
+                     cluster: tuple[str, ...] = ("gene_id",)) -> None:
+    """Write a table partitioned by ``dataset_id``, replacing only the datasets present.
+
+    Rows are hash-partitioned on the dataset and the ``cluster`` columns, so
+    one large dataset is written by many tasks, and all rows of one gene land
+    in one file of their dataset's folder.
+    """
+    (df.repartition("dataset_id", *cluster).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id").format(fmt).save(path))
 
 
 def write_quarantine(classified: DataFrame, path: str) -> DataFrame:
-    """Write the rows whose ``reason`` is not ``ok``; return the ``ok`` rows unchanged."""
+    """Write the rows whose ``reason`` is not ``ok``, with their ``copies``; return the ``ok`` rows.
+
+    Each ``ok`` row stands for one input row, so it is returned without the
+    ``reason`` and ``copies`` columns.
+    """
     bad = classified.where(F.col("reason") != "ok")
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("reason").parquet(path))
-    return classified.where(F.col("reason") == "ok").drop("reason")
+    return classified.where(F.col("reason") == "ok").drop("reason", "copies")

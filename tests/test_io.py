@@ -111,6 +111,19 @@ def test_quarantine_keeps_every_row(spark, tmp_path, data_dir):
     ok = jobs.quarantine_lod_scores(spark, root, str(tmp_path / "q"))
     bad = spark.read.parquet(str(tmp_path / "q"))
     total = spark.read.parquet(f"{root}/lod_scores.parquet").count()
-    assert ok.count() + bad.count() == total
+    assert ok.count() + bad.agg(F.sum("copies")).first()[0] == total
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {
         "unmapped_marker", "missing_lod", "duplicate"}
+
+
+def test_repeated_row_stays_two_classified_rows(spark):
+    """A row repeated many times becomes one ok row and one duplicate row with a count."""
+    from lodestar.operators.scores import classify_lod_scores
+
+    markers = spark.createDataFrame([("m1", "1", 3.0, 0), ("m2", "1", 4.0, 1)],
+                                    "marker_id string, chr string, pos double, marker_ord long")
+    rows = [("D", "m1", "g", 2.5)] * 5000 + [("D", "m2", "g", float("nan")), ("D", "mx", "g", 1.0)]
+    scores = spark.createDataFrame(rows, "dataset_id string, marker_id string, gene_id string, lod double")
+    got = sorted((r.marker_id, r.reason, r.copies) for r in classify_lod_scores(scores, markers).collect())
+    assert got == [("m1", "duplicate", 4999), ("m1", "ok", 1), ("m2", "missing_lod", 1),
+                   ("mx", "unmapped_marker", 1)]
