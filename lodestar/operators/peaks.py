@@ -33,7 +33,6 @@ from lodestar.functions import (
 from lodestar.operators.genes import ANNOTATION_COLUMNS, start_votes
 from lodestar.operators.nearest import marker_segments, nearest_marker_join
 from lodestar.operators.scores import clean_scores
-from lodestar.plans.sizing import spread
 from lodestar.session import materialized
 
 GENE_KEY = ["dataset_id", "gene_id"]
@@ -211,7 +210,7 @@ def peak_summary(lod_scores: DataFrame, markers: DataFrame, annotations: DataFra
     plan = PeakPlan(markers, annotations, peaks=peaks, window_size=window_size, unit=unit,
                     broadcast_markers=broadcast_markers, broadcast_genes=broadcast_genes)
     # One row per annotation row: small, and read three times by ``finish``.
-    return plan.finish(materialized(plan.per_row(spread(lod_scores, *GENE_KEY))))
+    return plan.finish(materialized(plan.per_row(lod_scores)))
 
 
 def max_peak(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True) -> DataFrame:
@@ -221,7 +220,7 @@ def max_peak(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True)
     none of its markers is mapped and scored.
     """
     m = F.broadcast(markers) if broadcast else markers
-    facts = clean_scores(spread(lod_scores, *GENE_KEY)).join(m, "marker_id", "left")
+    facts = clean_scores(lod_scores).join(m, "marker_id", "left")
     per_gene = (facts.groupBy(F.xxhash64("dataset_id", "gene_id").alias("_h"), *GENE_KEY)
                 .agg(best_of(F.lit(True)).alias("best")))
     return per_gene.select(*GENE_KEY, *peak_fields("best", "max"))

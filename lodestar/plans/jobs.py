@@ -21,7 +21,7 @@ from lodestar.operators.nearest import nearest_marker_join
 from lodestar.operators.shards import DEFAULT_BATCH
 from lodestar.operators.shards import assign_shards as assign_shards_op
 from lodestar.operators.shards import shard_manifest as shard_manifest_op
-from lodestar.plans.sizing import fits_broadcast
+from lodestar.plans.sizing import fits_broadcast, spread
 from lodestar.schemas import GENE_PEAKS_COLUMNS, GENE_PEAKS_EXT_COLUMNS
 from lodestar.session import ensure_checkpoint_dir, run_dir
 from lodestar.sources.prior import prior_annotations, type_prior_peaks
@@ -72,6 +72,16 @@ class Inputs:
             self._cache[key] = fits_broadcast(self.table(name))
         return self._cache[key]
 
+    def scores(self) -> DataFrame:
+        """The score table, spread over every core when it scans in fewer splits.
+
+        Its consumers aggregate by keys that start with the dataset and gene,
+        so partitioning on those is reused rather than followed by a shuffle.
+        """
+        if "scores" not in self._cache:
+            self._cache["scores"] = spread(self.table("lod_scores"), "dataset_id", "gene_id")
+        return self._cache["scores"]
+
     def genes(self) -> DataFrame:
         """Scanned, distinct, unit-converted annotation rows (two-step form)."""
         return G.prepared_genes(self.table("gene_annot"), self.table("lod_scores"), self.unit)
@@ -84,7 +94,7 @@ def _peaks(spark: SparkSession, root: str, peaks: tuple[str, ...], window_size:
            unit: str) -> DataFrame:
     inp = Inputs(spark, root, unit)
     annotations = G.distinct_annotations(inp.table("gene_annot"))
-    return P.peak_summary(inp.table("lod_scores"), inp.markers, annotations, peaks=peaks,
+    return P.peak_summary(inp.scores(), inp.markers, annotations, peaks=peaks,
                           window_size=window_size, unit=unit,
                           broadcast_markers=inp.small_markers,
                           broadcast_genes=inp.small("gene_annot"))
@@ -126,7 +136,7 @@ def distal_peak(spark: SparkSession, root: str, window_size: float = P.DEFAULT_W
 def max_peak(spark: SparkSession, root: str, unit: str = "auto") -> DataFrame:
     """The genome-wide strongest mapped marker of every scored gene."""
     inp = Inputs(spark, root, unit)
-    return P.max_peak(inp.table("lod_scores"), inp.markers, inp.small_markers)
+    return P.max_peak(inp.scores(), inp.markers, inp.small_markers)
 
 
 def flatten_map(spark: SparkSession, root: str) -> DataFrame:
@@ -197,13 +207,13 @@ def consolidate_lod_scores(spark: SparkSession, root: str) -> DataFrame:
 def validate_lod_scores(spark: SparkSession, root: str) -> DataFrame:
     """Counts of score rows per dataset and fault (or ok)."""
     inp = Inputs(spark, root)
-    return S.lod_score_report(inp.table("lod_scores"), inp.markers, inp.small_markers)
+    return S.lod_score_report(inp.scores(), inp.markers, inp.small_markers)
 
 
 def lod_score_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset and gene, how many map markers have a score: finds partial shards."""
     inp = Inputs(spark, root)
-    return S.lod_score_coverage(inp.table("lod_scores"), inp.markers, inp.small_markers)
+    return S.lod_score_coverage(inp.scores(), inp.markers, inp.small_markers)
 
 
 # Comparison with an earlier run.
@@ -231,7 +241,7 @@ def _ext_peaks(spark: SparkSession, root: str, peaks: tuple[str, ...], window_si
                unit: str) -> DataFrame:
     inp = Inputs(spark, root, unit)
     annotations = prior_annotations(inp.table("prior_peaks"))
-    return P.peak_summary(inp.table("lod_scores"), inp.markers, annotations, peaks=peaks,
+    return P.peak_summary(inp.scores(), inp.markers, annotations, peaks=peaks,
                           window_size=window_size, unit=unit,
                           broadcast_markers=inp.small_markers,
                           broadcast_genes=inp.small("prior_peaks"))
@@ -278,7 +288,7 @@ def quarantine_lod_scores(spark: SparkSession, root: str, path: str | None = Non
     Without ``path`` the rows go to a new folder under the session's shared folder.
     """
     inp = Inputs(spark, root)
-    classified = S.classify_lod_scores(inp.table("lod_scores"), inp.markers, inp.small_markers)
+    classified = S.classify_lod_scores(inp.scores(), inp.markers, inp.small_markers)
     return write_quarantine(classified, path or run_dir(spark, "quarantine-lod-scores"))
 
 
@@ -362,7 +372,7 @@ def gene_peaks_range(spark: SparkSession, root: str, dataset_id: str | None = No
             .select("dataset_id", "gene_id").distinct())
     annotations = G.distinct_annotations(
         inp.table("gene_annot").join(keys, ["dataset_id", "gene_id"], "left_semi"))
-    scores = inp.table("lod_scores")
+    scores = inp.scores()
     if dataset_id is not None:
         scores = scores.where(F.col("dataset_id") == F.lit(dataset_id))
     return P.peak_summary(scores, inp.markers, annotations, window_size=window_size, unit=unit,
@@ -386,7 +396,7 @@ def gene_peaks_ext_range(spark: SparkSession, root: str, dataset_id: str | None
             .select("dataset_id", "gene_id").distinct())
     annotations = prior_annotations(
         inp.table("prior_peaks").join(keys, ["dataset_id", "gene_id"], "left_semi"))
-    scores = inp.table("lod_scores")
+    scores = inp.scores()
     if dataset_id is not None:
         scores = scores.where(F.col("dataset_id") == F.lit(dataset_id))
     return P.peak_summary(scores, inp.markers, annotations, peaks=EXT_PEAKS,
