@@ -31,24 +31,19 @@ def parse_number(c: Column | str) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
-def peak_key(lod: str = "lod", marker_ord: str = "marker_ord", marker_id: str = "marker_id",
-             chr_: str = "chr", pos: str = "pos") -> Column:
-    """A struct whose ordering is the peak ordering.
+def peak_key(lod: str = "lod", marker_ord: str = "marker_ord") -> Column:
+    """A struct whose ordering is the peak ordering: ``(lod, rank)``.
 
-    Higher LOD wins; equal LODs go to the lower map order.  The remaining
-    fields carry the winner's description through the aggregation.
+    Higher LOD wins; equal LODs go to the lower map order (``rank`` is the
+    negated map order).  Both fields are fixed-width numbers, so the
+    aggregation buffers stay small; the winner's id, chromosome and position
+    are looked up by map order afterwards, on the per-gene result.
     """
-    return F.struct(
-        F.col(lod).alias("lod"),
-        (-F.col(marker_ord)).alias("rank"),
-        F.col(marker_id).alias("id"),
-        F.col(chr_).alias("chr"),
-        F.col(pos).alias("pos"),
-    )
+    return F.struct(F.col(lod).alias("lod"), (-F.col(marker_ord)).alias("rank"))
 
 
 def best_of(cond: Column, key: Column | None = None) -> Column:
-    """Aggregate: the best scored, mapped marker among rows where ``cond`` holds.
+    """Aggregate: the ``(lod, rank)`` of the best scored, mapped marker where ``cond`` holds.
 
     Null when no row qualifies.  Rows without a score or without a map
     position never qualify.

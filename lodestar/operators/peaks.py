@@ -128,10 +128,28 @@ class PeakPlan:
         if self.want_near:
             for i in range(len(self.scales)):
                 hit = (F.col("marker_id") == F.col(f"near{i}_id")) & pos.isNotNull()
-                aggs.append(F.max(F.when(hit, F.struct(
-                    F.col("marker_id").alias("id"), "chr", "pos", "lod"))).alias(f"nscore{i}"))
+                aggs.append(F.max(F.when(hit, F.lit(True))).alias(f"nhit{i}"))
+                aggs.append(F.max(F.when(hit, F.col("lod"))).alias(f"nlod{i}"))
         return aggs
 
+    def _by_order(self) -> DataFrame:
+        m = self.markers.select(F.col("marker_ord").alias("_ord"), F.col("marker_id").alias("_id"),
+                                F.col("chr").alias("_chr"), F.col("pos").alias("_pos"))
+        return F.broadcast(m) if self.broadcast_markers else m
+
+    def _by_id(self) -> DataFrame:
+        m = (self.markers.groupBy(F.col("marker_id").alias("_nid"))
+             .agg(F.max(F.struct("chr", "pos")).alias("_site")))
+        return F.broadcast(m) if self.broadcast_markers else m
+
+    def resolve(self, df: DataFrame, col: str) -> DataFrame:
+        """Replace the ``(lod, rank)`` winner in ``col`` by ``(id, chr, pos, lod)`` of its marker."""
+        found = (df.withColumn("_ord", -F.col(col).getField("rank"))
+                 .join(self._by_order(), "_ord", "left"))
+        return found.withColumn(col, F.when(F.col(col).isNotNull(), F.struct(
+            F.col("_id").alias("id"), F.col("_chr").alias("chr"), F.col("_pos").alias("pos"),
+            F.col(col).getField("lod").alias("lod")))).drop("_ord", "_id", "_chr", "_pos")
+
     def per_row(self, lod_scores: DataFrame) -> DataFrame:
         """One row per scored dimension row with its partial winners.
 
@@ -155,7 +173,8 @@ class PeakPlan:
         if "max" in self.peaks and not self.derive_max:
             pooled_cols.append("max")
         pooled_cols += self.ext
-        near_cols = [f"nscore{i}" for i in range(len(scales))] if self.want_near else []
+        near_cols = ([f"{c}{i}" for i in range(len(scales)) for c in ("nhit", "nlod")]
+                     if self.want_near else [])
         near_ids = [f"near{i}_id" for i in range(len(scales))] if self.want_near else []
         scanned = per_row.groupBy(*ANNOTATION_COLUMNS).agg(
             *[F.max(c).alias(c) for c in near_cols + near_ids],
@@ -172,22 +191,37 @@ class PeakPlan:
             return F.when(F.col("scale") == F.lit(scales[0]), F.col(f"{prefix}0{suffix}")).otherwise(
                 F.col(f"{prefix}1{suffix}"))
 
-        out = [*(F.col(c) for c in ANNOTATION_COLUMNS[:4]),
-               (F.col("start") / F.col("scale")).alias("start")]
+        winners = {}
         for p in self.peaks:
-            if p == "nearest":
-                found = pick("nscore")
-                out += [pick("near", "_id").alias("nearest_id"),
-                        found.getField("chr").alias("nearest_chr"),
-                        found.getField("pos").alias("nearest_pos"),
-                        found.getField("lod").alias("nearest_lod")]
-            elif p == "max":
-                best = best_pair(pick("local"), pick("distal")) if self.derive_max else F.col("max")
-                out += peak_fields(best, "max")
+            if p == "max":
+                winners[p] = (best_pair(pick("local"), pick("distal")) if self.derive_max
+                              else F.col("max"))
             elif p in ("local", "distal"):
-                out += peak_fields(pick(p), p)
+                winners[p] = pick(p)
+            elif p != "nearest":
+                winners[p] = F.col(p)
+        keep = [*ANNOTATION_COLUMNS[:4], (F.col("start") / F.col("scale")).alias("start")]
+        if self.want_near:
+            keep += [pick("near", "_id").alias("_near_id"), pick("nhit").alias("_near_hit"),
+                     pick("nlod").alias("_near_lod")]
+        chosen = chosen.select(*keep, *[w.alias(f"_pk_{p}") for p, w in winners.items()])
+        for p in winners:
+            chosen = self.resolve(chosen, f"_pk_{p}")
+        if self.want_near:
+            chosen = chosen.join(self._by_id(), chosen["_near_id"] == F.col("_nid"), "left")
+
+        out = [F.col(c) for c in ANNOTATION_COLUMNS]
+        for p in self.peaks:
+            if p == "nearest":
+                site = F.when(F.col("_near_hit"), F.col("_site"))
+                out += [F.col("_near_id").alias("nearest_id"),
+                        site.getField("chr").alias("nearest_chr"),
+                        site.getField("pos").alias("nearest_pos"),
+                        F.col("_near_lod").alias("nearest_lod")]
+            elif p in ("max", "local", "distal"):
+                out += peak_fields(f"_pk_{p}", p)
             else:
-                out += peak_fields(F.col(p), p.removesuffix("_ext"), "_ext")
+                out += peak_fields(f"_pk_{p}", p.removesuffix("_ext"), "_ext")
         return chosen.select(*out)
 
 
@@ -221,8 +255,12 @@ def max_peak(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True)
     """
     m = F.broadcast(markers) if broadcast else markers
     facts = clean_scores(lod_scores).join(m, "marker_id", "left")
+    # One aggregate only: carrying the winner's fields in the struct is cheaper
+    # here than looking them up afterwards.
+    key = F.struct(F.col("lod"), (-F.col("marker_ord")).alias("rank"),
+                   F.col("marker_id").alias("id"), "chr", "pos")
     per_gene = (facts.groupBy(F.xxhash64("dataset_id", "gene_id").alias("_h"), *GENE_KEY)
-                .agg(best_of(F.lit(True)).alias("best")))
+                .agg(best_of(F.lit(True), key).alias("best")))
     return per_gene.select(*GENE_KEY, *peak_fields("best", "max"))
 
 
