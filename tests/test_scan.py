@@ -173,3 +173,26 @@ def test_block_scan_equals_per_trait_fit(weighted, n, m, a, g, p):
                      for k in range(g)])
     assert np.array_equal(np.isnan(got), np.isnan(want))
     assert np.allclose(got[~np.isnan(got)], want[~np.isnan(want)], rtol=1e-9, atol=1e-9)
+
+
+def test_marker_blocks_are_dense_complete_and_floored(spark):
+    """Every marker lands in exactly one dense block; absent mice are NaN; blocks respect the floor."""
+    rows = []
+    for k in range(100):
+        for s in range(4):
+            if k == 7 and s == 2:
+                continue                                   # one mouse not genotyped at one marker
+            rows.append((f"m{k:03d}", f"s{s}", [0.25 * s, 1.0 - 0.25 * s]))
+    geno = spark.createDataFrame(rows, GENOPROBS)
+    gidx = spark.createDataFrame([(f"s{s}", s) for s in range(4)], "sample_id string, gidx int")
+    blocks, index = SC._marker_blocks(geno, gidx, None, 4, None, min_blocks=50, min_size=8)
+    assert index.count() == 13                             # ceil(100 / 8): the floor wins over 50
+    seen = {}
+    for b in blocks.collect():
+        probs = np.asarray(b["probs"], dtype=float).reshape(len(b["marker_ids"]), 4, b["alleles"])
+        for i, mid in enumerate(b["marker_ids"]):
+            assert mid not in seen
+            seen[mid] = probs[i]
+    assert len(seen) == 100
+    assert np.isnan(seen["m007"][2]).all() and not np.isnan(np.delete(seen["m007"], 2, axis=0)).any()
+    assert np.allclose(seen["m042"][3], [0.75, 0.25])
