@@ -42,26 +42,32 @@ def _points(docs: DataFrame) -> DataFrame:
         "doc_id", "size", "text_crc32", *DIMENSIONS, tie.alias("tie"))
 
 
-def _cut(points: DataFrame, wanted: dict[int, int]) -> dict[int, int]:
+def _by_node(values: list[int]) -> Column:
+    """The value that belongs to a row's node; nodes are numbered from 0."""
+    return F.element_at(F.array(*(F.lit(v).cast("long") for v in values)), F.col("node") + 1)
+
+
+def _cut(points: DataFrame, wanted: list[int]) -> list[int]:
     """Per node, the sort key up to which the bytes come closest to those wanted."""
-    spark = points.sparkSession
-    found, rest = dict.fromkeys(wanted, 0), dict(wanted)
+    found, rest = [0] * len(wanted), list(wanted)
     for step in STEPS:
-        at = spark.createDataFrame(list(found.items()), "node int, prefix long")
-        sums: dict[int, list] = {node: [] for node in wanted}
-        inside = points.join(F.broadcast(at), "node")
+        inside = points
         if step < STEPS[0]:
-            inside = inside.where(F.shiftright("key", step + 16) == F.shiftright("prefix", step + 16))
+            inside = points.where(F.shiftright("key", step + 16) == F.shiftright(_by_node(found), step + 16))
         digit = F.shiftright("key", step).bitwiseAND(F.lit(0xFFFF))
+        sums: list[list] = [[] for _ in wanted]
         for row in inside.groupBy("node", digit.alias("digit")).agg(F.sum("size").alias("size")).collect():
             sums[row.node].append((row.digit, row.size))
-        for node, digits in sums.items():
+        for node, digits in enumerate(sums):
             digits.sort()
-            while len(digits) > 1 and digits[0][1] <= rest[node]:
-                rest[node] -= digits.pop(0)[1]
-            found[node] |= digits[0][0] << step
-            if step == 0 and 2 * rest[node] < digits[0][1]:
-                found[node] -= 1
+            at = 0
+            while at < len(digits) - 1 and digits[at][1] <= rest[node]:
+                rest[node] -= digits[at][1]
+                at += 1
+            if digits:
+                found[node] |= digits[at][0] << step
+                if step == 0 and 2 * rest[node] < digits[at][1]:
+                    found[node] -= 1
     return found
 
 
@@ -76,30 +82,29 @@ def balanced_shards(docs: DataFrame, shards: int = 8, per_slot_group: int = 20_0
     unless a cut falls among them.  With fewer documents than shards, some
     shards stay empty.
     """
-    spark = docs.sparkSession
     base = written(_points(docs), "points")
-    points, leaves = base.withColumn("node", F.lit(0)), {0: shards}
-    while max(leaves.values()) > 1:
-        extents = points.groupBy("node").agg(
+    points, leaves = base.withColumn("node", F.lit(0)), [shards]
+    while max(leaves) > 1:
+        extents = {r.node: r for r in points.groupBy("node").agg(
             F.sum("size").alias("size"), *(F.min(d).alias(f"low_{d}") for d in DIMENSIONS),
-            *(F.max(d).alias(f"high_{d}") for d in DIMENSIONS)).collect()
-        widest = {r.node: max(range(len(DIMENSIONS)), key=lambda i: (
-            r[f"high_{DIMENSIONS[i]}"] - r[f"low_{DIMENSIONS[i]}"])) for r in extents if leaves[r.node] > 1}
-        if not widest:
-            break
-        axes = F.broadcast(spark.createDataFrame(list(widest.items()), "node int, axis int"))
-        keyed = points.join(axes, "node", "left").withColumn("key", F.shiftleft(F.element_at(
-            F.array(*DIMENSIONS), F.coalesce("axis", F.lit(0)) + 1), 48) + F.col("tie"))
-        cuts = _cut(keyed.where("axis is not null").select("node", "key", "size"),
-                    {r.node: r["size"] * (leaves[r.node] // 2) // leaves[r.node]
-                     for r in extents if r.node in widest})
-        rows = [(n, cuts.get(n, (1 << 63) - 1)) for n in leaves]
-        points = keyed.join(F.broadcast(spark.createDataFrame(rows, "node int, cut long")), "node").withColumn(
-            "node", F.col("node") * 2 + (F.col("key") > F.col("cut")).cast("int")).select(base.columns + ["node"])
-        leaves = {2 * n + side: count for n, total in leaves.items() for side, count in enumerate(
-            (total // 2, total - total // 2) if total > 1 else (1, 0)) if count}
-    names = spark.createDataFrame([(n, i) for i, n in enumerate(sorted(leaves))], "node int, shard int")
-    dealt = points.join(F.broadcast(names), "node")
+            *(F.max(d).alias(f"high_{d}") for d in DIMENSIONS)).collect()}
+        axes, wanted = [], []
+        for node, count in enumerate(leaves):
+            r = extents.get(node)
+            widths = [r[f"high_{d}"] - r[f"low_{d}"] if r else 0 for d in DIMENSIONS]
+            axes.append(1 + widths.index(max(widths)))
+            wanted.append(r.size * (count // 2) // count if r else 0)
+        position = F.element_at(F.array(*DIMENSIONS), _by_node(axes).cast("int"))
+        keyed = points.withColumn("key", F.shiftleft(position, 48) + F.col("tie"))
+        cuts = _cut(keyed.select("node", "key", "size"), wanted)
+        low, high, halves = [], [], []
+        for count in leaves:
+            low.append(len(halves))
+            halves += [count // 2, count - count // 2] if count > 1 else [1]
+            high.append(len(halves) - 1)
+        side = F.when(F.col("key") <= _by_node(cuts), _by_node(low)).otherwise(_by_node(high))
+        points, leaves = keyed.withColumn("node", side.cast("int")).select(*base.columns, "node"), halves
+    dealt = points.withColumnRenamed("node", "shard")
     groups = 1 + base.count() // (shards * per_slot_group)
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
     counts = dealt.groupBy("shard", "part").count().selectExpr(
