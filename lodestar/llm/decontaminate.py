@@ -11,10 +11,8 @@ against a copy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import partial
-from hashlib import blake2b
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -32,71 +30,76 @@ week weeks month months year years cent cents dollar dollars euro euros percent
 """.split())
 
 NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
-_CAPITAL, _END, _NUMBER, _UNIT = (np.uint64(1 << i) for i in (60, 61, 62, 63))
-_WORD = np.uint64((1 << 60) - 1)
-_NUMERIC = re.compile(r"[-+$€£]?\d[\d.,:/]*%?")
 BITS = 1 << 24
 
+_BYTES = np.arange(256)
+_SPACE = np.isin(_BYTES, list(b" \t\n\r\x0b\x0c"))
+_DIGIT = np.isin(_BYTES, list(b"0123456789"))
+_UPPER = np.isin(_BYTES, list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+_LETTER = _UPPER | np.roll(_UPPER, 32) | (_BYTES >= 128)
+_END = np.isin(_BYTES, list(b".!?:"))
+_LOWER = np.where(_UPPER, _BYTES + 32, _BYTES).astype(np.uint8)
+_VALUES = scramble(scramble(_BYTES.astype(np.uint64) + np.uint64(1))) * (_LETTER | _DIGIT)
+_PLACES = scramble(scramble(np.arange(1, 1025, dtype=np.uint64))) | np.uint64(1)
 
-class _Codes(dict):
-    """Word to 64 bits: a hash of the bare word, and flags for its kind.
 
-    The table is emptied when it is full, so its memory is bounded.
-    """
-
-    def __init__(self, limit: int = 300_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: str) -> int:
-        bare = word.strip(".,;:!?\"'()[]{}<>*#")
-        key = blake2b(bare.lower().encode("utf-8", "surrogatepass"), digest_size=7).digest()
-        code = int.from_bytes(key) | 8
-        if _NUMERIC.fullmatch(bare):
-            code |= int(_NUMBER)
-        elif bare.lower() in UNITS:
-            code |= int(_UNIT)
-        elif bare[:1].isupper() and bare[1:].islower():
-            code |= int(_CAPITAL)
-        if word[-1] in ".!?:":
-            code |= int(_END)
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = code
-        return code
-
-
-def template(text: str | None, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Template tokens of a text and the plain word hash behind each.
 
-    A capitalised word is a name unless it opens a sentence; a unit counts as
-    one only after a number.
+    Words stand between white space; only their letters and digits count, in
+    lower case.  A capitalised word is a name unless it opens a sentence; a
+    unit counts as one only after a number.  All words are hashed at once, as
+    sums over their bytes weighted by place.
     """
-    words = (text or "").split()
-    raw = np.fromiter(map(codes.__getitem__, words), dtype=np.uint64, count=len(words))
-    plain = raw & _WORD
-    number = raw & _NUMBER > 0
-    opens = np.ones(raw.size, dtype=bool)
-    opens[1:] = raw[:-1] & _END > 0
-    after = np.zeros(raw.size, dtype=bool)
-    after[1:] = number[:-1]
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
+    solid = ~_SPACE[data]
+    opening = solid.copy()
+    opening[1:] &= ~solid[:-1]
+    starts = np.flatnonzero(opening)
+    if starts.size == 0:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)
+    lower = _LOWER[data]
+    accented = np.flatnonzero(data == 0xC3) + 1  # capitals from U+00C0 to U+00DE
+    accented = accented[accented < data.size]
+    accented = accented[(data[accented] < 0x9F) & (data[accented] != 0x97)]
+    lower[accented] += 32
+    counted = np.cumsum(_LETTER[data] | _DIGIT[data])
+    before = counted[starts] - (_LETTER | _DIGIT)[data[starts]]
+    lengths = np.diff(starts, append=data.size)
+    place = counted[starts[0]:] - np.repeat(before, lengths)
+    plain = np.add.reduceat(_VALUES[lower[starts[0]:]] * _PLACES[place & 1023], starts - starts[0])
+    plain = scramble(plain) | np.uint64(8)
+    letters = np.add.reduceat(_LETTER[data], starts, dtype=np.int64)
+    number = (letters == 0) & (np.add.reduceat(_DIGIT[data], starts, dtype=np.int64) > 0)
+    capital = _UPPER[data]
+    capital[accented] = True
+    title = (capital[starts] | capital[np.minimum(starts + 1, data.size - 1)]) & (
+        np.add.reduceat(capital, starts, dtype=np.int64) == 1) & (letters > 1)
+    last = np.flatnonzero(solid & ~np.append(solid[1:], False))
+    opens = np.append(True, _END[data[last[:-1]]])
     tokens = np.where(number, NUMBER, plain)
-    tokens[(raw & _CAPITAL > 0) & ~opens] = NAME
-    tokens[(raw & _UNIT > 0) & after] = UNIT
+    tokens[title & ~opens] = NAME
+    after = 1 + np.flatnonzero(number[:-1])
+    if after.size:
+        tokens[after[np.isin(plain[after], _unit_words())]] = UNIT
     return tokens, plain
 
 
+@cache
+def _unit_words() -> np.ndarray:
+    return np.array([template(unit)[1][0] for unit in sorted(UNITS)])
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return scramble(hashes) % np.uint64(BITS)
 
 
 def _item_windows(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     """Windows of benchmark items; those that are mostly placeholders say nothing and are left out."""
-    codes = _Codes()
     for batch in batches:
         rows = []
         for item, text in zip(batch["item_id"], batch["text"]):
-            tokens, plain = template(text, codes)
+            tokens, plain = template(text)
             if tokens.size < width:
                 continue
             hashes = windows(scramble(tokens), width)
@@ -108,12 +111,11 @@ def _item_windows(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.Da
 
 
 def _doc_windows(batches: Iterator[pd.DataFrame], width: int, bitmap) -> Iterator[pd.DataFrame]:
-    codes = _Codes()
     known = np.unpackbits(bitmap.value).view(bool)
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc_id"], batch["text"]):
-            tokens, plain = template(text, codes)
+            tokens, plain = template(text)
             if tokens.size < width:
                 continue
             hashes = windows(scramble(tokens), width)
