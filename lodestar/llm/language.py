@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -96,21 +97,21 @@ class PieceModel:
                 out[:, k] += np.bincount(rows, share[:, k], minlength=len(out))
         return out
 
-    def fit(self, counts: dict[str, np.ndarray], rounds: int = 3, smooth: float = 0.1) -> PieceModel:
-        """Expectation maximisation from word counts per language."""
-        groups = by_length(list(counts))
+    def fit(self, words: list[str], counts: np.ndarray, rounds: int = 3, smooth: float = 0.1) -> PieceModel:
+        """Expectation maximisation from word counts, one column per language."""
+        groups = [(part, [words[i] for i in part]) for part in by_length(words, 4_000)]
         for _ in range(rounds):
-            total = sum(self.expected(words, np.array([counts[w] for w in words])) for words in groups)
+            total = sum(self.expected(same, counts[part]) for part, same in groups)
             total = total[:-2] + smooth
             self.probs[:-2] = total / total.sum(axis=0)
         return self
 
 
-def by_length(words: list[str], most: int = 20_000) -> list[list[str]]:
-    """Words in blocks of one length each."""
-    groups: dict[int, list[str]] = {}
-    for word in words:
-        groups.setdefault(len(word), []).append(word)
+def by_length(words: list[str], most: int = 20_000) -> list[list[int]]:
+    """Positions of words, in blocks of one length each."""
+    groups: dict[int, list[int]] = {}
+    for i, word in enumerate(words):
+        groups.setdefault(len(word), []).append(i)
     return [g[i:i + most] for g in groups.values() for i in range(0, len(g), most)]
 
 
@@ -146,22 +147,27 @@ class _Scores(dict):
         if self.new:
             start = len(self.table)
             self.table = np.vstack([self.table, np.empty((len(self.new), self.table.shape[1]))])
-            for words in by_length(self.new):
-                at = [self[w] for w in words]
-                self.table[at] = np.log(np.maximum(self.model.forward(words), 1e-300))
-            assert start + len(self.new) == len(self)
+            for part in by_length(self.new):
+                self.table[start + np.array(part)] = np.log(np.maximum(
+                    self.model.forward([self.new[i] for i in part]), 1e-300))
             self.new = []
         return np.array([self.table[r].sum(axis=0) if r.size else np.full(self.table.shape[1], np.nan)
                          for r in rows]).reshape(len(rows), -1)
 
 
+@lru_cache(maxsize=1)
+def _shared_scores(model: PieceModel) -> _Scores:
+    """Word scores that the tasks of one worker process share."""
+    return _Scores(model)
+
+
 def predictor(spark: SparkSession, model: PieceModel | None) -> Callable[[Column], Column]:
     """A column function from text to ``struct<lang_pred, score>``."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores = _Scores(shared.value)
+        scores = _shared_scores(shared.value)
         names = np.array(shared.value.languages, dtype=object)
         for batch in texts:
             parts = [scores.totals(batch.iloc[at:at + 200].tolist()) for at in range(0, len(batch), 200)]
@@ -183,7 +189,7 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ["lang", "word"]).size().reset_index(name="n")
 
 
-def fit_languages(labelled: DataFrame, vocabulary_path: str, max_docs: int = 4000) -> PieceModel | None:
+def fit_languages(labelled: DataFrame, vocabulary_path: str, max_docs: int = 2000) -> PieceModel | None:
     """Learn piece probabilities from ``text`` and ``lang``; None without labelled text.
 
     At most about ``max_docs`` documents are used, chosen by a hash of their ids,
@@ -198,12 +204,11 @@ def fit_languages(labelled: DataFrame, vocabulary_path: str, max_docs: int = 400
         return None
     languages = sorted(counts["lang"].unique())
     wide = counts.pivot(index="word", columns="lang", values="n").fillna(0.0)[languages]
-    return PieceModel(vocabulary(vocabulary_path), languages).fit(
-        dict(zip(wide.index, wide.to_numpy(dtype=float))))
+    return PieceModel(vocabulary(vocabulary_path), languages).fit(list(wide.index), wide.to_numpy(dtype=float))
 
 
 def identify_languages(docs: DataFrame, train: Column, vocabulary_path: str,
-                       max_docs: int = 4000) -> DataFrame:
+                       max_docs: int = 2000) -> DataFrame:
     """Predict the language of every whole text.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; the model learns from rows
