@@ -41,6 +41,8 @@ pagination pager navbar navigation toolbar masthead comment comments respond dis
 disqus share sharing social related recommended newsletter subscribe signup login search copyright legal
 """.split())
 PRIOR = 50
+# Cost of a stretch of boilerplate that a region encloses; it is left out of the text.
+SKIPPED = 0.2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -140,7 +142,11 @@ def main_text(page: str | None, by: Weights) -> str:
             start, total = i, 0.0
         if part.text is None:
             total -= by.tags.get(part.name, 0.1)
-        elif not part.text.isspace():
+        elif part.text.isspace():
+            continue
+        elif by.dropped(part.marks):
+            total -= SKIPPED
+        else:
             total += len(part.text.split()) * by.word(part.marks)
         if total > best:
             best, region = total, (start, i + 1)
