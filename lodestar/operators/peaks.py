@@ -266,21 +266,25 @@ def max_peak(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True)
 
 # Row-level operators: each keeps every score row, for inspection and export.
 
-def annotate_lods(genes: DataFrame, located: DataFrame) -> DataFrame:
-    """Every located score with each annotation row of its gene (inner join)."""
-    return (genes.join(located, GENE_KEY)
+def annotate_lods(genes: DataFrame, located: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Every located score with each annotation row of its gene (inner join).
+
+    ``broadcast`` sends the annotations to every task, so the scores stay
+    where they are; the caller has checked their size.
+    """
+    return (located.join(F.broadcast(genes) if broadcast else genes, GENE_KEY)
             .select(*ANNOTATION_COLUMNS, "marker_id", "chr", "pos", "lod"))
 
 
-def flag_window(genes: DataFrame, located: DataFrame,
-                window_size: float = DEFAULT_WINDOW) -> DataFrame:
+def flag_window(genes: DataFrame, located: DataFrame, window_size: float = DEFAULT_WINDOW,
+                broadcast: bool = False) -> DataFrame:
     """Annotated scores with the gene window's edges and whether the marker is inside.
 
     ``lower = max(0, start - w/2)``, ``upper = start + w/2``, both inclusive;
     ``in_region`` is false, never null, when the start or chromosome is missing.
     """
     lower, upper = window_bounds(F.col("start"), window_size)
-    annotated = annotate_lods(genes, located)
+    annotated = annotate_lods(genes, located, broadcast)
     return annotated.select(
         "*", lower.alias("lower"), upper.alias("upper")).select(
         "*", within_window(F.col("chr"), F.col("pos"), F.col("chr_gene"),

@@ -36,10 +36,9 @@ def classify_prior_peaks(prior_text: DataFrame, lod_scores: DataFrame) -> DataFr
     return rows.select(*cols, "r.reason", "r.copies")
 
 
-def prior_peak_report(prior_text: DataFrame, lod_scores: DataFrame) -> DataFrame:
+def prior_peak_report(classified: DataFrame) -> DataFrame:
     """Rows per ``(dataset_id, reason)`` of :func:`classify_prior_peaks`."""
-    return (classify_prior_peaks(prior_text, lod_scores)
-            .groupBy("dataset_id", "reason").agg(F.sum("copies").alias("n_rows")))
+    return classified.groupBy("dataset_id", "reason").agg(F.sum("copies").alias("n_rows"))
 
 
 def gene_annot_report(gene_annot: DataFrame, lod_scores: DataFrame,

@@ -92,20 +92,10 @@ def classify_lod_scores(lod_scores: DataFrame, markers: DataFrame,
     return rows.select(*SCORE_KEY, "lod", "r.reason", "r.copies")
 
 
-def lod_score_report(lod_scores: DataFrame, markers: DataFrame,
-                     broadcast: bool = True) -> DataFrame:
-    """Rows and distinct genes per ``(dataset_id, reason)``, from the copy counts."""
-    groups = _copy_groups(lod_scores, markers, broadcast)
-    faulty = groups.where(F.col("fault").isNotNull()).select(
-        "dataset_id", "gene_id", F.col("fault").alias("reason"), "n")
-    clean = groups.where(F.col("fault").isNull())
-    ok = clean.select("dataset_id", "gene_id", F.lit("ok").alias("reason"), F.lit(1).alias("n"))
-    dup = clean.where(F.col("n") > 1).select(
-        "dataset_id", "gene_id", F.lit("duplicate").alias("reason"), (F.col("n") - 1).alias("n"))
-    return (faulty.unionByName(ok).unionByName(dup)
-            .groupBy("dataset_id", "reason")
-            .agg(F.sum("n").cast("long").alias("n_rows"),
-                 F.countDistinct("gene_id").alias("n_genes")))
+def lod_score_report(classified: DataFrame) -> DataFrame:
+    """Rows and distinct genes per ``(dataset_id, reason)`` of :func:`classify_lod_scores`."""
+    return classified.groupBy("dataset_id", "reason").agg(
+        F.sum("copies").alias("n_rows"), F.countDistinct("gene_id").alias("n_genes"))
 
 
 def lod_score_coverage(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True) -> DataFrame:

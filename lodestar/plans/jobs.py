@@ -22,11 +22,11 @@ from lodestar.operators.shards import DEFAULT_BATCH
 from lodestar.operators.shards import assign_shards as assign_shards_op
 from lodestar.operators.shards import shard_manifest as shard_manifest_op
 from lodestar.plans.sizing import fits_broadcast, spread
-from lodestar.schemas import GENE_PEAKS_COLUMNS, GENE_PEAKS_EXT_COLUMNS
+from lodestar.schemas import GENE_PEAKS_COLUMNS, GENE_PEAKS_EXT_COLUMNS, LOD_SCORES
 from lodestar.session import ensure_checkpoint_dir, run_dir
 from lodestar.sources.prior import prior_annotations, type_prior_peaks
 from lodestar.sources.prior import project_prior_peaks as project_prior_peaks_op
-from lodestar.sources.sinks import read_peak_shards, write_by_dataset, write_quarantine
+from lodestar.sources.sinks import passed, read_peak_shards, write_by_dataset, write_quarantine
 from lodestar.sources.sinks import write_peak_shards as write_peak_shards_op
 from lodestar.sources.tables import clean_expression, read_table
 from lodestar.sources.tables import select_gene_range as select_gene_range_op
@@ -73,13 +73,9 @@ class Inputs:
         return self._cache[key]
 
     def scores(self) -> DataFrame:
-        """The score table, spread over every core when it scans in fewer splits.
-
-        Its consumers aggregate by keys that start with the dataset and gene,
-        so partitioning on those is reused rather than followed by a shuffle.
-        """
+        """The score table, dealt evenly to every core when it scans in fewer splits."""
         if "scores" not in self._cache:
-            self._cache["scores"] = spread(self.table("lod_scores"), "dataset_id", "gene_id")
+            self._cache["scores"] = spread(self.table("lod_scores"))
         return self._cache["scores"]
 
     def genes(self) -> DataFrame:
@@ -189,14 +185,14 @@ def genes_off_map(spark: SparkSession, root: str) -> DataFrame:
 def annotate_lods(spark: SparkSession, root: str, unit: str = "auto") -> DataFrame:
     """Every located score with each annotation row of its gene."""
     inp = Inputs(spark, root, unit)
-    return P.annotate_lods(inp.genes(), inp.located())
+    return P.annotate_lods(inp.genes(), inp.located(), inp.small("gene_annot"))
 
 
 def flag_window(spark: SparkSession, root: str, window_size: float = P.DEFAULT_WINDOW,
                 unit: str = "auto") -> DataFrame:
     """Annotated scores flagged as inside or outside the gene's cis window."""
     inp = Inputs(spark, root, unit)
-    return P.flag_window(inp.genes(), inp.located(), window_size)
+    return P.flag_window(inp.genes(), inp.located(), window_size, inp.small("gene_annot"))
 
 
 def consolidate_lod_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -204,10 +200,9 @@ def consolidate_lod_scores(spark: SparkSession, root: str) -> DataFrame:
     return S.consolidate_lod_scores(read_table(spark, root, "lod_scores"))
 
 
-def validate_lod_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of score rows per dataset and fault (or ok)."""
-    inp = Inputs(spark, root)
-    return S.lod_score_report(inp.scores(), inp.markers, inp.small_markers)
+def validate_lod_scores(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write score rows by reason, as :func:`quarantine_lod_scores` does; return their counts."""
+    return S.lod_score_report(_classified_lod_scores(spark, root, path))
 
 
 def lod_score_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -268,10 +263,9 @@ def rescore_prior_distal(spark: SparkSession, root: str, window_size: float = P.
 
 # Checks of the inputs.
 
-def validate_prior_peaks(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of earlier-run rows per dataset and fault (or ok)."""
-    return Q.prior_peak_report(read_table(spark, root, "prior_peaks"),
-                               read_table(spark, root, "lod_scores"))
+def validate_prior_peaks(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write earlier-run rows by reason, as :func:`quarantine_prior_peaks` does; return their counts."""
+    return Q.prior_peak_report(_classified_prior_peaks(spark, root, path))
 
 
 def validate_gene_annot(spark: SparkSession, root: str) -> DataFrame:
@@ -282,24 +276,32 @@ def validate_gene_annot(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "marker_map"))
 
 
+def _classified_lod_scores(spark: SparkSession, root: str, path: str | None) -> DataFrame:
+    inp = Inputs(spark, root)
+    rows = S.classify_lod_scores(inp.scores(), inp.markers, inp.small_markers)
+    return write_quarantine(rows, f"{run_dir(spark, 'lod-scores')}/rows" if path is None else path)
+
+
+def _classified_prior_peaks(spark: SparkSession, root: str, path: str | None) -> DataFrame:
+    rows = Q.classify_prior_peaks(read_table(spark, root, "prior_peaks"),
+                                  read_table(spark, root, "lod_scores"))
+    return write_quarantine(rows, f"{run_dir(spark, 'prior-peaks')}/rows" if path is None else path)
+
+
 def quarantine_lod_scores(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write faulty score rows with their reason under ``path``; return the ok rows.
+    """Write score rows by reason into the new folder ``path``; return the ok rows.
 
     Without ``path`` the rows go to a new folder under the session's shared folder.
     """
-    inp = Inputs(spark, root)
-    classified = S.classify_lod_scores(inp.scores(), inp.markers, inp.small_markers)
-    return write_quarantine(classified, path or run_dir(spark, "quarantine-lod-scores"))
+    return passed(_classified_lod_scores(spark, root, path))
 
 
 def quarantine_prior_peaks(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write faulty earlier-run rows with their reason under ``path``; return the ok rows.
+    """Write earlier-run rows by reason into the new folder ``path``; return the ok rows.
 
     Without ``path`` the rows go to a new folder under the session's shared folder.
     """
-    classified = Q.classify_prior_peaks(read_table(spark, root, "prior_peaks"),
-                                        read_table(spark, root, "lod_scores"))
-    return write_quarantine(classified, path or run_dir(spark, "quarantine-prior-peaks"))
+    return passed(_classified_prior_peaks(spark, root, path))
 
 
 def consolidated_lod_scores(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -310,7 +312,7 @@ def consolidated_lod_scores(spark: SparkSession, root: str, path: str | None = N
     """
     path = path or run_dir(spark, "lod-scores")
     write_by_dataset(consolidate_lod_scores(spark, root), path)
-    return spark.read.parquet(path).select("dataset_id", "marker_id", "gene_id", "lod")
+    return spark.read.schema(LOD_SCORES).parquet(path).select("dataset_id", "marker_id", "gene_id", "lod")
 
 
 # Reports over the peak tables.
@@ -423,7 +425,7 @@ def _write_shards(spark: SparkSession, root: str, peaks: DataFrame, extended: bo
                           ["dataset_id", "gene_id"])
     path = path or run_dir(spark, "peak-shards")
     write_peak_shards_op(labelled, path)
-    return read_peak_shards(spark, path, extended)
+    return read_peak_shards(spark, path, extended, shards)
 
 
 def write_peak_shards(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
@@ -451,8 +453,15 @@ def gene_peaks_from_wide(spark: SparkSession, root: str, matrices: list[DataFram
 
 # Genome scans from expression, genotypes, covariates and kinship.
 
-def _scan_tables(spark: SparkSession, root: str):
-    return (load_dataset(spark, root), read_table(spark, root, "genoprobs"),
+def _scan_tables(spark: SparkSession, root: str, dataset_id: str | None = None,
+                 first: int | None = None, last: int | None = None):
+    """Scan inputs; the genes are those of one dataset and range of positions, if given."""
+    expression = load_dataset(spark, root, dataset_id)
+    if first is not None:
+        expression = expression.where(F.col("gene_ord") >= first)
+    if last is not None:
+        expression = expression.where(F.col("gene_ord") <= last)
+    return (expression, read_table(spark, root, "genoprobs"),
             read_table(spark, root, "mouse_covariates"), read_table(spark, root, "kinship"))
 
 
@@ -502,36 +511,43 @@ def scan_lods_loco(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTORS,
                    factors=factors, numerics=numerics)
 
 
-def _scan_for_peaks(spark: SparkSession, root: str, loco: bool) -> DataFrame:
-    """Mixed-model scores written to the shared folder, so the peaks read them once."""
-    lods = scan_lods_loco(spark, root) if loco else scan_lods_mixed(spark, root)
-    path = run_dir(spark, "scan-lods")
-    write_by_dataset(lods, path)
-    return spark.read.parquet(path).select("dataset_id", "marker_id", "gene_id", "lod")
+def _scan_peaks(spark: SparkSession, root: str, annotations: DataFrame, small: bool, extended: bool,
+                genes: tuple, loco: bool, window_size: float, unit: str, factors, numerics,
+                batch_size: int, path: str | None) -> DataFrame:
+    """Scan, summarize and write shards; the scores go straight into the peak aggregation."""
+    inp = Inputs(spark, root, unit)
+    markers = M.flatten_map(inp.table("marker_map")) if loco else None
+    lods = SC.scan(*_scan_tables(spark, root, *genes), markers, mode="mixed", loco=loco,
+                   factors=factors, numerics=numerics)
+    columns = GENE_PEAKS_EXT_COLUMNS if extended else GENE_PEAKS_COLUMNS
+    peaks = P.peak_summary(lods, inp.markers, annotations, peaks=EXT_PEAKS if extended else EXT_PEAKS[:4],
+                           window_size=window_size, unit=unit, broadcast_markers=inp.small_markers,
+                           broadcast_genes=small).select(*columns)
+    return _write_shards(spark, root, peaks, extended, batch_size, path)
+
 
+def scan_peaks(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH, loco: bool = False,
+               path: str | None = None, dataset_id: str | None = None, first: int | None = None,
+               last: int | None = None, window_size: float = P.DEFAULT_WINDOW, unit: str = "auto",
+               factors=SC.DEFAULT_FACTORS, numerics=()) -> DataFrame:
+    """Scan genes under the mixed model, report gene_peaks and write them as range shards.
 
-def scan_peaks(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
-               loco: bool = False, path: str | None = None) -> DataFrame:
-    """Scan every dataset's genes under the mixed model, report gene_peaks and
-    write them as range shards; returns the shards read back."""
+    All genes of all datasets, or those of ``dataset_id`` at positions ``first``
+    to ``last``.  Returns the shards read back.
+    """
     inp = Inputs(spark, root)
-    lods = _scan_for_peaks(spark, root, loco)
-    annotations = G.distinct_annotations(inp.table("gene_annot"))
-    peaks = P.peak_summary(lods, inp.markers, annotations,
-                           broadcast_markers=inp.small_markers,
-                           broadcast_genes=inp.small("gene_annot")).select(*GENE_PEAKS_COLUMNS)
-    return _write_shards(spark, root, peaks, False, batch_size, path)
+    return _scan_peaks(spark, root, G.distinct_annotations(inp.table("gene_annot")),
+                       inp.small("gene_annot"), False, (dataset_id, first, last), loco, window_size,
+                       unit, factors, numerics, batch_size, path)
 
 
-def scan_peaks_ext(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
-                   loco: bool = False, path: str | None = None) -> DataFrame:
-    """scan_peaks for datasets with an earlier run, compared with its max and
+def scan_peaks_ext(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH, loco: bool = False,
+                   path: str | None = None, dataset_id: str | None = None, first: int | None = None,
+                   last: int | None = None, window_size: float = P.DEFAULT_WINDOW, unit: str = "auto",
+                   factors=SC.DEFAULT_FACTORS, numerics=()) -> DataFrame:
+    """:func:`scan_peaks` for datasets with an earlier run, compared with its max and
     distal peaks, written as ``.ext.csv`` shards."""
     inp = Inputs(spark, root)
-    lods = _scan_for_peaks(spark, root, loco)
-    annotations = prior_annotations(inp.table("prior_peaks"))
-    peaks = P.peak_summary(lods, inp.markers, annotations,
-                           peaks=("nearest", "max", "local", "distal", "max_ext", "distal_ext"),
-                           broadcast_markers=inp.small_markers,
-                           broadcast_genes=inp.small("prior_peaks")).select(*GENE_PEAKS_EXT_COLUMNS)
-    return _write_shards(spark, root, peaks, True, batch_size, path)
+    return _scan_peaks(spark, root, prior_annotations(inp.table("prior_peaks")),
+                       inp.small("prior_peaks"), True, (dataset_id, first, last), loco, window_size,
+                       unit, factors, numerics, batch_size, path)

@@ -26,18 +26,13 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a batch input on ``keys`` when its scan yields fewer splits than cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a batch input's rows evenly to every core when its scan yields fewer splits.
 
     A table stored as a few large Parquet row groups scans in as many tasks
-    as it has row groups, whatever the cluster.  Partitioning it on the keys
-    of the aggregation that follows spreads that aggregation over every core
-    and satisfies its grouping, so no second shuffle is added.  A table with
-    at least as many splits as cores is returned as it is and keeps its
-    map-side partial aggregation.
+    as it has row groups, whatever the cluster.  Rows are dealt in turn, not
+    by key, so what follows keeps its map-side aggregation and no gene's rows
+    are gathered in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

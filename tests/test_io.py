@@ -64,12 +64,13 @@ def test_shards_round_trip_nulls_and_text(spark, tmp_path):
     back = read_peak_shards(spark, out)
     key = lambda r: r["gene_id"]
     assert sorted(back.collect(), key=key) == sorted(peaks.collect(), key=key)
-    files = [f for f in os.listdir(f"{out}/shard=D_1_4.csv") if f.endswith(".csv")]
+    folder = f"{out}/dataset_id=D/shard=D_1_4.csv"
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert len(files) == 1
-    with open(f"{out}/shard=D_1_4.csv/{files[0]}") as fh:
+    with open(f"{folder}/{files[0]}") as fh:
         header = fh.readline().strip().split(",")
         body = fh.read()
-    assert header == peak_schema().fieldNames()
+    assert header == [c for c in peak_schema().fieldNames() if c != "dataset_id"] and len(header) == 20
     assert ",NA," in body
     write_peak_shards(peaks.where("gene_id = 'gA'"), out)
     assert read_peak_shards(spark, out).count() == 1
@@ -109,7 +110,7 @@ def test_unpivot_keeps_missing_cells(spark):
 def test_quarantine_keeps_every_row(spark, tmp_path, data_dir):
     root = f"{data_dir}/odd"
     ok = jobs.quarantine_lod_scores(spark, root, str(tmp_path / "q"))
-    bad = spark.read.parquet(str(tmp_path / "q"))
+    bad = spark.read.parquet(str(tmp_path / "q")).where("reason <> 'ok'")
     total = spark.read.parquet(f"{root}/lod_scores.parquet").count()
     assert ok.count() + bad.agg(F.sum("copies")).first()[0] == total
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {
@@ -127,3 +128,53 @@ def test_repeated_row_stays_two_classified_rows(spark):
     got = sorted((r.marker_id, r.reason, r.copies) for r in classify_lod_scores(scores, markers).collect())
     assert got == [("m1", "duplicate", 4999), ("m1", "ok", 1), ("m2", "missing_lod", 1),
                    ("mx", "unmapped_marker", 1)]
+
+
+def _shard_rows(spark, n, size):
+    """``n`` genes of dataset 007 with symbols that CSV readers like to change."""
+    from lodestar.schemas import peak_schema
+
+    texts = [" Abc ", "", "a,b", 'say "x"', "plain"]
+    rows = [{"dataset_id": "007", "gene_id": f"g{i}", "symbol": texts[i % 5], "start": float(i),
+             "shard": f"X007_{i // size * size + 1}_{min(n, i // size * size + size)}.csv"} for i in range(n)]
+    schema = peak_schema().add("shard", "string")
+    return spark.createDataFrame([tuple(r.get(f, None) for f in schema.names) for r in rows], schema)
+
+
+def test_shards_keep_text_and_ignore_other_ranges(spark, tmp_path):
+    out = str(tmp_path / "s")
+    write_peak_shards(_shard_rows(spark, 12, 6), out)
+    new = _shard_rows(spark, 12, 4)
+    write_peak_shards(new, out)
+    back = read_peak_shards(spark, out, manifest=new)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, new.collect()), key=str)
+
+
+def test_stopped_shard_run_resumes(spark, tmp_path):
+    out = str(tmp_path / "s")
+    rows = _shard_rows(spark, 12, 4)
+    write_peak_shards(rows.where("shard = 'X007_5_8.csv'"), out)
+    before = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(out) for f in fs if f[-4:] == ".csv"}
+    write_peak_shards(rows, out, resume=True, groups=2)
+    after = {f for _, _, fs in os.walk(out) for f in fs if f[-4:] == ".csv"}
+    assert set(before) <= after and len(after) == 3
+    assert read_peak_shards(spark, out).count() == 12
+
+
+def test_consolidated_scores_keep_text_ids_and_empty_tables(spark, tmp_path):
+    root = write_tables(spark, tmp_path, lod_scores=[("007", "m1", "g", 1.0)] * 2)
+    got = jobs.consolidated_lod_scores(spark, root, str(tmp_path / "c")).collect()
+    assert [tuple(r) for r in got] == [("007", "m1", "g", 1.0)]
+    empty = write_tables(spark, tmp_path, lod_scores=[])
+    assert jobs.consolidated_lod_scores(spark, empty, str(tmp_path / "e")).collect() == []
+
+
+def test_validation_writes_the_rows_it_counts(spark, tmp_path):
+    root = write_tables(spark, tmp_path, marker_map=scaled_map(), lod_scores=[
+        ("D", "m1", "g", 1.0), ("D", "m1", "g", 1.0), ("D", "m2", "g", None), ("D", "zz", "h", 2.0)])
+    report = jobs.validate_lod_scores(spark, root, str(tmp_path / "v")).collect()
+    assert sorted(tuple(r) for r in report) == [
+        ("D", "duplicate", 1, 1), ("D", "missing_lod", 1, 1), ("D", "ok", 1, 1), ("D", "unmapped_marker", 1, 1)]
+    bad = spark.read.parquet(str(tmp_path / "v")).where("reason <> 'ok'")
+    assert {(r.marker_id, r.reason) for r in bad.collect()} == {
+        ("m1", "duplicate"), ("m2", "missing_lod"), ("zz", "unmapped_marker")}

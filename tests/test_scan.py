@@ -196,3 +196,39 @@ def test_marker_blocks_are_dense_complete_and_floored(spark):
     assert len(seen) == 100
     assert np.isnan(seen["m007"][2]).all() and not np.isnan(np.delete(seen["m007"], 2, axis=0)).any()
     assert np.allclose(seen["m042"][3], [0.75, 0.25])
+
+
+@pytest.mark.parametrize("mode", ["ols", "fixed", "mixed"])
+def test_gene_without_values_has_null_scores(spark, worked, mode):
+    expr, geno, cov, kin = worked
+    empty = spark.createDataFrame([("D", f"s{i + 1}", "none", 1, None) for i in range(8)], GENE_EXPRESSION)
+    rows = {r["gene_id"]: r["lod"] for r in SC.scan(expr.union(empty), geno, cov, kin, mode=mode).collect()}
+    assert rows["none"] is None and rows["g"] > 0.5
+
+
+def test_large_mean_keeps_its_score(spark, worked):
+    _, geno, cov, kin = worked
+    expr = spark.createDataFrame(
+        [("D", f"s{i + 1}", "g", 0, 1_000_000 + 0.5 * v) for i, v in enumerate(VALUES)], GENE_EXPRESSION)
+    rows = SC.scan(expr, geno, cov, kin, mode="ols", factors=()).collect()
+    assert rows[0]["lod"] == pytest.approx(1.021090, abs=1e-6)
+
+
+def test_shorter_probability_vectors_are_scored(spark, worked):
+    expr, geno, cov, kin = worked
+    longer = spark.createDataFrame(
+        [("m3", f"s{i + 1}", [1.0 - p, p / 2, p / 2]) for i, p in enumerate(P_B)], GENOPROBS)
+    rows = {r["marker_id"]: r["lod"] for r in SC.scan(
+        expr, geno.union(longer), cov, kin, mode="ols", factors=()).collect()}
+    assert rows["mk"] == pytest.approx(1.021090, abs=1e-6)
+    assert rows["m3"] == pytest.approx(1.021090, abs=1e-6)
+
+
+def test_loco_keeps_markers_without_a_kinship_matrix(spark, worked):
+    expr, geno, cov, kin = worked
+    other = geno.selectExpr("'m2' as marker_id", "sample_id", "probs")
+    markers = spark.createDataFrame([("mk", "1"), ("m2", "2")], "marker_id string, chr string")
+    left_out = kin.selectExpr("'1' as chr", "sample_i", "sample_j", "k")
+    rows = {r["marker_id"]: r["lod"] for r in SC.scan(
+        expr, geno.union(other), cov, kin.union(left_out), markers, mode="mixed", loco=True).collect()}
+    assert rows["mk"] > 0 and rows["m2"] is None
