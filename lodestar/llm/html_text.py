@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from math import log
 from typing import NamedTuple
@@ -132,6 +132,19 @@ def weights(counts: dict[tuple[str, str, bool], int]) -> Weights:
     return Weights(words, tags)
 
 
+def all_text(page: str | None) -> str:
+    """Blocks of the whole page, boilerplate included, one per line."""
+    page = page or ""
+    parts, at = [], 0
+    for token in _TOKEN.finditer(page):
+        if token.start() > at:
+            parts.append((page[at:token.start()], ""))
+        at = token.end()
+        if token["name"]:
+            parts.append((None, token["name"].lower()))
+    return "\n".join(blocks([*parts, (page[at:], "")]))
+
+
 def main_text(page: str | None, by: Weights) -> str:
     """Blocks of the best region, one per line; empty without any."""
     parts = list(pieces(page))
@@ -150,19 +163,22 @@ def main_text(page: str | None, by: Weights) -> str:
             total += len(part.text.split()) * by.word(part.marks)
         if total > best:
             best, region = total, (start, i + 1)
-    return "\n".join(blocks(part for part in parts[slice(*region)]
+    return "\n".join(blocks((part.text, part.name) for part in parts[slice(*region)]
                             if part.text is None or not by.dropped(part.marks)))
 
 
-def blocks(parts: Iterator[Piece]) -> list[str]:
-    """Decoded text of each block with single spaces; blocks without text are left out."""
+def blocks(parts: Iterable[tuple[str | None, str]]) -> list[str]:
+    """Decoded text of each block with single spaces; blocks without text are left out.
+
+    ``parts`` are stretches of text and, with None as text, the names of tags.
+    """
     out, now = [], []
-    for part in parts:
-        if part.text is not None:
-            now.append(part.text)
-        elif part.name == "br":
+    for text, name in parts:
+        if text is not None:
+            now.append(text)
+        elif name == "br":
             now.append(" ")
-        elif part.name not in INLINE:
+        elif name not in INLINE:
             out.append(now)
             now = []
     lines = (" ".join(html.unescape("".join(block)).split()) for block in [*out, now] if block)

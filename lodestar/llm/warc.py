@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.html_text import blocks, pieces
+from lodestar.llm.html_text import all_text
 
 _LINE = re.compile(r"\r?\n")
 _BLANK = re.compile(r"\r?\n\r?\n")
@@ -44,9 +44,10 @@ def digest(data: bytes) -> str:
 def build(kind: str, headers: dict[str, str | None], content_type: str, block: str) -> tuple[str, str]:
     """(record id, record) with a stable id; headers without a value are left out."""
     data = block.encode("utf-8", "surrogatepass")
+    checksum = digest(data)
     source = headers.get("WARC-Refers-To") or headers.get("WARC-Target-URI") or ""
-    name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source} {digest(data)}')}>"
-    lines = {"WARC-Type": kind, "WARC-Record-ID": name, **headers, "WARC-Block-Digest": digest(data),
+    name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source} {checksum}')}>"
+    lines = {"WARC-Type": kind, "WARC-Record-ID": name, **headers, "WARC-Block-Digest": checksum,
              "Content-Type": content_type, "Content-Length": str(len(data))}
     head = "".join(f"{k}: {v}\r\n" for k, v in lines.items() if v is not None)
     return name, f"WARC/1.1\r\n{head}\r\n{block}"
@@ -66,7 +67,7 @@ def derive(record: str | None) -> list[tuple[str, str | None, str, str]]:
               f"source-payload-digest: {warc.get('warc-payload-digest') or digest(body.encode('utf-8', 'surrogatepass'))}"]
     if "warc-block-digest" in warc:
         source.append(f"source-block-digest: {warc['warc-block-digest']}")
-    text = "\n".join(blocks(pieces(body))) if "html" in fields.get("content-type", "html") else body
+    text = all_text(body) if "html" in fields.get("content-type", "html") else body
     made = (("metadata", "application/warc-fields", "".join(f"{x}\r\n" for x in source)),
             ("conversion", "text/plain; charset=utf-8", text))
     return [(kind, shared["WARC-Refers-To"], *build(kind, shared, of, block)) for kind, of, block in made]
