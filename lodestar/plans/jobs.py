@@ -24,7 +24,7 @@ from lodestar.operators.shards import shard_manifest as shard_manifest_op
 from lodestar.plans.sizing import fits_broadcast, spread
 from lodestar.schemas import GENE_PEAKS_COLUMNS, GENE_PEAKS_EXT_COLUMNS, LOD_SCORES
 from lodestar.session import ensure_checkpoint_dir, run_dir
-from lodestar.sources.prior import prior_annotations, type_prior_peaks
+from lodestar.sources.prior import prior_annotations, read_prior_text, type_prior_peaks
 from lodestar.sources.prior import project_prior_peaks as project_prior_peaks_op
 from lodestar.sources.sinks import passed, read_peak_shards, write_by_dataset, write_quarantine
 from lodestar.sources.sinks import write_peak_shards as write_peak_shards_op
@@ -34,11 +34,18 @@ from lodestar.sources.wide import unpivot_many
 
 
 class Inputs:
-    """The tables of one root folder, read lazily, plus broadcast decisions."""
+    """The tables of one root folder, read lazily, plus broadcast decisions.
 
-    def __init__(self, spark: SparkSession, root: str, unit: str = "auto"):
+    ``earlier_run`` names CSV output of an earlier run that stands in for the
+    ``prior_peaks`` table; ``dataset_id`` is its dataset if the files name none.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, unit: str = "auto",
+                 earlier_run: str | None = None, dataset_id: str | None = None):
         self.spark, self.root, self.unit = spark, root, unit
         self._cache: dict[str, object] = {}
+        if earlier_run:
+            self._cache["prior_peaks"] = read_prior_text(spark, earlier_run, dataset_id)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -233,8 +240,8 @@ EXT_PEAKS = ("nearest", "max", "local", "distal", "max_ext", "distal_ext")
 
 
 def _ext_peaks(spark: SparkSession, root: str, peaks: tuple[str, ...], window_size: float,
-               unit: str) -> DataFrame:
-    inp = Inputs(spark, root, unit)
+               unit: str, earlier_run: str | None = None) -> DataFrame:
+    inp = Inputs(spark, root, unit, earlier_run)
     annotations = prior_annotations(inp.table("prior_peaks"))
     return P.peak_summary(inp.scores(), inp.markers, annotations, peaks=peaks,
                           window_size=window_size, unit=unit,
@@ -243,10 +250,14 @@ def _ext_peaks(spark: SparkSession, root: str, peaks: tuple[str, ...], window_si
 
 
 def gene_peaks_ext(spark: SparkSession, root: str, window_size: float = P.DEFAULT_WINDOW,
-                   unit: str = "auto") -> DataFrame:
+                   unit: str = "auto", earlier_run: str | None = None) -> DataFrame:
     """Peaks of the earlier run's genes now, plus the best current markers near
-    the earlier max and distal peaks."""
-    return _ext_peaks(spark, root, EXT_PEAKS, window_size, unit).select(*GENE_PEAKS_EXT_COLUMNS)
+    the earlier max and distal peaks.
+
+    The earlier run is the ``prior_peaks`` table, or the CSV shards under
+    ``earlier_run``.
+    """
+    return _ext_peaks(spark, root, EXT_PEAKS, window_size, unit, earlier_run).select(*GENE_PEAKS_EXT_COLUMNS)
 
 
 def rescore_prior_max(spark: SparkSession, root: str, window_size: float = P.DEFAULT_WINDOW,
@@ -384,7 +395,8 @@ def gene_peaks_range(spark: SparkSession, root: str, dataset_id: str | None = No
 
 def gene_peaks_ext_range(spark: SparkSession, root: str, dataset_id: str | None = None,
                          first: int | None = None, last: int | None = None,
-                         window_size: float = P.DEFAULT_WINDOW, unit: str = "auto") -> DataFrame:
+                         window_size: float = P.DEFAULT_WINDOW, unit: str = "auto",
+                         earlier_run: str | None = None) -> DataFrame:
     """gene_peaks_ext over the earlier run's genes whose position lies in ``[first, last]``.
 
     The unit of work of a comparison with an earlier run: genes of the range
@@ -393,7 +405,7 @@ def gene_peaks_ext_range(spark: SparkSession, root: str, dataset_id: str | None
     the range restricts the gene dimension and the start unit vote runs over
     the range's genes alone; the score table is read once.
     """
-    inp = Inputs(spark, root, unit)
+    inp = Inputs(spark, root, unit, earlier_run, dataset_id)
     keys = (select_gene_range(spark, root, dataset_id, first, last)
             .select("dataset_id", "gene_id").distinct())
     annotations = prior_annotations(
@@ -544,10 +556,10 @@ def scan_peaks(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
 def scan_peaks_ext(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH, loco: bool = False,
                    path: str | None = None, dataset_id: str | None = None, first: int | None = None,
                    last: int | None = None, window_size: float = P.DEFAULT_WINDOW, unit: str = "auto",
-                   factors=SC.DEFAULT_FACTORS, numerics=()) -> DataFrame:
+                   factors=SC.DEFAULT_FACTORS, numerics=(), earlier_run: str | None = None) -> DataFrame:
     """:func:`scan_peaks` for datasets with an earlier run, compared with its max and
     distal peaks, written as ``.ext.csv`` shards."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, earlier_run=earlier_run, dataset_id=dataset_id)
     return _scan_peaks(spark, root, prior_annotations(inp.table("prior_peaks")),
                        inp.small("prior_peaks"), True, (dataset_id, first, last), loco, window_size,
                        unit, factors, numerics, batch_size, path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodestar.functions import parse_number
 from lodestar.schemas import PRIOR_REQUIRED, PRIOR_TEXT_COLUMNS, SchemaMismatch
@@ -50,18 +51,25 @@ def type_prior_peaks(text: DataFrame, required: list[str] | None = None) -> Data
     return text.select(*cols)
 
 
-def read_prior_csv(spark: SparkSession, path: str, dataset_id: str | None = None) -> DataFrame:
-    """Read an earlier run's CSV output (one file or a folder of shards).
+def read_prior_text(spark: SparkSession, path: str, dataset_id: str | None = None) -> DataFrame:
+    """Read an earlier run's CSV output (one file or a folder of shards), every column as text.
 
-    Every column is read as text and then typed by name.  A file without a
-    ``dataset_id`` column gets the one given.
+    Dataset names in folder names stay text too, so "007" is not read as 7.
+    A file without a ``dataset_id`` column gets the one given.
     """
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    reader = spark.read.option("header", True).option("escape", '"')
+    columns = reader.csv(path).columns
+    text = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns])).csv(path)
     if "dataset_id" not in text.columns:
         if dataset_id is None:
             raise SchemaMismatch("prior peaks: no dataset_id column and none given")
         text = text.withColumn("dataset_id", F.lit(dataset_id))
-    return type_prior_peaks(text)
+    return text
+
+
+def read_prior_csv(spark: SparkSession, path: str, dataset_id: str | None = None) -> DataFrame:
+    """An earlier run's CSV output with its columns typed by name."""
+    return type_prior_peaks(read_prior_text(spark, path, dataset_id))
 
 
 def project_prior_peaks(prior: DataFrame) -> DataFrame:

@@ -18,26 +18,27 @@ from pyspark.sql.streaming import StreamingQuery
 from lodestar.operators import genes as G
 from lodestar.operators import markers as M
 from lodestar.operators.peaks import DEFAULT_WINDOW, PeakPlan
+from lodestar.plans.sizing import fits_broadcast
 from lodestar.schemas import GENE_PEAKS_COLUMNS, LOD_SCORES
 
 
 def start_gene_peaks_stream(spark: SparkSession, scores_dir: str, marker_map: DataFrame,
                             gene_annot: DataFrame, checkpoint_dir: str, output_path: str, *,
                             window_size: float = DEFAULT_WINDOW, unit: str = "auto",
-                            available_now: bool = True, files_per_trigger: int | None = None,
-                            broadcast_markers: bool = True,
-                            broadcast_genes: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream; the result table at ``output_path`` is rewritten per trigger.
 
     ``available_now`` processes every file present and stops; otherwise the
     query keeps running and picks up new files as they land.  Restarting
     with the same ``checkpoint_dir`` resumes without losing or repeating
-    rows.
+    rows.  Markers and annotations are broadcast only if a count shows them small.
     """
     markers = M.prepared_markers(marker_map, unit)
     annotations = G.distinct_annotations(gene_annot)
     plan = PeakPlan(markers, annotations, window_size=window_size, unit=unit,
-                    broadcast_markers=broadcast_markers, broadcast_genes=broadcast_genes)
+                    broadcast_markers=fits_broadcast(markers),
+                    broadcast_genes=fits_broadcast(annotations))
     reader = spark.readStream.schema(LOD_SCORES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

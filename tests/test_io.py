@@ -88,6 +88,18 @@ def test_prior_csv_reads_shards_written_here(spark, tmp_path):
     assert got == want
 
 
+def test_shards_of_an_earlier_run_can_be_compared_with(spark, tmp_path):
+    root = write_tables(spark, tmp_path, marker_map=scaled_map(), lod_scores=lod_rows("007"),
+                        gene_annot=annot_rows("007"))
+    out = str(tmp_path / "earlier")
+    write_peak_shards(jobs.gene_peaks(spark, root).withColumn("shard", F.lit("007_1_4.csv")), out)
+    rows = {r.gene_id: r for r in jobs.gene_peaks_ext(spark, root, earlier_run=out).collect()}
+    # The scores are the same, so each earlier peak is found again where it was.
+    assert {g: (r.dataset_id, r.max_id_ext) for g, r in rows.items() if g in ("gA", "gC")} == {
+        "gA": ("007", "m5"), "gC": ("007", "m8")}
+    assert all(r.max_lod_ext == r.max_lod for r in rows.values())
+
+
 def test_shard_names(spark):
     expr = spark.createDataFrame(
         [("1 odd/set", "s", f"g{i}", i, 1.0) for i in range(0, 250, 7)] +
