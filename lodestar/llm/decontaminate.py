@@ -4,18 +4,22 @@ Texts are turned into templates: numbers, names and units become typed
 placeholders, everything else stays a lower-cased word.  Windows of a fixed
 number of template tokens are joined by hash.  A document's windows first pass
 a bit map of fixed size made from the benchmark, so only likely matches are
-shuffled.  Where windows match, each placeholder of the question stands for
-one value in the document; a value that stands for two different ones speaks
-against a copy.
+shuffled.  Windows that match at the same distance from the question's start
+belong to one occurrence, in which each placeholder stands for one value in the
+document.  Every occurrence is judged by itself, so a document may repeat a
+question several times with different values.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,11 +107,12 @@ def _item_windows(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.Da
             if tokens.size < width:
                 continue
             hashes = windows(scramble(tokens), width)
-            literal = np.convolve(tokens > UNIT, np.ones(width, dtype=int), "valid") * 2 >= width
-            for at in np.flatnonzero(literal):
+            literal = np.flatnonzero(np.convolve(tokens > UNIT, np.ones(width, dtype=int), "valid") * 2 >= width)
+            for at in literal:
                 slots = at + np.flatnonzero(tokens[at:at + width] <= UNIT)
-                rows.append((hashes[at].astype(np.int64), item, at, plain[slots].astype(np.int64)))
-        yield pd.DataFrame(rows, columns=["window", "item_id", "at", "item_slots"])
+                rows.append((hashes[at].astype(np.int64), item, literal.size, at, slots,
+                             plain[slots].astype(np.int64)))
+        yield pd.DataFrame(rows, columns=["window", "item_id", "windows", "at", "slots", "item_values"])
 
 
 def _doc_windows(batches: Iterator[pd.DataFrame], width: int, bitmap) -> Iterator[pd.DataFrame]:
@@ -121,8 +126,8 @@ def _doc_windows(batches: Iterator[pd.DataFrame], width: int, bitmap) -> Iterato
             hashes = windows(scramble(tokens), width)
             for at in np.flatnonzero(known[_cells(hashes)]):
                 slots = at + np.flatnonzero(tokens[at:at + width] <= UNIT)
-                rows.append((doc, hashes[at].astype(np.int64), plain[slots].astype(np.int64)))
-        yield pd.DataFrame(rows, columns=["doc_id", "window", "doc_slots"])
+                rows.append((doc, hashes[at].astype(np.int64), at, plain[slots].astype(np.int64)))
+        yield pd.DataFrame(rows, columns=["doc_id", "window", "place", "doc_values"])
 
 
 def _mark_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,45 +136,86 @@ def _mark_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             batch["window"].to_numpy(dtype=np.int64).view(np.uint64))).astype(np.int64)})
 
 
+def best_occurrence(hits: list[dict], total: int, coverage: float,
+                    consistency: float) -> tuple[float, bool, float] | None:
+    """(coverage, exact, consistency) of an item's best occurrence in a document; None below the limits.
+
+    An occurrence starts from the windows at one distance from the item's start
+    and takes in the other windows from the nearest distance on, so words put
+    in or left out do not end it.  Windows with unchanged values count together
+    wherever they stand.
+    """
+    there: dict[int, dict[int, dict]] = defaultdict(dict)
+    for hit in hits:
+        there[hit["at"]][hit["place"] - hit["at"]] = hit
+    unchanged = sum(any(h["item_values"] == h["doc_values"] for h in found.values()) for found in there.values())
+    best = (unchanged / total, True, 1.0) if unchanged >= coverage * total else None
+    shifts = {at: sorted(found) for at, found in there.items()}
+    for start in sorted({shift for found in shifts.values() for shift in found}):
+        nearest = []
+        for at, found in shifts.items():
+            i = bisect_left(found, start)
+            shift = min(found[max(0, i - 1):i + 1], key=lambda x: abs(x - start))
+            nearest.append((abs(shift - start), at, shift))
+        read: dict[int, int] = {}
+        values, torn, exact = set(), set(), True
+        for n, (_, at, shift) in enumerate(sorted(nearest), 1):
+            hit = there[at][shift]
+            for slot, old, new in zip(hit["slots"], hit["item_values"], hit["doc_values"]):
+                values.add(old)
+                exact &= old == new
+                if read.setdefault(slot, new) != new:
+                    torn.add(old)
+            steady = 1 - len(torn) / max(1, len(values))
+            if n >= coverage * total and steady >= consistency:
+                best = max(best or (0.0, False, 0.0), (n / total, exact, steady))
+    return best
+
+
+def _judge(batches: Iterator[pa.RecordBatch], coverage: float, consistency: float) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()),
+                        ("consistency", pa.float64()), ("exact", pa.bool_())])
+    for batch in batches:
+        rows = []
+        for pair in batch.to_pylist():
+            if best := best_occurrence(pair["hits"], pair["windows"], coverage, consistency):
+                rows.append({"doc_id": pair["doc_id"], "item_id": pair["item_id"], "coverage": best[0],
+                             "exact": best[1], "consistency": best[2]})
+        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8,
                       coverage: float = 0.5, consistency: float = 0.8) -> DataFrame:
     """Benchmark items that a document repeats, word for word or with other values.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
-    ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
-    ``coverage`` (share of the item's windows found in the document),
-    ``consistency`` (share of the item's placeholder values that stand for one
-    value only; 1 without placeholders) and ``exact`` (all values unchanged),
-    for pairs that reach both limits.  Null and empty texts, and texts shorter
-    than a window, match nothing.  Repeated rows count once.
+    ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id`` and,
+    for the item's best occurrence in the document, ``coverage`` (share of the
+    item's windows found), ``consistency`` (share of the item's placeholder
+    values that are read in one way at each of their places; 1 without
+    placeholders) and ``exact`` (all values unchanged), for pairs that reach
+    both limits.  Null and empty texts, and texts shorter than a window, match
+    nothing.  Repeated rows count once.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where("text is not null")
     items = benchmark.select("item_id", "text").where("text is not null and item_id is not null")
     items = written(items.distinct().mapInPandas(
-        partial(_item_windows, width=width), "window long, item_id long, at long, item_slots array<long>"),
+        partial(_item_windows, width=width),
+        "window long, item_id long, windows long, at long, slots array<long>, item_values array<long>"),
         "benchmark-windows")
     cells = items.select("window").mapInPandas(_mark_cells, "cell long").distinct().toPandas()
     known = np.zeros(BITS, dtype=bool)
     known[cells["cell"].to_numpy(dtype=np.int64)] = True
     found = docs.mapInPandas(
         partial(_doc_windows, width=width, bitmap=spark.sparkContext.broadcast(np.packbits(known))),
-        "doc_id long, window long, doc_slots array<long>")
-    pair = ["doc_id", "item_id"]
-    hits = written(found.distinct().join(items, "window"), "benchmark-hits")
-    total = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    share = hits.groupBy(*pair).agg(F.countDistinct("at").alias("hit")).join(total, "item_id").select(
-        *pair, (F.col("hit") / F.col("windows")).alias("coverage"))
-    slots = hits.select(*pair, F.explode(F.arrays_zip("item_slots", "doc_slots")).alias("s")).groupBy(
-        *pair, F.col("s.item_slots").alias("value")).agg(
-        F.min("s.doc_slots").alias("low"), F.max("s.doc_slots").alias("high"))
-    steady = slots.groupBy(*pair).agg(
-        F.avg((F.col("low") == F.col("high")).cast("double")).alias("consistency"),
-        F.min((F.col("low") == F.col("value")) & (F.col("high") == F.col("value"))).alias("exact"))
-    return (share.where(F.col("coverage") >= coverage).join(steady, pair, "left")
-            .select(*pair, "coverage", F.coalesce("consistency", F.lit(1.0)).alias("consistency"),
-                    F.coalesce("exact", F.lit(True)).alias("exact"))
-            .where(F.col("consistency") >= consistency))
+        "doc_id long, window long, place long, doc_values array<long>")
+    pairs = found.join(items, "window").groupBy("doc_id", "item_id").agg(
+        F.max("windows").alias("windows"),
+        F.collect_set(F.struct("at", "place", "slots", "item_values", "doc_values")).alias("hits"))
+    return pairs.where(F.size(F.array_distinct("hits.at")) >= coverage * F.col("windows")).mapInArrow(
+        partial(_judge, coverage=coverage, consistency=consistency),
+        "doc_id long, item_id long, coverage double, consistency double, exact boolean")
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:

@@ -33,6 +33,19 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert benchmark_matches(docs, items.where("false")).count() == 0
 
 
+def test_every_occurrence_of_an_item_is_judged_by_itself(spark):
+    other = QUESTION.replace("40", "75").replace("Anna", "Peter").replace("3 hours", "9 hours")
+    third = other.replace("75", "81").replace("Peter", "Maria")
+    twice = QUESTION.replace("40 km", "3 km")  # two slots with the same value
+    texts = [f"{QUESTION}. {prose(4, 30)} {other}", f"{other}. {third}", third,
+             " ".join([*QUESTION.split()[:16], "quietly", *QUESTION.split()[16:]])]
+    items = spark.createDataFrame([(1, QUESTION), (2, twice)], "item_id long, text string")
+    rows = {(r.doc_id, r.item_id): r for r in benchmark_matches(documents(spark, texts), items).collect()}
+    assert set(rows) == {(doc, item) for doc in range(4) for item in (1, 2)}
+    assert [rows[doc, 1].exact for doc in range(4)] == [True, False, False, True]
+    assert all(rows[doc, item].coverage == 1 for doc in range(3) for item in (1, 2))
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up texts from the usual syllables of two languages.
     parts = {"en": "the th ing er ou gh and wh tion", "de": "der sch ung ich ein keit und ver zu"}
