@@ -7,7 +7,8 @@ a bit map of fixed size made from the benchmark, so only likely matches are
 shuffled.  Windows that match at the same distance from the question's start
 belong to one occurrence, in which each placeholder stands for one value in the
 document.  Every occurrence is judged by itself, so a document may repeat a
-question several times with different values.
+question several times with different values.  Questions too short for a
+window, or mostly made of placeholders, are looked for word for word.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ week weeks month months year years cent cents dollar dollars euro euros percent
 
 NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
 BITS = 1 << 24
+# The plain hash of a word without letters and digits, and what sets windows of plain words apart.
+MARK = np.uint64(8)
+PLAIN = np.uint64(0x5851F42D4C957F2D)
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, list(b" \t\n\r\x0b\x0c"))
@@ -98,29 +102,48 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return scramble(hashes) % np.uint64(BITS)
 
 
+def _plain_windows(plain: np.ndarray, width: int) -> np.ndarray:
+    return windows(scramble(plain), width) ^ PLAIN
+
+
 def _item_windows(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
-    """Windows of benchmark items; those that are mostly placeholders say nothing and are left out."""
+    """Windows of benchmark items; those that are mostly placeholders say nothing and are left out.
+
+    An item without any other window gets windows of plain words, and their
+    length in ``plain``: the whole item if it is no longer than a window.
+    """
     for batch in batches:
         rows = []
         for item, text in zip(batch["item_id"], batch["text"]):
             tokens, plain = template(text)
-            if tokens.size < width:
-                continue
-            hashes = windows(scramble(tokens), width)
-            literal = np.flatnonzero(np.convolve(tokens > UNIT, np.ones(width, dtype=int), "valid") * 2 >= width)
+            literal = np.zeros(0, dtype=np.int64)
+            if tokens.size >= width:
+                hashes = windows(scramble(tokens), width)
+                literal = np.flatnonzero(
+                    np.convolve(tokens > UNIT, np.ones(width, dtype=int), "valid") * 2 >= width)
             for at in literal:
                 slots = at + np.flatnonzero(tokens[at:at + width] <= UNIT)
-                rows.append((hashes[at].astype(np.int64), item, literal.size, at, slots,
+                rows.append((hashes[at].astype(np.int64), item, 0, literal.size, at, slots,
                              plain[slots].astype(np.int64)))
-        yield pd.DataFrame(rows, columns=["window", "item_id", "windows", "at", "slots", "item_values"])
+            if literal.size == 0 and (plain != MARK).any():
+                hashes = _plain_windows(plain, width).astype(np.int64)
+                rows += [(h, item, min(width, plain.size), hashes.size, at, [], []) for at, h in enumerate(hashes)]
+        yield pd.DataFrame(rows, columns=["window", "item_id", "plain", "windows", "at", "slots", "item_values"])
 
 
-def _doc_windows(batches: Iterator[pd.DataFrame], width: int, bitmap) -> Iterator[pd.DataFrame]:
+def _doc_windows(batches: Iterator[pd.DataFrame], width: int, lengths: list[int],
+                 bitmap) -> Iterator[pd.DataFrame]:
+    """Windows of documents that the benchmark may have, also of as many plain words as in ``lengths``."""
     known = np.unpackbits(bitmap.value).view(bool)
     for batch in batches:
         rows = []
         for doc, text in zip(batch["doc_id"], batch["text"]):
             tokens, plain = template(text)
+            for length in lengths:
+                if tokens.size >= length:
+                    hashes = _plain_windows(plain, length)
+                    rows += [(doc, hashes[at].astype(np.int64), at, [])
+                             for at in np.flatnonzero(known[_cells(hashes)])]
             if tokens.size < width:
                 continue
             hashes = windows(scramble(tokens), width)
@@ -132,8 +155,8 @@ def _doc_windows(batches: Iterator[pd.DataFrame], width: int, bitmap) -> Iterato
 
 def _mark_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"cell": np.unique(_cells(
-            batch["window"].to_numpy(dtype=np.int64).view(np.uint64))).astype(np.int64)})
+        cells = _cells(batch["window"].to_numpy(dtype=np.int64).view(np.uint64)).astype(np.int64)
+        yield pd.DataFrame({"cell": cells, "plain": batch["plain"]}).drop_duplicates()
 
 
 def best_occurrence(hits: list[dict], total: int, coverage: float,
@@ -194,21 +217,24 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     item's windows found), ``consistency`` (share of the item's placeholder
     values that are read in one way at each of their places; 1 without
     placeholders) and ``exact`` (all values unchanged), for pairs that reach
-    both limits.  Null and empty texts, and texts shorter than a window, match
-    nothing.  Repeated rows count once.
+    both limits.  Items without a window of mostly literal words, such as those
+    of less than ``width`` words, match word for word only, by the letters and
+    digits of their words.  Null texts and texts without letters and digits
+    match nothing.  Repeated rows count once.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where("text is not null")
     items = benchmark.select("item_id", "text").where("text is not null and item_id is not null")
     items = written(items.distinct().mapInPandas(
         partial(_item_windows, width=width),
-        "window long, item_id long, windows long, at long, slots array<long>, item_values array<long>"),
+        "window long, item_id long, plain long, windows long, at long, slots array<long>, item_values array<long>"),
         "benchmark-windows")
-    cells = items.select("window").mapInPandas(_mark_cells, "cell long").distinct().toPandas()
+    cells = items.select("window", "plain").mapInPandas(_mark_cells, "cell long, plain long").distinct().toPandas()
     known = np.zeros(BITS, dtype=bool)
     known[cells["cell"].to_numpy(dtype=np.int64)] = True
+    lengths = sorted({int(n) for n in cells["plain"].unique()} - {0})
     found = docs.mapInPandas(
-        partial(_doc_windows, width=width, bitmap=spark.sparkContext.broadcast(np.packbits(known))),
+        partial(_doc_windows, width=width, lengths=lengths, bitmap=spark.sparkContext.broadcast(np.packbits(known))),
         "doc_id long, window long, place long, doc_values array<long>")
     pairs = found.join(items, "window").groupBy("doc_id", "item_id").agg(
         F.max("windows").alias("windows"),

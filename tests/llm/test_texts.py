@@ -46,6 +46,16 @@ def test_every_occurrence_of_an_item_is_judged_by_itself(spark):
     assert all(rows[doc, item].coverage == 1 for doc in range(3) for item in (1, 2))
 
 
+def test_short_items_are_found_word_for_word(spark):
+    asked = ["What is the capital of France?", "What is 3 plus 4?", "Add 3 4 5 6 7 8 9 10 11", "?"]
+    texts = [f"{prose(i, 40)} {text} {prose(i, 9)}" for i, text in enumerate(asked)]
+    texts += [asked[0], "What is the capital of Spain?", "What is 5 plus 4?", "Add 4 3 6 5 8 7 10 9 12"]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    rows = benchmark_matches(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(0, 0), (1, 1), (2, 2), (4, 0)}
+    assert all(r.exact and r.coverage == 1 for r in rows)
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up texts from the usual syllables of two languages.
     parts = {"en": "the th ing er ou gh and wh tion", "de": "der sch ung ich ein keit und ver zu"}
