@@ -192,12 +192,14 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_languages(labelled: DataFrame, vocabulary_path: str, max_docs: int = 2000) -> PieceModel | None:
     """Learn piece probabilities from ``text`` and ``lang``; None without labelled text.
 
-    At most about ``max_docs`` documents are used, chosen by a hash of their ids,
-    so that many copies of one text cannot exceed the bound.
+    At most about ``max_docs`` documents of each language are used, chosen by a
+    hash of their ids, so that many copies of one text cannot exceed the bound
+    and a rare language is learned however large the table is.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    share = max_docs / max(1, labelled.select("lang").count())
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    shares = labelled.groupBy("lang").agg((max_docs / F.count("*")).alias("share"))
+    chosen = labelled.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
     counts = chosen.select("lang", "text").mapInPandas(_word_counts, "lang string, word string, n long").groupBy(
         "lang", "word").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.decontaminate import benchmark_matches, decontaminated
 from lodestar.llm.html_text import extract_main_text, main_text, weights
-from lodestar.llm.language import identify_languages, letter_words
+from lodestar.llm.language import fit_languages, identify_languages, letter_words
 from lodestar.llm.licenses import TEMPLATES, align, license_notices
 from lodestar.llm.quality import Trees, quality_scores
 from lodestar.llm.warc import build, derivatives, write_warc
@@ -73,6 +73,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the thing and the other", "en") for i in range(3000)] + [
+        (3000 + i, "der schein und die zeit", "de") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    assert fit_languages(docs, path, max_docs=20).languages == ["de", "en"]
+
+
 def test_long_words_are_cut():
     assert letter_words("Ab1 " + "x" * 50) == ["▁ab", "▁" + "x" * 24, "x" * 24, "xx"]
 
