@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.decontaminate import decontaminated
 from lodestar.llm.jobs import table, vocabulary_path
-from lodestar.llm.language import UNKNOWN, fit_languages, predictor
+from lodestar.llm.language import fit_languages, predictor
 from lodestar.llm.mixing import describe, mix_sources
 from lodestar.llm.near_dedup import near_duplicates
 from lodestar.llm.scratch import written
 from lodestar.llm.sharding import balanced_shards
 
+# From this probability on, the predicted language replaces the given one.
+SURE = 0.99
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language; fill in a missing ``lang`` with the predicted one."""
+    """Drop documents that no learned language explains; correct ``lang``, or fill it in, by the prediction."""
     predict = predictor(spark, fit_languages(docs, vocabulary_path()))
-    found = docs.withColumn("_found", predict(F.col("text"))).where(F.col("_found.lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
+    found = docs.withColumn("_found", predict(F.col("text"))).where("_found.explained")
+    sure = F.col("lang").isNull() | (F.col("_found.score") >= SURE)
+    return found.withColumn("lang", F.when(sure, F.col("_found.lang_pred")).otherwise(F.col("lang"))).select(
+        docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

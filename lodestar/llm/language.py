@@ -23,6 +23,9 @@ START = "▁"
 LONGEST_PIECE = 8
 STRETCH = 24
 UNKNOWN = "und"
+# A learned language explains a text if its log likelihood is at least this much for each letter.
+# Known languages stay well above.  The second number is what names and rare words may cost a short text.
+LEAST_PER_LETTER, LEAST = -3.5, -20.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,12 +127,12 @@ def letter_words(text: str | None) -> list[str]:
 
 
 class _Scores(dict):
-    """Word to its row in a table of log probabilities, filled in blocks and of bounded size."""
+    """Word to its row in a table of log probabilities and length, filled in blocks and of bounded size."""
 
     def __init__(self, model: PieceModel, limit: int = 400_000):
         super().__init__()
         self.model, self.limit = model, limit
-        self.table = np.zeros((0, len(model.languages)))
+        self.table = np.zeros((0, len(model.languages) + 1))
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -138,7 +141,7 @@ class _Scores(dict):
         return at
 
     def totals(self, texts: list[str | None]) -> np.ndarray:
-        """Log likelihood of each text per language; nan without letters."""
+        """Log likelihood of each text per language, and last its letters and word starts; nan without letters."""
         if len(self) > self.limit:
             self.clear()
             self.table = self.table[:0]
@@ -148,8 +151,9 @@ class _Scores(dict):
             start = len(self.table)
             self.table = np.vstack([self.table, np.empty((len(self.new), self.table.shape[1]))])
             for part in by_length(self.new):
-                self.table[start + np.array(part)] = np.log(np.maximum(
+                self.table[start + np.array(part), :-1] = np.log(np.maximum(
                     self.model.forward([self.new[i] for i in part]), 1e-300))
+                self.table[start + np.array(part), -1] = len(self.new[part[0]])
             self.new = []
         return np.array([self.table[r].sum(axis=0) if r.size else np.full(self.table.shape[1], np.nan)
                          for r in rows]).reshape(len(rows), -1)
@@ -162,24 +166,30 @@ def _shared_scores(model: PieceModel) -> _Scores:
 
 
 def predictor(spark: SparkSession, model: PieceModel | None) -> Callable[[Column], Column]:
-    """A column function from text to ``struct<lang_pred, score>``."""
+    """A column function from text to ``struct<lang_pred, score, explained>``.
+
+    ``explained`` is false for texts that are too unlikely in every learned
+    language, such as those in other scripts, and for texts without letters.
+    """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, explained boolean")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = _shared_scores(shared.value)
         names = np.array(shared.value.languages, dtype=object)
         for batch in texts:
             parts = [scores.totals(batch.iloc[at:at + 200].tolist()) for at in range(0, len(batch), 200)]
-            total = np.concatenate([np.zeros((0, len(names))), *parts])
+            total = np.concatenate([np.zeros((0, len(names) + 1)), *parts])
             known = ~np.isnan(total[:, 0])
-            total = np.where(known[:, None], total, 0.0)
+            total, letters = np.where(known[:, None], total[:, :-1], 0.0), total[:, -1]
+            explained = known & (total.max(axis=1) >= LEAST_PER_LETTER * letters + LEAST)
             share = np.exp(total - total.max(axis=1, keepdims=True))
             yield pd.DataFrame({"lang_pred": np.where(known, names[share.argmax(axis=1)], UNKNOWN),
-                                "score": np.where(known, 1 / share.sum(axis=1), 0.0)})
+                                "score": np.where(known, 1 / share.sum(axis=1), 0.0),
+                                "explained": explained})
 
     return predict if model else lambda text: F.struct(
-        F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("explained"))
 
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -221,4 +231,5 @@ def identify_languages(docs: DataFrame, train: Column, vocabulary_path: str,
     that comes first by name.
     """
     predict = predictor(docs.sparkSession, fit_languages(docs.where(train), vocabulary_path, max_docs))
-    return docs.select("doc_id", predict(F.col("text")).alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", predict(F.col("text")).alias("found")).select(
+        "doc_id", "found.lang_pred", "found.score")
