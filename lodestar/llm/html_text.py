@@ -3,7 +3,8 @@
 A page is a sequence of words and tags.  A word scores by what stands around
 it: on labelled pages, those whose content lies in one ``article`` element, the
 words inside and outside of it are counted for every element name and class
-word that encloses them.  A tag costs a little, more if it is mostly used
+word that encloses them.  Known boilerplate names inside the article get no
+such credit, so adverts and comments there do not pass for content.  A tag costs a little, more if it is mostly used
 outside of content.  One linear scan finds the contiguous region with the
 highest sum.  Elements inside the region that hold boilerplate are left out.
 """
@@ -60,6 +61,7 @@ class Piece(NamedTuple):
     name: str
     marks: frozenset[str]
     in_article: bool
+    inner: frozenset[str]  # those marks that name boilerplate inside the article
 
 
 def _marks(name: str, rest: str, in_article: bool) -> frozenset[str]:
@@ -75,7 +77,8 @@ def _marks(name: str, rest: str, in_article: bool) -> frozenset[str]:
 def pieces(page: str | None) -> Iterator[Piece]:
     """Text stretches and tags in page order; scripts, styles and comments are dropped."""
     page = page or ""
-    open_elements: list[tuple[str, frozenset[str], bool]] = [("", frozenset(), False)]
+    open_elements: list[tuple[str, frozenset[str], bool, frozenset[str]]] = [
+        ("", frozenset(), False, frozenset())]
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -84,16 +87,17 @@ def pieces(page: str | None) -> Iterator[Piece]:
         name = (token["name"] or "").lower()
         if not name:
             continue
-        _, marks, in_article = open_elements[-1]
-        yield Piece(None, name, marks, in_article)
+        _, marks, in_article, inner = open_elements[-1]
+        yield Piece(None, name, marks, in_article, inner)
         if name in VOID or token["rest"].endswith("/"):
             continue
         if not token["close"]:
             if name == "p" and open_elements[-1][0] == "p":
                 open_elements.pop()
-                _, marks, in_article = open_elements[-1]
+                _, marks, in_article, inner = open_elements[-1]
             own = _marks(name, token["rest"], in_article)
-            open_elements.append((name, marks | own, in_article or name == "article"))
+            open_elements.append((name, marks | own, in_article or name == "article",
+                                  inner | own & BOILERPLATE if in_article else inner))
         else:
             for i in range(len(open_elements) - 1, 0, -1):
                 if open_elements[i][0] == name:
@@ -193,7 +197,7 @@ def _count_marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if part.text is None:
                     counts["tag", part.name, part.in_article] += 1
                 elif n := len(part.text.split()):
-                    counts.update({("word", m, part.in_article): n for m in part.marks})
+                    counts.update({("word", m, part.in_article): n for m in part.marks - part.inner})
         yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["kind", "name", "content", "n"])
 
 

@@ -104,6 +104,11 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert [rows[i].text for i in (2, 3, 4)] == ["", "", ""] and rows[2].n_chars == 0
 
 
+def test_main_text_does_not_depend_on_the_number_of_pages(spark):
+    pages = spark.range(100).selectExpr("id page_id", "'u' url").withColumn("html", F.lit(PAGE))
+    assert {r.text for r in extract_main_text(pages).collect()} == {main_text(PAGE, weights({}))}
+
+
 def test_license_notices(spark):
     apache = TEMPLATES["Apache-2.0"].replace("except in", "only in")
     texts = ODD + [prose(1, 50) + " " + apache, f"{TEMPLATES['MIT notice']} text {TEMPLATES['MIT notice']}",
