@@ -23,8 +23,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text on the page.
-HIDDEN = "script style title noscript template textarea select svg iframe object button"
+# Elements whose content is never text on the page.  Those that hold plain characters run to the
+# end of the page if they are not closed; the others count as hidden only when closed.
+RAW = "script style title textarea"
+HIDDEN = "noscript template select svg iframe object button"
 # Elements that only mark words within a block.
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
@@ -47,9 +49,10 @@ SKIPPED = 0.2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<hidden>{HIDDEN.replace(' ', '|')})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<raw>{RAW.replace(' ', '|')})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+_CLOSE = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in HIDDEN.split()}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _SPLIT = re.compile(r"[^a-z]+")
 
@@ -74,17 +77,32 @@ def _marks(name: str, rest: str, in_article: bool) -> frozenset[str]:
     return frozenset(found - {""})
 
 
+def _tokens(page: str) -> Iterator[tuple[int, int, str, re.Match]]:
+    """(start, end, tag name, match) of tags, comments and whole hidden elements; only tags have a name."""
+    at, unclosed = 0, set()
+    while token := _TOKEN.search(page, at):
+        at, name = token.end(), (token["name"] or "").lower()
+        if name in _CLOSE and not token["close"]:
+            if name == "svg" and token["rest"].endswith("/"):
+                name = ""
+            elif name not in unclosed:
+                if close := _CLOSE[name].search(page, at):
+                    at, name = close.end(), ""
+                else:
+                    unclosed.add(name)
+        yield token.start(), at, name, token
+
+
 def pieces(page: str | None) -> Iterator[Piece]:
     """Text stretches and tags in page order; scripts, styles and comments are dropped."""
     page = page or ""
     open_elements: list[tuple[str, frozenset[str], bool, frozenset[str]]] = [
         ("", frozenset(), False, frozenset())]
     at = 0
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            yield Piece(page[at:token.start()], "", *open_elements[-1][1:])
-        at = token.end()
-        name = (token["name"] or "").lower()
+    for start, end, name, token in _tokens(page):
+        if start > at:
+            yield Piece(page[at:start], "", *open_elements[-1][1:])
+        at = end
         if not name:
             continue
         _, marks, in_article, inner = open_elements[-1]
@@ -140,12 +158,12 @@ def all_text(page: str | None) -> str:
     """Blocks of the whole page, boilerplate included, one per line."""
     page = page or ""
     parts, at = [], 0
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            parts.append((page[at:token.start()], ""))
-        at = token.end()
-        if token["name"]:
-            parts.append((None, token["name"].lower()))
+    for start, end, name, _ in _tokens(page):
+        if start > at:
+            parts.append((page[at:start], ""))
+        at = end
+        if name:
+            parts.append((None, name))
     return "\n".join(blocks([*parts, (page[at:], "")]))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.llm.decontaminate import benchmark_matches, decontaminated
-from lodestar.llm.html_text import extract_main_text, main_text, weights
+from lodestar.llm.html_text import all_text, extract_main_text, main_text, weights
 from lodestar.llm.language import fit_languages, identify_languages, letter_words
 from lodestar.llm.licenses import TEMPLATES, align, license_notices
 from lodestar.llm.quality import Trees, quality_scores
@@ -109,6 +109,14 @@ def test_main_text_does_not_depend_on_the_number_of_pages(spark):
     assert {r.text for r in extract_main_text(pages).collect()} == {main_text(PAGE, weights({}))}
 
 
+@pytest.mark.parametrize("page", [
+    "One <svg width=1 /> two <p>three", "One <svg-icon></svg-icon> two <button-group>three</button-group>",
+    "One <svg><path d=''/><text>x</text></svg> two <button>x</button>three", "One two <button>three",
+    "One two <select-box>three</select-box><script>x", "One two three<title>x"])
+def test_only_hidden_elements_are_hidden(page):
+    assert all_text(page).split() == main_text(page, weights({})).split() == ["One", "two", "three"]
+
+
 def test_license_notices(spark):
     apache = TEMPLATES["Apache-2.0"].replace("except in", "only in")
     texts = ODD + [prose(1, 50) + " " + apache, f"{TEMPLATES['MIT notice']} text {TEMPLATES['MIT notice']}",
