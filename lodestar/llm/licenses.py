@@ -3,7 +3,8 @@
 Words that occur once in a stretch of text and once in a template anchor the
 alignment.  The longest run of anchors in the same order is kept, and the gaps
 between them are aligned in the same way.  A template counts as present when
-enough of its words are matched in order.
+enough of its words are matched in order, among them those that tell its license
+from others, and none that names another license stands between them.
 """
 
 from __future__ import annotations
@@ -39,12 +40,42 @@ TEMPLATES = {
         License.""",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
     "All rights reserved": "All rights reserved.",
+    "BSD notice": "Released under the BSD License.",
+    "BSD-2-Clause notice": "Released under the BSD-2-Clause License.",
+    "BSD-3-Clause notice": "Released under the BSD-3-Clause License.",
+    "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-NC-4.0": """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0
+        International License.""",
+    "CC-BY-SA-4.0": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0
+        International License.""",
 }
+# The GNU licenses share their wording but for name and version.
+for _name, _title, _version in (("GPL-2.0", "General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+                                ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+    for _kind in ("", " notice"):
+        TEMPLATES[_name + _kind] = TEMPLATES["GPL-3.0" + _kind].replace("General", _title).replace(
+            "version 3", f"version {_version}")
+# By template: words that must be matched, and words that name another license.
+_OTHER_GNU, _OTHER_CC = "lesser library affero", "noncommercial sharealike noderivatives nc sa nd"
+TELLING = {
+    "MIT notice": ("mit", ""), "Apache-2.0": ("apache 2", ""), "Apache-2.0 notice": ("apache 2", ""),
+    "BSD notice": ("bsd", ""), "BSD-2-Clause notice": ("bsd-2-clause", ""),
+    "BSD-3-Clause notice": ("bsd-3-clause", ""),
+    "GPL-2.0": ("general public 2", _OTHER_GNU), "GPL-3.0": ("general public 3", _OTHER_GNU),
+    "LGPL-2.1": ("lesser 2.1", ""), "LGPL-3.0": ("lesser 3", ""), "AGPL-3.0": ("affero 3", ""),
+    "CC-BY-4.0": ("attribution 4", _OTHER_CC), "CC-BY-4.0 notice": ("by 4", _OTHER_CC),
+    "CC-BY-NC-4.0": ("attribution-noncommercial 4", ""), "CC-BY-NC-4.0 notice": ("by-nc 4", ""),
+    "CC-BY-SA-4.0": ("attribution-sharealike 4", ""), "CC-BY-SA-4.0 notice": ("by-sa 4", ""),
+}
+TELLING |= {f"{name} notice": TELLING[name] for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")}
+# Ways to write a version that mean the same.
+_SAME = {f"{v}{n}{zero}": n for n in "1234" for v in ("", "v") for zero in ("", ".0")} | {"v2.1": "2.1"}
 _WORD = re.compile(r"\w+(?:[.\-]\w+)*")
 
 
 def words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    return [_SAME.get(w, w) for w in _WORD.findall((text or "").lower())]
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -107,6 +138,10 @@ def scan(text: str | None, templates: dict[str, list[str]], coverage: float) ->
             at[w].append(i)
     for name, template in templates.items():
         need = math.ceil(coverage * len(template))
+        telling, others = (set(x.split()) for x in TELLING.get(name, ("", "")))
+        telling &= set(template)
+        if not telling.issubset(at):
+            continue
         if sum(w in at for w in template) < need:
             continue
         rare = sorted(range(len(template)), key=lambda j: len(at.get(template[j], ())))
@@ -114,7 +149,8 @@ def scan(text: str | None, templates: dict[str, list[str]], coverage: float) ->
         for start in sorted({i - j for j in rare[:len(template) - need + 1] for i in at.get(template[j], ())}):
             low = max(0, start - slack)
             near = align(own[low:max(0, start) + len(template) + slack], template)
-            if len(near) >= need:
+            if len(near) >= need and telling.issubset(template[j] for _, j in near) and others.isdisjoint(
+                    own[low + near[0][0]:low + near[-1][0] + 1]):
                 hits.append((-len(near), near[-1][0] - near[0][0], low + near[0][0], low + near[-1][0]))
         taken: list[tuple[int, int]] = []
         for n, _, first, last in sorted(hits):

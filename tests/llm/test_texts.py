@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.decontaminate import benchmark_matches, decontaminated
 from lodestar.llm.html_text import all_text, extract_main_text, main_text, weights
 from lodestar.llm.language import fit_languages, identify_languages, letter_words
-from lodestar.llm.licenses import TEMPLATES, align, license_notices
+from lodestar.llm.licenses import TEMPLATES, align, license_notices, scan, words
 from lodestar.llm.quality import Trees, quality_scores
 from lodestar.llm.warc import build, derivatives, write_warc
 from tests.llm.rows import ODD, documents, prose
@@ -126,6 +126,17 @@ def test_license_notices(spark):
     assert got == [(0, "Apache-2.0"), (0, "Apache-2.0 notice"), (1, "MIT notice"), (1, "MIT notice")]
 
 
+@pytest.mark.parametrize("text,name", [
+    ("Released under the BSD License.", "BSD notice"), ("Licensed under CC BY 4.0.", "CC-BY-4.0 notice"),
+    (TEMPLATES["GPL-3.0"].replace("version 3", "version 2"), "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.0.", "GPL-3.0 notice"),
+    ("This work is licensed under the GNU General Public License, version 2.0.", "GPL-2.0 notice"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0 notice")])
+def test_similar_licenses_are_told_apart(text, name):
+    templates = {name: words(text) for name, text in TEMPLATES.items()}
+    assert [hit[0] for hit in scan(f"Some text. {text} More text.", templates, 0.8)] == [name]
+
+
 def test_alignment_rises_in_both():
     pairs = align("x a b c d y b".split(), "a b q c b d".split())
     assert [("x a b c d y b".split()[i], "a b q c b d".split()[j]) for i, j in pairs] == [
