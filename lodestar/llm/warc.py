@@ -22,18 +22,17 @@ _LINE = re.compile(r"\r?\n")
 _BLANK = re.compile(r"\r?\n\r?\n")
 
 
-def _headers(text: str) -> tuple[str, dict[str, str]]:
-    """First line and named fields; a line that starts with white space continues the one before."""
+def _headers(text: str) -> tuple[str, list[tuple[str, str]]]:
+    """First line and (name, value) of every field in order; a line that starts with white space continues the one before."""
     first, *lines = _LINE.split(text)
-    fields: dict[str, str] = {}
-    name = None
+    fields: list[tuple[str, str]] = []
     for line in lines:
-        if line[:1] in (" ", "\t") and name:
-            fields[name] += " " + line.strip()
+        if line[:1] in (" ", "\t") and fields:
+            name, value = fields[-1]
+            fields[-1] = name, f"{value} {line.strip()}"
         elif ":" in line:
             name, value = line.split(":", 1)
-            name = name.strip().lower()
-            fields[name] = value.strip()
+            fields.append((name.strip().lower(), value.strip()))
     return first, fields
 
 
@@ -56,18 +55,19 @@ def build(kind: str, headers: dict[str, str | None], content_type: str, block: s
 def derive(record: str | None) -> list[tuple[str, str | None, str, str]]:
     """(kind, refers to, record id, record) for one response; nothing for other or broken records."""
     head, _, rest = _split(record or "")
-    version, warc = _headers(head)
+    version, named = _headers(head)
+    warc = dict(named)
     if not version.startswith("WARC/") or warc.get("warc-type") != "response":
         return []
     http, _, body = _split(rest)
     status, fields = _headers(http)
     shared = {"WARC-Refers-To": warc.get("warc-record-id"), "WARC-Target-URI": warc.get("warc-target-uri"),
               "WARC-Date": warc.get("warc-date")}
-    source = [f"http-status: {status}", *(f"http-{k}: {v}" for k, v in fields.items()),
+    source = [f"http-status: {status}", *(f"http-{k}: {v}" for k, v in fields),
               f"source-payload-digest: {warc.get('warc-payload-digest') or digest(body.encode('utf-8', 'surrogatepass'))}"]
     if "warc-block-digest" in warc:
         source.append(f"source-block-digest: {warc['warc-block-digest']}")
-    text = all_text(body) if "html" in fields.get("content-type", "html") else body
+    text = all_text(body) if "html" in dict(fields).get("content-type", "html") else body
     made = (("metadata", "application/warc-fields", "".join(f"{x}\r\n" for x in source)),
             ("conversion", "text/plain; charset=utf-8", text))
     return [(kind, shared["WARC-Refers-To"], *build(kind, shared, of, block)) for kind, of, block in made]

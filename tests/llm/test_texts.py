@@ -160,7 +160,7 @@ def test_trees_learn_an_interaction():
 
 
 def test_warc_derivatives_link_to_their_response(spark, tmp_path):
-    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Long: a\r\n b\r\n\r\n<p>Hello &amp; bye</p>"
+    http = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Long: a\r\n b\r\nVia: one\r\nVia: two\r\n\r\n<p>Hello &amp; bye</p>"
     name, record = build("response", {"WARC-Target-URI": "http://example.org/", "WARC-Date": "2024-01-01T00:00:00Z"},
                          "application/http", http)
     rows = spark.createDataFrame([(1, record), (2, None), (3, "broken"), (4, record.replace("response", "request"))],
@@ -170,7 +170,7 @@ def test_warc_derivatives_link_to_their_response(spark, tmp_path):
     assert set(got) == {"metadata", "conversion"} and made.count() == 2
     assert all(r.refers_to == name and f"WARC-Refers-To: {name}\r\n" in r.record for r in got.values())
     assert got["conversion"].record.endswith("\r\n\r\nHello & bye")
-    assert "http-x-long: a b\r\n" in got["metadata"].record
+    assert "http-x-long: a b\r\nhttp-via: one\r\nhttp-via: two\r\n" in got["metadata"].record
     write_warc(made, str(tmp_path / "out"))
     files = spark.read.text(str(tmp_path / "out"), wholetext=True).collect()
     assert "".join(f.value for f in files).count("WARC/1.1\r\n") == 2
