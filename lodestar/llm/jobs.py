@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import (decontaminate, fingerprint, html_text, language, licenses, mixing, near_dedup,
-                          quality, sharding)
+from lodestar.llm import (compression, decontaminate, fingerprint, html_text, language, licenses, mixing,
+                          near_dedup, quality, sharding)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the same or other values."""
     return decontaminate.benchmark_matches(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def text_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of every document, and whether it passes the word rules and compresses as prose does."""
+    return compression.compression_rules(table(spark, root, "documents"))
