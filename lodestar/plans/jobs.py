@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import genes as G
+from lodestar.operators import intervals as I
 from lodestar.operators import markers as M
 from lodestar.operators import peaks as P
+from lodestar.operators import permutations as T
 from lodestar.operators import quality as Q
 from lodestar.operators import scan as SC
 from lodestar.operators import scores as S
@@ -142,6 +144,13 @@ def max_peak(spark: SparkSession, root: str, unit: str = "auto") -> DataFrame:
     return P.max_peak(inp.scores(), inp.markers, inp.small_markers)
 
 
+def qtl_intervals(spark: SparkSession, root: str, threshold: float = 6.0, drop: float = 1.5,
+                  unit: str = "auto") -> DataFrame:
+    """All eQTL peaks of every gene above a threshold, each with its support interval."""
+    inp = Inputs(spark, root, unit)
+    return I.qtl_intervals(inp.table("lod_scores"), inp.markers, threshold, drop, inp.small_markers)
+
+
 def flatten_map(spark: SparkSession, root: str) -> DataFrame:
     """One row per marker of the nested map, in map order."""
     return M.flatten_map(read_table(spark, root, "marker_map"))
@@ -523,6 +532,13 @@ def scan_lods_loco(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTORS,
                    factors=factors, numerics=numerics)
 
 
+def significant_eqtls(spark: SparkSession, root: str, permutations: int = 1000,
+                      factors=SC.DEFAULT_FACTORS, numerics=()) -> DataFrame:
+    """Permutation p-value of each gene's strongest eQTL and its false discovery rate."""
+    return T.significant_eqtls(*_scan_tables(spark, root), permutations=permutations,
+                               factors=factors, numerics=numerics)
+
+
 def _scan_peaks(spark: SparkSession, root: str, annotations: DataFrame, small: bool, extended: bool,
                 genes: tuple, loco: bool, window_size: float, unit: str, factors, numerics,
                 batch_size: int, path: str | None) -> DataFrame:
