@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators import effects as E
 from lodestar.operators import genes as G
 from lodestar.operators import intervals as I
 from lodestar.operators import markers as M
+from lodestar.operators import mediation as D
 from lodestar.operators import peaks as P
 from lodestar.operators import permutations as T
 from lodestar.operators import quality as Q
@@ -25,7 +27,7 @@ from lodestar.operators.shards import assign_shards as assign_shards_op
 from lodestar.operators.shards import shard_manifest as shard_manifest_op
 from lodestar.plans.sizing import fits_broadcast, spread
 from lodestar.schemas import GENE_PEAKS_COLUMNS, GENE_PEAKS_EXT_COLUMNS, LOD_SCORES
-from lodestar.session import ensure_checkpoint_dir, run_dir
+from lodestar.session import ensure_checkpoint_dir, materialized, run_dir
 from lodestar.sources.prior import prior_annotations, read_prior_text, type_prior_peaks
 from lodestar.sources.prior import project_prior_peaks as project_prior_peaks_op
 from lodestar.sources.sinks import passed, read_peak_shards, write_by_dataset, write_quarantine
@@ -539,6 +541,18 @@ def significant_eqtls(spark: SparkSession, root: str, permutations: int = 1000,
                                factors=factors, numerics=numerics)
 
 
+def mediate_distal_peaks(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTORS, numerics=()) -> DataFrame:
+    """The gene that passes on each distal eQTL's effect: it lowers the peak's score most as a covariate."""
+    peaks = distal_peak(spark, root).select("dataset_id", "gene_id", "distal_id").distinct()
+    return D.mediate_peaks(*_scan_tables(spark, root), materialized(peaks), factors=factors, numerics=numerics)
+
+
+def peak_allele_effects(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTORS, numerics=()) -> DataFrame:
+    """Each founder allele's effect on a gene's expression at its strongest eQTL."""
+    peaks = max_peak(spark, root).select("dataset_id", "gene_id", "max_id")
+    return E.allele_effects(*_scan_tables(spark, root), materialized(peaks), factors=factors, numerics=numerics)
+
+
 def _scan_peaks(spark: SparkSession, root: str, annotations: DataFrame, small: bool, extended: bool,
                 genes: tuple, loco: bool, window_size: float, unit: str, factors, numerics,
                 batch_size: int, path: str | None) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators import intervals, permutations
+from lodestar.operators import effects, intervals, mediation, permutations, scan
 from lodestar.operators.linalg import scan_lods
 from lodestar.plans import jobs
 from lodestar.schemas import GENE_EXPRESSION, GENOPROBS, KINSHIP, LOD_SCORES, MOUSE_COVARIATES
@@ -101,3 +101,57 @@ def test_permutation_p_values_equal_brute_force(mice):
     for g, p in p_values.items():
         rates = [q * len(p_values) / sum(x <= q for x in p_values.values()) for q in p_values.values() if q >= p]
         assert rows[f"g{g}"].q_value == pytest.approx(min(1.0, *rates))
+
+
+def _fit_lod(y, x, g):
+    """Score of a trait at one marker; None for a trait that the covariates explain."""
+    lod = scan_lods(y, x, g[None])[0]
+    return None if np.isnan(lod) else lod
+
+
+def test_mediators_equal_brute_force(spark, mice):
+    tables, ids, probs, values, design, known = mice
+    sites = [("D", f"g{g}", f"m{(g * 4 + 4) % 12:02d}") for g in range(7)]
+    peaks = spark.createDataFrame(sites + [("D", "absent", "m00"), ("D", "g0", None)],
+                                  "dataset_id string, gene_id string, distal_id string")
+    found = mediation.mediate_peaks(*tables, peaks, target_block=2, candidate_block=3)
+    rows = {r.gene_id: r for r in found.collect()}
+    assert set(rows) == {f"g{g}" for g in range(7)}
+    for g, (_, gene, marker) in enumerate(sites):
+        options = []
+        for c in range(7):
+            used = known & ~np.isnan(values[g]) & ~np.isnan(values[c])
+            y, x, other, geno = values[g, used], design[used], values[c, used], probs[int(marker[1:]), used]
+            if c == g or other.min() == other.max():
+                continue
+            lod = _fit_lod(y, x, geno)
+            mediated = _fit_lod(y, np.column_stack([x, other / np.linalg.norm(other)]), geno)
+            # A gene and its exact mirror image explain each other fully: there is nothing left to score.
+            if lod is not None and mediated is not None and {c, g} != {0, 1}:
+                options.append((-round(lod - mediated, 9), f"g{c}", lod, mediated))
+        assert rows[gene].n_tested == len(options)
+        best = min(options, default=(None,) * 4)
+        assert rows[gene].mediator_id == best[1]
+        if options:
+            assert (rows[gene].lod, rows[gene].mediated_lod) == pytest.approx(best[2:], abs=1e-8)
+
+
+def test_allele_effects_equal_a_direct_fit(spark, mice):
+    tables, ids, probs, values, design, known = mice
+    peaks = spark.createDataFrame([("D", f"g{g}", "m04") for g in range(7)] + [("D", "none", "m04"), ("D", "g9", None)],
+                                  "dataset_id string, gene_id string, max_id string")
+    rows = {r.gene_id: r for r in effects.allele_effects(*tables, peaks).collect()}
+    prepared, _ = scan.prepared_blocks(*tables, mode="mixed")
+    h2 = {r.gene_id: r.h2 for r in scan.gene_heritability(prepared).collect()}
+    assert set(rows) == {f"g{g}" for g in range(7)} and rows["g3"].effects is None
+    kin = np.array([[0.5 if i == j else 0.25 * (i // 4 == j // 4) for j in range(24)] for i in range(24)])
+    for g in (0, 1, 2, 4, 5, 6):
+        used = np.flatnonzero(known & ~np.isnan(values[g]))
+        v = 2 * h2[f"g{g}"] * kin[np.ix_(used, used)] + (1 - h2[f"g{g}"]) * np.eye(used.size)
+        half = np.linalg.inv(np.linalg.cholesky(v))
+        x, geno, y = half @ design[used], half @ probs[4, used], half @ values[g, used]
+        remove = np.eye(used.size) - x @ np.linalg.pinv(x)
+        want = np.linalg.pinv(remove @ geno, rcond=1e-6) @ (remove @ y)
+        assert rows[f"g{g}"].n == used.size
+        assert rows[f"g{g}"].effects == pytest.approx(want.tolist(), abs=1e-6)
+        assert sum(want) == pytest.approx(0, abs=1e-6) and rows[f"g{g}"].effects[3] == pytest.approx(0, abs=1e-9)
