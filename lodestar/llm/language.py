@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from copy import copy
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.llm.scratch import written
+
 LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"
 LONGEST_PIECE = 8
@@ -82,32 +85,29 @@ class PieceModel:
             alpha[start + length] += alpha[start] * self.probs[rows]
         return alpha[-1]
 
-    def expected(self, words: list[str], counts: np.ndarray) -> np.ndarray:
-        """Expected piece counts over all segmentations of words (all of one length)."""
+    def expected(self, words: list[str], counts: np.ndarray, language: int) -> np.ndarray:
+        """Expected piece counts of one language over all segmentations of words (all of one length)."""
+        probs = self.probs[:, language]
         steps = list(self._lattice(words))
-        alpha = np.zeros((len(words[0]) + 1, len(words), len(self.languages)))
+        alpha = np.zeros((len(words[0]) + 1, len(words)))
         beta = np.zeros_like(alpha)
         alpha[0], beta[-1] = 1.0, 1.0
         for start, length, rows in steps:
-            alpha[start + length] += alpha[start] * self.probs[rows]
+            alpha[start + length] += alpha[start] * probs[rows]
         for start, length, rows in reversed(steps):
-            beta[start] += beta[start + length] * self.probs[rows]
+            beta[start] += beta[start + length] * probs[rows]
         weight = counts / np.maximum(alpha[-1], 1e-300)
-        out = np.zeros_like(self.probs)
+        out = np.zeros(len(probs))
         for start, length, rows in steps:
-            share = alpha[start] * self.probs[rows] * beta[start + length] * weight
-            for k in range(len(self.languages)):
-                out[:, k] += np.bincount(rows, share[:, k], minlength=len(out))
+            out += np.bincount(rows, alpha[start] * probs[rows] * beta[start + length] * weight, minlength=len(out))
         return out
 
-    def fit(self, words: list[str], counts: np.ndarray, rounds: int = 3, smooth: float = 0.1) -> PieceModel:
-        """Expectation maximisation from word counts, one column per language."""
-        groups = [(part, [words[i] for i in part]) for part in by_length(words, 4_000)]
-        for _ in range(rounds):
-            total = sum(self.expected(same, counts[part]) for part, same in groups)
-            total = total[:-2] + smooth
-            self.probs[:-2] = total / total.sum(axis=0)
-        return self
+    def improved(self, totals: np.ndarray, smooth: float = 0.1) -> PieceModel:
+        """The model whose probabilities follow the expected counts of all words (pieces x languages)."""
+        better = copy(self)
+        better.probs = self.probs.copy()
+        better.probs[:-2] = (totals[:-2] + smooth) / (totals[:-2] + smooth).sum(axis=0)
+        return better
 
 
 def by_length(words: list[str], most: int = 20_000) -> list[list[int]]:
@@ -199,24 +199,58 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ["lang", "word"]).size().reset_index(name="n")
 
 
-def fit_languages(labelled: DataFrame, vocabulary_path: str, max_docs: int = 2000) -> PieceModel | None:
+def _expected_counts(batches: Iterator[pd.DataFrame], model, block: int = 100_000) -> Iterator[pd.DataFrame]:
+    """Sums of expected piece counts; words are taken together in blocks of about ``block``."""
+    def sums(words: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        for language, part in words.groupby("lang"):
+            names, counts = part["word"].tolist(), part["n"].to_numpy(dtype=float)
+            at = model.value.languages.index(language)
+            total = sum(model.value.expected([names[i] for i in same], counts[same], at)
+                        for same in by_length(names, 4_000))
+            used = np.flatnonzero(total)
+            yield pd.DataFrame({"language": at, "piece": used, "n": total[used]})
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= block:
+            yield from sums(pd.concat(held))
+            held, size = [], 0
+    if size:
+        yield from sums(pd.concat(held))
+
+
+def fit_languages(labelled: DataFrame, vocabulary_path: str, max_docs: int = 2000,
+                  rounds: int = 3) -> PieceModel | None:
     """Learn piece probabilities from ``text`` and ``lang``; None without labelled text.
 
     At most about ``max_docs`` documents of each language are used, chosen by a
     hash of their ids, so that many copies of one text cannot exceed the bound
-    and a rare language is learned however large the table is.
+    and a rare language is learned however large the table is.  Words are counted
+    once; each round of expectation maximisation then runs over the counts in
+    tasks, and only one sum for each piece and language comes back.
     """
+    spark = labelled.sparkSession
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     shares = labelled.groupBy("lang").agg((max_docs / F.count("*")).alias("share"))
     chosen = labelled.join(F.broadcast(shares), "lang").where(
         F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
-    counts = chosen.select("lang", "text").mapInPandas(_word_counts, "lang string, word string, n long").groupBy(
-        "lang", "word").agg(F.sum("n").alias("n")).toPandas()
-    if counts.empty:
+    counts = written(chosen.select("lang", "text").mapInPandas(
+        _word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")),
+        "word-counts")
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    if not languages:
         return None
-    languages = sorted(counts["lang"].unique())
-    wide = counts.pivot(index="word", columns="lang", values="n").fillna(0.0)[languages]
-    return PieceModel(vocabulary(vocabulary_path), languages).fit(list(wide.index), wide.to_numpy(dtype=float))
+    model = PieceModel(vocabulary(vocabulary_path), languages)
+    for _ in range(rounds):
+        expected = counts.mapInPandas(
+            partial(_expected_counts, model=spark.sparkContext.broadcast(model)), "language int, piece int, n double")
+        found = expected.groupBy("language", "piece").agg(F.sum("n").alias("n")).toPandas()
+        totals = np.zeros_like(model.probs)
+        totals[found["piece"], found["language"]] = found["n"]
+        model = model.improved(totals)
+    return model
 
 
 def identify_languages(docs: DataFrame, train: Column, vocabulary_path: str,
