@@ -18,8 +18,15 @@ SURE = 0.99
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that no learned language explains; correct ``lang``, or fill it in, by the prediction."""
-    predict = predictor(spark, fit_languages(docs, vocabulary_path()))
+    """Drop documents that no learned language explains; correct ``lang``, or fill it in, by the prediction.
+
+    Texts without letters, null and empty ones included, go as well.  If no
+    document has a language there is nothing to judge by, and all are kept.
+    """
+    model = fit_languages(docs, vocabulary_path())
+    if model is None:
+        return docs
+    predict = predictor(spark, model)
     found = docs.withColumn("_found", predict(F.col("text"))).where("_found.explained")
     sure = F.col("lang").isNull() | (F.col("_found.score") >= SURE)
     return found.withColumn("lang", F.when(sure, F.col("_found.lang_pred")).otherwise(F.col("lang"))).select(
