@@ -60,6 +60,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def light_batches(spark: SparkSession) -> None:
+    """Send rows to Python tasks in batches of ``lodestar.scan.batchBytes`` (16 MB).
+
+    Rows that hold a block of genotypes take megabytes.  If every core of an
+    executor fills a batch of the usual size, its off-heap memory runs out.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", spark.conf.get("lodestar.scan.batchBytes", "16m"))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under :func:`shared_dir` for one run of a job."""
     base = shared_dir(spark)
