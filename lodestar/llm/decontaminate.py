@@ -124,11 +124,12 @@ def _item_windows(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.Da
             for at in literal:
                 slots = at + np.flatnonzero(tokens[at:at + width] <= UNIT)
                 rows.append((hashes[at].astype(np.int64), item, 0, literal.size, at, slots,
-                             plain[slots].astype(np.int64)))
+                             plain[slots].astype(np.int64), tokens[slots] == NAME))
             if literal.size == 0 and (plain != MARK).any():
                 hashes = _plain_windows(plain, width).astype(np.int64)
-                rows += [(h, item, min(width, plain.size), hashes.size, at, [], []) for at, h in enumerate(hashes)]
-        yield pd.DataFrame(rows, columns=["window", "item_id", "plain", "windows", "at", "slots", "item_values"])
+                rows += [(h, item, min(width, plain.size), hashes.size, at, [], [], []) for at, h in enumerate(hashes)]
+        yield pd.DataFrame(rows, columns=["window", "item_id", "plain", "windows", "at", "slots", "item_values",
+                                          "named"])
 
 
 def _doc_windows(batches: Iterator[pd.DataFrame], width: int, lengths: list[int],
@@ -159,6 +160,20 @@ def _mark_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"cell": cells, "plain": batch["plain"]}).drop_duplicates()
 
 
+def _steadiness(read: dict[tuple[int, bool], dict[int, set[int]]]) -> tuple[float, float]:
+    """Share of an item's values that are read in one way: those that must be, and repeated numbers.
+
+    ``read`` has, by value and whether it is a name, what each of its slots
+    stands for.  Any slot must be read in one way, a repeated name in all slots.
+    """
+    torn = [any(len(new) > 1 for new in slots.values()) for slots in read.values()]
+    names = [len(set().union(*slots.values())) > 1 for (_, name), slots in read.items() if name and len(slots) > 1]
+    numbers = [len(set().union(*slots.values())) > 1 for (_, name), slots in read.items()
+               if not name and len(slots) > 1]
+    share = [1 - sum(x) / max(1, len(x)) for x in (torn, names, numbers)]
+    return min(share[:2]), share[2]
+
+
 def best_occurrence(hits: list[dict], total: int, coverage: float,
                     consistency: float) -> tuple[float, bool, float] | None:
     """(coverage, exact, consistency) of an item's best occurrence in a document; None below the limits.
@@ -167,6 +182,10 @@ def best_occurrence(hits: list[dict], total: int, coverage: float,
     and takes in the other windows from the nearest distance on, so words put
     in or left out do not end it.  Windows with unchanged values count together
     wherever they stand.
+
+    A name that the item repeats must stand for one and the same name in the
+    document.  Repeated numbers may be equal by chance: if they are replaced
+    differently the consistency falls by up to a tenth, but they do not decide.
     """
     there: dict[int, dict[int, dict]] = defaultdict(dict)
     for hit in hits:
@@ -180,18 +199,16 @@ def best_occurrence(hits: list[dict], total: int, coverage: float,
             i = bisect_left(found, start)
             shift = min(found[max(0, i - 1):i + 1], key=lambda x: abs(x - start))
             nearest.append((abs(shift - start), at, shift))
-        read: dict[int, int] = {}
-        values, torn, exact = set(), set(), True
+        read: dict[tuple[int, bool], dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
+        exact = True
         for n, (_, at, shift) in enumerate(sorted(nearest), 1):
             hit = there[at][shift]
-            for slot, old, new in zip(hit["slots"], hit["item_values"], hit["doc_values"]):
-                values.add(old)
+            for slot, old, name, new in zip(hit["slots"], hit["item_values"], hit["named"], hit["doc_values"]):
                 exact &= old == new
-                if read.setdefault(slot, new) != new:
-                    torn.add(old)
-            steady = 1 - len(torn) / max(1, len(values))
+                read[old, name][slot].add(new)
+            steady, numbers = _steadiness(read)
             if n >= coverage * total and steady >= consistency:
-                best = max(best or (0.0, False, 0.0), (n / total, exact, steady))
+                best = max(best or (0.0, False, 0.0), (n / total, exact, steady * (1 - 0.1 * (1 - numbers))))
     return best
 
 
@@ -215,7 +232,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id`` and,
     for the item's best occurrence in the document, ``coverage`` (share of the
     item's windows found), ``consistency`` (share of the item's placeholder
-    values that are read in one way at each of their places; 1 without
+    values, and of its repeated names, that stand for one value; 1 without
     placeholders) and ``exact`` (all values unchanged), for pairs that reach
     both limits.  Items without a window of mostly literal words, such as those
     of less than ``width`` words, match word for word only, by the letters and
@@ -227,7 +244,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8,
     items = benchmark.select("item_id", "text").where("text is not null and item_id is not null")
     items = written(items.distinct().mapInPandas(
         partial(_item_windows, width=width),
-        "window long, item_id long, plain long, windows long, at long, slots array<long>, item_values array<long>"),
+        "window long, item_id long, plain long, windows long, at long, slots array<long>, item_values array<long>, "
+        "named array<boolean>"),
         "benchmark-windows")
     cells = items.select("window", "plain").mapInPandas(_mark_cells, "cell long, plain long").distinct().toPandas()
     known = np.zeros(BITS, dtype=bool)
@@ -238,7 +256,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 8,
         "doc_id long, window long, place long, doc_values array<long>")
     pairs = found.join(items, "window").groupBy("doc_id", "item_id").agg(
         F.max("windows").alias("windows"),
-        F.collect_set(F.struct("at", "place", "slots", "item_values", "doc_values")).alias("hits"))
+        F.collect_set(F.struct("at", "place", "slots", "item_values", "named", "doc_values")).alias("hits"))
     return pairs.where(F.size(F.array_distinct("hits.at")) >= coverage * F.col("windows")).mapInArrow(
         partial(_judge, coverage=coverage, consistency=consistency),
         "doc_id long, item_id long, coverage double, consistency double, exact boolean")

@@ -4,9 +4,13 @@ A page is a sequence of words and tags.  A word scores by what stands around
 it: on labelled pages, those whose content lies in one ``article`` element, the
 words inside and outside of it are counted for every element name and class
 word that encloses them.  Known boilerplate names inside the article get no
-such credit, so adverts and comments there do not pass for content.  A tag costs a little, more if it is mostly used
-outside of content.  One linear scan finds the contiguous region with the
-highest sum.  Elements inside the region that hold boilerplate are left out.
+such credit, so adverts and comments there do not pass for content.  A tag costs
+a little, more if it is mostly used outside of content.  One linear scan finds
+the contiguous region with the highest sum.  Elements inside the region that
+hold boilerplate are left out.
+
+Classes of the page and of what encloses its main article describe the layout
+("no-sidebar", "sidebar-right"), not the text, and are ignored.
 """
 
 from __future__ import annotations
@@ -43,6 +47,12 @@ promo cookie cookies consent gdpr notice alert popup modal overlay sidebar widge
 pagination pager navbar navigation toolbar masthead comment comments respond discussion reply replies
 disqus share sharing social related recommended newsletter subscribe signup login search copyright legal
 """.split())
+COMMENTS = frozenset("comment comments respond discussion reply replies disqus related".split())
+# End tags that may be left out: the elements that an opening tag closes, and those that stop the search.
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+}
 PRIOR = 50
 # Cost of a stretch of boilerplate that a region encloses; it is left out of the text.
 SKIPPED = 0.2
@@ -67,13 +77,11 @@ class Piece(NamedTuple):
     inner: frozenset[str]  # those marks that name boilerplate inside the article
 
 
-def _marks(name: str, rest: str, in_article: bool) -> frozenset[str]:
-    found = {name} - NEUTRAL
+def _class_words(rest: str) -> frozenset[str]:
+    found: set[str] = set()
     if "=" in rest:
         for groups in _NAMES.findall(rest):
             found.update(_SPLIT.split("".join(groups).lower()))
-    if in_article:
-        found -= {"header"}  # an article's own heading, not the site's
     return frozenset(found - {""})
 
 
@@ -93,38 +101,95 @@ def _tokens(page: str) -> Iterator[tuple[int, int, str, re.Match]]:
         yield token.start(), at, name, token
 
 
-def pieces(page: str | None) -> Iterator[Piece]:
+class _Page:
+    """Elements of a page in the order they open, and which of them are open."""
+
+    def __init__(self):
+        self.names, self.parents, self.classes = [""], [0], [frozenset()]
+        self.open, self.counts = [0], Counter()
+
+    def start(self, name: str, rest: str) -> None:
+        if name == "p" and self.names[self.open[-1]] == "p":
+            self._end(len(self.open) - 1)
+        elif name in IMPLIED_ENDS:
+            self.end(*IMPLIED_ENDS[name])
+        self.parents.append(self.open[-1])
+        self.open.append(len(self.names))
+        self.names.append(name)
+        self.classes.append(_class_words(rest))
+        self.counts[name] += 1
+
+    def end(self, names: set[str], stops: set[str] | None = None) -> None:
+        """Close the innermost open element of these names; an inline one only within its block."""
+        if not any(self.counts[name] for name in names):
+            return
+        for i in range(len(self.open) - 1, 0, -1):
+            inside = self.names[self.open[i]]
+            if inside in names:
+                self._end(i)
+                return
+            if inside in stops if stops else inside not in INLINE and names <= INLINE:
+                return
+
+    def _end(self, i: int) -> None:
+        self.counts.subtract(self.names[element] for element in self.open[i:])
+        del self.open[i:]
+
+    def marks(self, found: list[tuple[str | None, str, int]]) -> list[tuple[frozenset[str], bool, frozenset[str]]]:
+        """For each element: names and class words around it, whether it is in an article, boilerplate in there."""
+        layout = self._around_main_article(found)
+        out = [(frozenset(), False, frozenset())]
+        for i in range(1, len(self.names)):
+            name, (marks, in_article, inner) = self.names[i], out[self.parents[i]]
+            own = {name} - NEUTRAL
+            if i not in layout and name not in ("html", "body"):
+                own |= self.classes[i]
+            if in_article:
+                own -= {"header"}  # an article's own heading, not the site's
+                inner |= own & BOILERPLATE
+            out.append((marks | own if own - marks else marks, in_article or name == "article", inner))
+        return out
+
+    def _around_main_article(self, found: list[tuple[str | None, str, int]]) -> set[int]:
+        """The article element with most words that is not a comment, and all elements around it."""
+        if "article" not in self.names:
+            return set()
+        article, aside = [0] * len(self.names), [False] * len(self.names)
+        for i in range(1, len(self.names)):
+            aside[i] = aside[self.parents[i]] or not COMMENTS.isdisjoint(self.classes[i])
+            article[i] = i if self.names[i] == "article" and not aside[i] else article[self.parents[i]]
+        sizes: Counter = Counter()
+        for text, _, element in found:
+            if text and article[element] and not aside[element]:
+                sizes[article[element]] += len(text.split())
+        around, i = set(), max(sizes, key=sizes.get, default=0)
+        while i:
+            around.add(i)
+            i = self.parents[i]
+        return around
+
+
+def pieces(page: str | None) -> list[Piece]:
     """Text stretches and tags in page order; scripts, styles and comments are dropped."""
-    page = page or ""
-    open_elements: list[tuple[str, frozenset[str], bool, frozenset[str]]] = [
-        ("", frozenset(), False, frozenset())]
-    at = 0
+    page, tree, at = page or "", _Page(), 0
+    found: list[tuple[str | None, str, int]] = []
     for start, end, name, token in _tokens(page):
         if start > at:
-            yield Piece(page[at:start], "", *open_elements[-1][1:])
+            found.append((page[at:start], "", tree.open[-1]))
         at = end
         if not name:
             continue
-        _, marks, in_article, inner = open_elements[-1]
-        yield Piece(None, name, marks, in_article, inner)
+        found.append((None, name, tree.open[-1]))
         if name in VOID or token["rest"].endswith("/"):
             continue
-        if not token["close"]:
-            if name == "p" and open_elements[-1][0] == "p":
-                open_elements.pop()
-                _, marks, in_article, inner = open_elements[-1]
-            own = _marks(name, token["rest"], in_article)
-            open_elements.append((name, marks | own, in_article or name == "article",
-                                  inner | own & BOILERPLATE if in_article else inner))
+        if token["close"]:
+            tree.end({name})
         else:
-            for i in range(len(open_elements) - 1, 0, -1):
-                if open_elements[i][0] == name:
-                    del open_elements[i:]
-                    break
-                if name in INLINE and open_elements[i][0] not in INLINE:
-                    break
+            tree.start(name, token["rest"])
     if at < len(page):
-        yield Piece(page[at:], "", *open_elements[-1][1:])
+        found.append((page[at:], "", tree.open[-1]))
+    marks = tree.marks(found)
+    return [Piece(text, name, *marks[element]) for text, name, element in found]
 
 
 class Weights(NamedTuple):
@@ -169,7 +234,7 @@ def all_text(page: str | None) -> str:
 
 def main_text(page: str | None, by: Weights) -> str:
     """Blocks of the best region, one per line; empty without any."""
-    parts = list(pieces(page))
+    parts = pieces(page)
     best = total = 0.0
     start, region = 0, (0, 0)
     for i, part in enumerate(parts):
@@ -226,7 +291,7 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000) -> Weights:
     come from the list of usual boilerplate names alone.
     """
     labelled = pages.where(F.size(F.split(F.lower("html"), "<article")) == 2)
-    share = max_pages / max(1, pages.select("page_id").count())
+    share = max_pages / max(1, labelled.count())
     sample = labelled.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_003)) < share * 1_000_003)
     rows = sample.select("html").mapInPandas(
         _count_marks, "kind string, name string, content boolean, n long").groupBy(

@@ -34,7 +34,7 @@ TEMPLATES = {
         of the GNU General Public License as published by the Free Software Foundation, either version 3
         of the License, or (at your option) any later version.""",
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification,
+    "BSD": """Redistribution and use in source and binary forms, with or without modification,
         are permitted provided that the following conditions are met""",
     "CC-BY-4.0": """This work is licensed under a Creative Commons Attribution 4.0 International
         License.""",
@@ -50,6 +50,15 @@ TEMPLATES = {
     "CC-BY-SA-4.0": """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0
         International License.""",
 }
+# The third clause tells the BSD licenses apart, so both templates reach past its place.
+_BSD = TEMPLATES["BSD"] + """ Redistributions of source code must retain the above copyright notice, this list
+    of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+    provided with the distribution."""
+_AS_IS = "This software is provided by the copyright holders and contributors"
+TEMPLATES["BSD-2-Clause"] = f"{_BSD} {_AS_IS}"
+TEMPLATES["BSD-3-Clause"] = f"""{_BSD} Neither the name of the copyright holder nor the names of its contributors may
+    be used to endorse or promote products derived from this software without specific prior written permission."""
 # The GNU licenses share their wording but for name and version.
 for _name, _title, _version in (("GPL-2.0", "General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
                                 ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
@@ -62,6 +71,7 @@ TELLING = {
     "MIT notice": ("mit", ""), "Apache-2.0": ("apache 2", ""), "Apache-2.0 notice": ("apache 2", ""),
     "BSD notice": ("bsd", ""), "BSD-2-Clause notice": ("bsd-2-clause", ""),
     "BSD-3-Clause notice": ("bsd-3-clause", ""),
+    "BSD-2-Clause": ("by", "endorse promote"), "BSD-3-Clause": ("endorse promote", ""),
     "GPL-2.0": ("general public 2", _OTHER_GNU), "GPL-3.0": ("general public 3", _OTHER_GNU),
     "LGPL-2.1": ("lesser 2.1", ""), "LGPL-3.0": ("lesser 3", ""), "AGPL-3.0": ("affero 3", ""),
     "CC-BY-4.0": ("attribution 4", _OTHER_CC), "CC-BY-4.0 notice": ("by 4", _OTHER_CC),
@@ -147,8 +157,13 @@ def scan(text: str | None, templates: dict[str, list[str]], coverage: float) ->
         rare = sorted(range(len(template)), key=lambda j: len(at.get(template[j], ())))
         hits, slack = [], len(template) // 2 + 2
         for start in sorted({i - j for j in rare[:len(template) - need + 1] for i in at.get(template[j], ())}):
-            low = max(0, start - slack)
-            near = align(own[low:max(0, start) + len(template) + slack], template)
+            # Without its surroundings first: a copy next to it would hide the words that are unique.
+            low = max(0, start)
+            near = align(own[low:start + len(template)], template)
+            if len(near) < len(template):
+                wide = align(own[max(0, start - slack):max(0, start) + len(template) + slack], template)
+                if len(wide) > len(near):
+                    low, near = max(0, start - slack), wide
             if len(near) >= need and telling.issubset(template[j] for _, j in near) and others.isdisjoint(
                     own[low + near[0][0]:low + near[-1][0] + 1]):
                 hits.append((-len(near), near[-1][0] - near[0][0], low + near[0][0], low + near[-1][0]))

@@ -1,6 +1,7 @@
 """Operators that look at one text at a time, and those that learn from labels."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -46,6 +47,21 @@ def test_every_occurrence_of_an_item_is_judged_by_itself(spark):
     assert all(rows[doc, item].coverage == 1 for doc in range(3) for item in (1, 2))
 
 
+def test_a_repeated_name_must_be_replaced_by_one_name(spark):
+    asked = ("On Monday Anna buys 12 apples at the market and then Anna gives 5 of them to a friend before "
+             "Anna eats 3 of the rest so how many apples does Anna still have at the end of the day")
+    names = iter(["Peter", "Maria", "Oscar", "Linda"])
+    mixed = " ".join(next(names) if w == "Anna" else w for w in asked.split())
+    steady = asked.replace("Anna", "Peter").replace("12", "20")
+    same_numbers = asked.replace("5", "12").replace("3", "12")  # equal by chance in the item only
+    texts = [mixed, steady, asked, f"{mixed}. {prose(5, 40)} {steady}", f"{mixed} {asked}"]
+    items = spark.createDataFrame([(1, asked), (2, same_numbers)], "item_id long, text string")
+    rows = {(r.doc_id, r.item_id): r for r in benchmark_matches(documents(spark, texts), items).collect()}
+    assert {doc for doc, item in rows if item == 1} == {1, 2, 3, 4}
+    assert [rows[doc, 1].exact for doc in (1, 2, 3, 4)] == [False, True, False, True]
+    assert rows[1, 1].consistency == 1 and 0.9 <= rows[1, 2].consistency < 1
+
+
 def test_short_items_are_found_word_for_word(spark):
     asked = ["What is the capital of France?", "What is 3 plus 4?", "Add 3 4 5 6 7 8 9 10 11", "?"]
     texts = [f"{prose(i, 40)} {text} {prose(i, 9)}" for i, text in enumerate(asked)]
@@ -104,6 +120,33 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert [rows[i].text for i in (2, 3, 4)] == ["", "", ""] and rows[2].n_chars == 0
 
 
+@pytest.mark.parametrize("change", [
+    ("<body>", '<body class="no-sidebar">'), ("<article>", '<div class="sidebar-right"><article>'),
+    ("<article>", '<article class="post legal">'),
+    ("<article>", '<div class="related"><article class="card">Read this next</article></div><article>')])
+def test_layout_classes_do_not_hide_the_article(change):
+    assert main_text(PAGE.replace(*change), weights({})) == main_text(PAGE, weights({}))
+
+
+@pytest.mark.parametrize("page,want", [
+    ("<article><ul><li>One item<li class=ad>Buy this<li>Another item</ul>", "One item\nAnother item"),
+    ("<article><table><tr><td>One<td class=notice>Buy<td>Two<tr><td>Three</table>", "One\nTwo\nThree"),
+    ("<article><dl><dt>One<dd class=ad>Buy<dt>Two</dl>", "One\nTwo"),
+    ("<article><ul><li>One<ul><li class=ad>Buy</ul>Two<li>Three</ul>", "One\nTwo\nThree")])
+def test_items_without_an_end_tag_end_at_the_next_one(page, want):
+    assert main_text(page, weights({})) == want
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        assert main_text("<div>word " * n + "</p></b>" * n, weights({})).count("word") == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 25 * seconds(4_000) + 1
+
+
 def test_main_text_does_not_depend_on_the_number_of_pages(spark):
     pages = spark.range(100).selectExpr("id page_id", "'u' url").withColumn("html", F.lit(PAGE))
     assert {r.text for r in extract_main_text(pages).collect()} == {main_text(PAGE, weights({}))}
@@ -137,6 +180,22 @@ def test_similar_licenses_are_told_apart(text, name):
     assert [hit[0] for hit in scan(f"Some text. {text} More text.", templates, 0.8)] == [name]
 
 
+@pytest.mark.parametrize("name", ["MIT", "MIT notice", "Apache-2.0", "GPL-3.0", "BSD-3-Clause notice"])
+def test_notices_in_a_row_are_all_found(name):
+    text, templates = TEMPLATES[name], {name: words(TEMPLATES[name])}
+    size = len(templates[name])
+    hits = scan(" ".join([text] * 10), templates, 0.8)
+    assert sorted(hit[2:] for hit in hits) == [(i * size, (i + 1) * size - 1) for i in range(10)]
+
+
+def test_bsd_licenses_are_told_apart():
+    templates = {name: words(TEMPLATES[name]) for name in ("BSD", "BSD-2-Clause", "BSD-3-Clause")}
+    rest = " this software is provided by the copyright holders and contributors as is and any warranties"
+    three = scan(TEMPLATES["BSD-3-Clause"] + rest, templates, 0.8)
+    two = scan(TEMPLATES["BSD-2-Clause"] + " as is and any warranties", templates, 0.8)
+    assert [hit[0] for hit in three] == ["BSD", "BSD-3-Clause"] and [hit[0] for hit in two] == ["BSD", "BSD-2-Clause"]
+
+
 def test_alignment_rises_in_both():
     pairs = align("x a b c d y b".split(), "a b q c b d".split())
     assert [("x a b c d y b".split()[i], "a b q c b d".split()[j]) for i, j in pairs] == [
