@@ -25,13 +25,14 @@ from lodestar.operators.nearest import nearest_marker_join
 from lodestar.operators.shards import DEFAULT_BATCH
 from lodestar.operators.shards import assign_shards as assign_shards_op
 from lodestar.operators.shards import shard_manifest as shard_manifest_op
-from lodestar.plans.sizing import fits_broadcast, spread
+from lodestar.plans.sizing import fits_broadcast
 from lodestar.schemas import GENE_PEAKS_COLUMNS, GENE_PEAKS_EXT_COLUMNS, LOD_SCORES
 from lodestar.session import ensure_checkpoint_dir, materialized, run_dir
 from lodestar.sources.prior import prior_annotations, read_prior_text, type_prior_peaks
 from lodestar.sources.prior import project_prior_peaks as project_prior_peaks_op
 from lodestar.sources.sinks import passed, read_peak_shards, write_by_dataset, write_quarantine
 from lodestar.sources.sinks import write_peak_shards as write_peak_shards_op
+from lodestar.sources.sinks import written_shards
 from lodestar.sources.tables import clean_expression, read_table
 from lodestar.sources.tables import select_gene_range as select_gene_range_op
 from lodestar.sources.wide import unpivot_many
@@ -83,12 +84,6 @@ class Inputs:
             self._cache[key] = fits_broadcast(self.table(name))
         return self._cache[key]
 
-    def scores(self) -> DataFrame:
-        """The score table, dealt evenly to every core when it scans in fewer splits."""
-        if "scores" not in self._cache:
-            self._cache["scores"] = spread(self.table("lod_scores"))
-        return self._cache["scores"]
-
     def genes(self) -> DataFrame:
         """Scanned, distinct, unit-converted annotation rows (two-step form)."""
         return G.prepared_genes(self.table("gene_annot"), self.table("lod_scores"), self.unit)
@@ -101,7 +96,7 @@ def _peaks(spark: SparkSession, root: str, peaks: tuple[str, ...], window_size:
            unit: str) -> DataFrame:
     inp = Inputs(spark, root, unit)
     annotations = G.distinct_annotations(inp.table("gene_annot"))
-    return P.peak_summary(inp.scores(), inp.markers, annotations, peaks=peaks,
+    return P.peak_summary(inp.table("lod_scores"), inp.markers, annotations, peaks=peaks,
                           window_size=window_size, unit=unit,
                           broadcast_markers=inp.small_markers,
                           broadcast_genes=inp.small("gene_annot"))
@@ -143,7 +138,7 @@ def distal_peak(spark: SparkSession, root: str, window_size: float = P.DEFAULT_W
 def max_peak(spark: SparkSession, root: str, unit: str = "auto") -> DataFrame:
     """The genome-wide strongest mapped marker of every scored gene."""
     inp = Inputs(spark, root, unit)
-    return P.max_peak(inp.scores(), inp.markers, inp.small_markers)
+    return P.max_peak(inp.table("lod_scores"), inp.markers, inp.small_markers)
 
 
 def qtl_intervals(spark: SparkSession, root: str, threshold: float = 6.0, drop: float = 1.5,
@@ -226,7 +221,7 @@ def validate_lod_scores(spark: SparkSession, root: str, path: str | None = None)
 def lod_score_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset and gene, how many map markers have a score: finds partial shards."""
     inp = Inputs(spark, root)
-    return S.lod_score_coverage(inp.scores(), inp.markers, inp.small_markers)
+    return S.lod_score_coverage(inp.table("lod_scores"), inp.markers, inp.small_markers)
 
 
 # Comparison with an earlier run.
@@ -254,7 +249,7 @@ def _ext_peaks(spark: SparkSession, root: str, peaks: tuple[str, ...], window_si
                unit: str, earlier_run: str | None = None) -> DataFrame:
     inp = Inputs(spark, root, unit, earlier_run)
     annotations = prior_annotations(inp.table("prior_peaks"))
-    return P.peak_summary(inp.scores(), inp.markers, annotations, peaks=peaks,
+    return P.peak_summary(inp.table("lod_scores"), inp.markers, annotations, peaks=peaks,
                           window_size=window_size, unit=unit,
                           broadcast_markers=inp.small_markers,
                           broadcast_genes=inp.small("prior_peaks"))
@@ -300,7 +295,7 @@ def validate_gene_annot(spark: SparkSession, root: str) -> DataFrame:
 
 def _classified_lod_scores(spark: SparkSession, root: str, path: str | None) -> DataFrame:
     inp = Inputs(spark, root)
-    rows = S.classify_lod_scores(inp.scores(), inp.markers, inp.small_markers)
+    rows = S.classify_lod_scores(inp.table("lod_scores"), inp.markers, inp.small_markers)
     return write_quarantine(rows, f"{run_dir(spark, 'lod-scores')}/rows" if path is None else path)
 
 
@@ -396,7 +391,7 @@ def gene_peaks_range(spark: SparkSession, root: str, dataset_id: str | None = No
             .select("dataset_id", "gene_id").distinct())
     annotations = G.distinct_annotations(
         inp.table("gene_annot").join(keys, ["dataset_id", "gene_id"], "left_semi"))
-    scores = inp.scores()
+    scores = inp.table("lod_scores")
     if dataset_id is not None:
         scores = scores.where(F.col("dataset_id") == F.lit(dataset_id))
     return P.peak_summary(scores, inp.markers, annotations, window_size=window_size, unit=unit,
@@ -421,7 +416,7 @@ def gene_peaks_ext_range(spark: SparkSession, root: str, dataset_id: str | None
             .select("dataset_id", "gene_id").distinct())
     annotations = prior_annotations(
         inp.table("prior_peaks").join(keys, ["dataset_id", "gene_id"], "left_semi"))
-    scores = inp.scores()
+    scores = inp.table("lod_scores")
     if dataset_id is not None:
         scores = scores.where(F.col("dataset_id") == F.lit(dataset_id))
     return P.peak_summary(scores, inp.markers, annotations, peaks=EXT_PEAKS,
@@ -440,27 +435,48 @@ def shard_manifest(spark: SparkSession, root: str, batch_size: int = DEFAULT_BAT
     return shard_manifest_op(assign_shards(spark, root, batch_size))
 
 
+def _refuse_other_ranges(spark: SparkSession, path: str, shards: DataFrame, extended: bool) -> None:
+    """Raise if ``path`` holds shards of these datasets with other gene ranges.
+
+    Their genes would be there twice for whoever reads the folder.
+    """
+    there = written_shards(spark, path)
+    if there is not None:
+        same_kind = F.endswith("shard", F.lit(".ext.csv")) == F.lit(extended)
+        other = there.where(same_kind).join(shards.select("dataset_id").distinct(), "dataset_id", "left_semi").join(
+            shards.select("dataset_id", "shard").distinct(), ["dataset_id", "shard"], "left_anti").first()
+        if other:
+            raise ValueError(f"{path} holds {other.shard} of another batch size; write to a new folder")
+
+
 def _write_shards(spark: SparkSession, root: str, peaks: DataFrame, extended: bool,
-                  batch_size: int, path: str | None) -> DataFrame:
+                  batch_size: int, path: str | None, resume: bool, groups: int) -> DataFrame:
     suffix = ".ext.csv" if extended else ".csv"
     shards = assign_shards_op(read_table(spark, root, "gene_expression"), batch_size, suffix)
     labelled = peaks.join(shards.select("dataset_id", "gene_id", "shard"),
                           ["dataset_id", "gene_id"])
     path = path or run_dir(spark, "peak-shards")
-    write_peak_shards_op(labelled, path)
+    _refuse_other_ranges(spark, path, shards, extended)
+    write_peak_shards_op(labelled, path, resume, groups)
     return read_peak_shards(spark, path, extended, shards)
 
 
 def write_peak_shards(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
-                      path: str | None = None) -> DataFrame:
-    """Write gene_peaks as one CSV per dataset gene range; return the files read back."""
-    return _write_shards(spark, root, gene_peaks(spark, root), False, batch_size, path)
+                      path: str | None = None, resume: bool = False,
+                      groups: int = 1) -> DataFrame:
+    """Write gene_peaks as one CSV per dataset gene range; return the files read back.
+
+    Shards are committed in ``groups``.  After a stopped run, ``resume`` writes
+    only those that are missing.  Another batch size needs a new folder.
+    """
+    return _write_shards(spark, root, gene_peaks(spark, root), False, batch_size, path, resume, groups)
 
 
 def write_peak_shards_ext(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH,
-                          path: str | None = None) -> DataFrame:
-    """Write gene_peaks_ext as one ``.ext.csv`` per dataset gene range; read them back."""
-    return _write_shards(spark, root, gene_peaks_ext(spark, root), True, batch_size, path)
+                          path: str | None = None, resume: bool = False,
+                          groups: int = 1) -> DataFrame:
+    """Write gene_peaks_ext as one ``.ext.csv`` per dataset gene range, as :func:`write_peak_shards` does."""
+    return _write_shards(spark, root, gene_peaks_ext(spark, root), True, batch_size, path, resume, groups)
 
 
 def gene_peaks_from_wide(spark: SparkSession, root: str, matrices: list[DataFrame],
@@ -555,7 +571,7 @@ def peak_allele_effects(spark: SparkSession, root: str, factors=SC.DEFAULT_FACTO
 
 def _scan_peaks(spark: SparkSession, root: str, annotations: DataFrame, small: bool, extended: bool,
                 genes: tuple, loco: bool, window_size: float, unit: str, factors, numerics,
-                batch_size: int, path: str | None) -> DataFrame:
+                batch_size: int, path: str | None, resume: bool, groups: int) -> DataFrame:
     """Scan, summarize and write shards; the scores go straight into the peak aggregation."""
     inp = Inputs(spark, root, unit)
     markers = M.flatten_map(inp.table("marker_map")) if loco else None
@@ -565,31 +581,33 @@ def _scan_peaks(spark: SparkSession, root: str, annotations: DataFrame, small: b
     peaks = P.peak_summary(lods, inp.markers, annotations, peaks=EXT_PEAKS if extended else EXT_PEAKS[:4],
                            window_size=window_size, unit=unit, broadcast_markers=inp.small_markers,
                            broadcast_genes=small).select(*columns)
-    return _write_shards(spark, root, peaks, extended, batch_size, path)
+    return _write_shards(spark, root, peaks, extended, batch_size, path, resume, groups)
 
 
 def scan_peaks(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH, loco: bool = False,
                path: str | None = None, dataset_id: str | None = None, first: int | None = None,
                last: int | None = None, window_size: float = P.DEFAULT_WINDOW, unit: str = "auto",
-               factors=SC.DEFAULT_FACTORS, numerics=()) -> DataFrame:
+               factors=SC.DEFAULT_FACTORS, numerics=(), resume: bool = False, groups: int = 1) -> DataFrame:
     """Scan genes under the mixed model, report gene_peaks and write them as range shards.
 
     All genes of all datasets, or those of ``dataset_id`` at positions ``first``
-    to ``last``.  Returns the shards read back.
+    to ``last``.  Returns the shards read back.  ``resume`` and ``groups`` are
+    those of :func:`write_peak_shards`.
     """
     inp = Inputs(spark, root)
     return _scan_peaks(spark, root, G.distinct_annotations(inp.table("gene_annot")),
                        inp.small("gene_annot"), False, (dataset_id, first, last), loco, window_size,
-                       unit, factors, numerics, batch_size, path)
+                       unit, factors, numerics, batch_size, path, resume, groups)
 
 
 def scan_peaks_ext(spark: SparkSession, root: str, batch_size: int = DEFAULT_BATCH, loco: bool = False,
                    path: str | None = None, dataset_id: str | None = None, first: int | None = None,
                    last: int | None = None, window_size: float = P.DEFAULT_WINDOW, unit: str = "auto",
-                   factors=SC.DEFAULT_FACTORS, numerics=(), earlier_run: str | None = None) -> DataFrame:
+                   factors=SC.DEFAULT_FACTORS, numerics=(), earlier_run: str | None = None,
+                   resume: bool = False, groups: int = 1) -> DataFrame:
     """:func:`scan_peaks` for datasets with an earlier run, compared with its max and
     distal peaks, written as ``.ext.csv`` shards."""
     inp = Inputs(spark, root, earlier_run=earlier_run, dataset_id=dataset_id)
     return _scan_peaks(spark, root, prior_annotations(inp.table("prior_peaks")),
                        inp.small("prior_peaks"), True, (dataset_id, first, last), loco, window_size,
-                       unit, factors, numerics, batch_size, path)
+                       unit, factors, numerics, batch_size, path, resume, groups)

@@ -24,15 +24,3 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     """
     limit = broadcast_limit(df.sparkSession) if limit is None else limit
     return df.limit(limit + 1).count() <= limit
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a batch input's rows evenly to every core when its scan yields fewer splits.
-
-    A table stored as a few large Parquet row groups scans in as many tasks
-    as it has row groups, whatever the cluster.  Rows are dealt in turn, not
-    by key, so what follows keeps its map-side aggregation and no gene's rows
-    are gathered in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

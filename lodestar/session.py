@@ -43,21 +43,23 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local session without
-    that setting gets a fresh private folder, which is then recorded in the
-    session so that later calls agree.  A cluster session without it is an
-    error: a machine-local folder is not visible to the other executors.
+    It is read from ``spark.checkpoint.dir``, or else from the checkpoint folder
+    that the session was given.  Only a local session without either gets a
+    fresh private folder as its checkpoint folder, so later calls agree.  A
+    cluster session without it is an error: a machine-local folder is not
+    visible to the other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    given = spark.sparkContext.getCheckpointDir()
+    if given:
+        return given.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir must name a folder that every executor can reach")
-    path = tempfile.mkdtemp(prefix="lodestar-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lodestar-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def light_batches(spark: SparkSession) -> None:

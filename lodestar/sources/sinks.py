@@ -29,9 +29,8 @@ def write_peak_shards(peaks: DataFrame, path: str, resume: bool = False, groups:
     the shards it writes.
     """
     spark = peaks.sparkSession
-    if resume and _exists(spark, path):
-        done = materialized(spark.read.schema("gene_id string, dataset_id string, shard string").csv(path)
-                            .select("dataset_id", "shard").distinct())
+    done = written_shards(spark, path) if resume else None
+    if done is not None:
         peaks = peaks.join(done, ["dataset_id", "shard"], "left_anti").select(peaks.columns)
     for group in range(groups):
         part = peaks.where(F.pmod(F.xxhash64("dataset_id", "shard"), F.lit(groups)) == group)
@@ -42,6 +41,14 @@ def write_peak_shards(peaks: DataFrame, path: str, resume: bool = False, groups:
          .partitionBy("dataset_id", "shard").csv(path))
 
 
+def written_shards(spark: SparkSession, path: str) -> DataFrame | None:
+    """``dataset_id`` and ``shard`` of the finished shards under ``path``; None without any."""
+    if not _exists(spark, path):
+        return None
+    rows = spark.read.schema("gene_id string, dataset_id string, shard string").csv(path)
+    return materialized(rows.select("dataset_id", "shard").distinct())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a writer has put any partition under ``path``, on whatever store it lies."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

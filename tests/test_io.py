@@ -1,6 +1,9 @@
 """Sources and sinks: schema checks, text peak tables, CSV shards, quarantine."""
 
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,3 +193,34 @@ def test_validation_writes_the_rows_it_counts(spark, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "v")).where("reason <> 'ok'")
     assert {(r.marker_id, r.reason) for r in bad.collect()} == {
         ("m1", "duplicate"), ("m2", "missing_lod"), ("zz", "unmapped_marker")}
+
+
+def test_shard_jobs_resume_and_refuse_other_ranges(spark, tmp_path):
+    genes = ["gA", "gB", "gC", "gD", "gF"]
+    root = write_tables(spark, tmp_path, marker_map=scaled_map(), lod_scores=lod_rows(), gene_annot=annot_rows(),
+                        gene_expression=[("D", "s1", g, i, 1.0) for i, g in enumerate(genes)])
+    whole = sorted(map(tuple, jobs.write_peak_shards(spark, root, 2, str(tmp_path / "whole")).collect()))
+    out = str(tmp_path / "stopped")
+    # The run stopped after its first shard.
+    write_peak_shards(jobs.gene_peaks(spark, root).where("gene_id in ('gA', 'gB')").withColumn(
+        "shard", F.lit("D_1_2.csv")), out)
+    first = next(Path(out).glob("dataset_id=D/shard=D_1_2.csv/part-*.csv"))
+    before = first.stat().st_mtime_ns
+    assert sorted(map(tuple, jobs.write_peak_shards(spark, root, 2, out, resume=True, groups=2).collect())) == whole
+    assert first.stat().st_mtime_ns == before
+    assert sorted(map(tuple, jobs.write_peak_shards(spark, root, 2, out).collect())) == whole
+    with pytest.raises(ValueError, match="another batch size"):
+        jobs.write_peak_shards(spark, root, 3, out)
+
+
+def test_first_job_of_a_plain_local_session(spark, tmp_path):
+    """Without any Spark configuration, jobs share one private folder."""
+    root = write_tables(spark, tmp_path, marker_map=scaled_map(), lod_scores=lod_rows(), gene_annot=annot_rows())
+    code = ("from lodestar.session import build_session, shared_dir\nfrom lodestar.plans import jobs\n"
+            f"spark = build_session('local[2]')\nprint(jobs.gene_peaks(spark, {root!r}).count())\n"
+            "assert shared_dir(spark) == shared_dir(spark)")
+    (tmp_path / "conf").mkdir()
+    env = os.environ | {"SPARK_CONF_DIR": str(tmp_path / "conf"), "PYTHONPATH": str(Path(__file__).parents[1])}
+    done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.split()[-1] == "4"

@@ -23,4 +23,7 @@ def test_restart_with_more_files_gives_the_batch_result(spark, tmp_path):
     assert advance(first)["gA"].max_id == "m4"
     second = advance([r for r in rows if r not in first] + first[:3])
     assert second["gA"].max_id == "m5"
+    # A version that is still being written has no mark of success yet.
+    (tmp_path / "peaks" / f"version={'9' * 20}").mkdir()
+    assert second == {r.gene_id: r for r in read_stream_result(spark, out).collect()}
     assert second == {r.gene_id: r for r in jobs.gene_peaks(spark, root).collect()}
