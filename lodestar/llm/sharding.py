@@ -23,23 +23,34 @@ def _place(column: str) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(column), F.lit(32_767)) + 1, F.lit(0))
 
 
-def _points(docs: DataFrame) -> DataFrame:
+def _points(docs: DataFrame, most_common: int) -> DataFrame:
     """Size, position and tie-breaker of every document.
 
     Copies of a text take the position of the first source and language among
-    them, so a cut separates at most the copies of one text.
+    them, so a cut separates at most the copies of one text.  Texts that make up
+    more than one in ``most_common`` rows are fewer than ``most_common``: their
+    positions are broadcast, and their rows are spread over all tasks.
     """
-    rows = docs.select(
+    rows = written(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.xxhash64("text").alias("copy"),
-        _place("lang").alias("by_lang"), _place("source").alias("by_source"))
-    first = rows.groupBy("copy").agg(F.min("by_lang").alias("by_lang"), F.min("by_source").alias("by_source"))
-    rows = rows.drop("by_lang", "by_source").join(first, "copy")
+        _place("lang").alias("by_lang"), _place("source").alias("by_source")), "rows")
+    first = rows.groupBy("copy").agg(
+        F.struct(F.min("by_lang").alias("by_lang"), F.min("by_source").alias("by_source")).alias("place"),
+        F.count("*").alias("n"))
+    common = F.col("n") * most_common > rows.count()
+    hot = first.where(common).select("copy", F.col("place").alias("hot"))
+    # A common text's rows look for their document's hash, and whatever that finds is not used.
+    rows = rows.drop("by_lang", "by_source").join(F.broadcast(hot), "copy", "left").withColumn(
+        "key", F.when(F.col("hot").isNull(), F.col("copy")).otherwise(F.xxhash64("doc_id")))
+    rows = rows.join(first.where(~common).select(F.col("copy").alias("key"), "place"), "key", "left").withColumn(
+        "place", F.coalesce("hot", "place"))
     tie = F.shiftleft(F.pmod("copy", F.lit(1 << 24)), 24) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
-    return rows.withColumn("by_size", F.least((F.log2("size") * 800).cast("long"), F.lit(32_767))).select(
-        "doc_id", "size", "text_crc32", *DIMENSIONS, tie.alias("tie"))
+    return rows.select("doc_id", "size", "text_crc32",
+                       F.least((F.log2("size") * 800).cast("long"), F.lit(32_767)).alias("by_size"),
+                       "place.by_lang", "place.by_source", tie.alias("tie"))
 
 
 def _by_node(values: list[int]) -> Column:
@@ -71,7 +82,8 @@ def _cut(points: DataFrame, wanted: list[int]) -> list[int]:
     return found
 
 
-def balanced_shards(docs: DataFrame, shards: int = 8, per_slot_group: int = 20_000) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 8, per_slot_group: int = 20_000,
+                    most_common: int = 1000) -> DataFrame:
     """Deal all documents into ``shards`` shards of near-equal bytes.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; other columns
@@ -82,7 +94,7 @@ def balanced_shards(docs: DataFrame, shards: int = 8, per_slot_group: int = 20_0
     unless a cut falls among them.  With fewer documents than shards, some
     shards stay empty.
     """
-    base = written(_points(docs), "points")
+    base = written(_points(docs, most_common), "points")
     points, leaves = base.withColumn("node", F.lit(0)), [shards]
     while max(leaves) > 1:
         extents = {r.node: r for r in points.groupBy("node").agg(
