@@ -18,18 +18,19 @@ Buckets are not expanded into pairs:
    documents are compared by rare shingles: under any fixed order of shingles,
    two sets as similar as asked share one of their first few.  Frequent
    shingles come last in the order, so few pairs remain, and only pairs
-   between different groups are compared.
+   between different groups are compared.  Pairs whose rarest
+   shingles show that too few are shared are dropped before texts are read.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import components
@@ -121,64 +122,18 @@ def _count_cells(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.Dat
 
 def _prefixes(batches: Iterator[pd.DataFrame], width: int, percent: int,
               counts) -> Iterator[pd.DataFrame]:
-    """Each document's rarest shingles, rarest first, as many as the deepest level looks at."""
+    """Each document's rarest shingles, rarest first: similar sets share one."""
     for batch in batches:
         sizes, firsts = [], []
         for text in batch["text"]:
             s = shingle_set(text, width)
-            first = s.size - math.ceil(s.size * percent / 100) + width + 1
+            first = s.size - math.ceil(s.size * percent / 100) + 1
             order = np.lexsort((s, counts.value[_cells(s)]))[:first]
             sizes.append(s.size)
             firsts.append(s[order].astype(np.int64))
         yield batch[["doc_id", "component"]].assign(n=sizes, rare=firsts)
 
 
-def _needed(percent: int) -> Column:
-    """The least number of shingles that a set shares with any similar one."""
-    return F.ceil(F.col("n") * percent / 100)
-
-
-def _tail(after: Column, level: int, percent: int) -> Column:
-    """How many places after ``after`` may hold the ``level``-th shared shingle."""
-    return F.col("n") - _needed(percent) + level - 1 - after
-
-
-def _grouped(entries: DataFrame, level: int, levels: int, percent: int) -> DataFrame:
-    """Entries whose key several components share, with the largest one and whether to split the key.
-
-    A key is split by the next shared shingle if that makes far fewer rows
-    than there are pairs to compare, and if all its sets must share that many.
-    """
-    sizes = entries.groupBy("key", "component").agg(
-        F.count("*").alias("size"), F.min(_needed(percent)).alias("needed"), F.sum(_tail(F.col("place"), level + 1, percent)).alias("rows"))
-    keys = sizes.groupBy("key").agg(
-        F.count("*").alias("groups"), F.sum("size").alias("all"), F.max("size").alias("most"),
-        F.sum("rows").alias("rows"), F.min("needed").alias("needed"), F.max_by("component", F.struct("size", "component")).alias("main"))
-    split = ((F.col("all") - F.col("most")) * F.col("all") > 4 * F.col("rows")) & (F.col("needed") > level)
-    keys = keys.where("groups > 1").select(
-        "key", "main", (split if level < levels else F.lit(False)).alias("split"))
-    return entries.join(keys, "key")
-
-
-def _pairs(entries: DataFrame, level: int, percent: int) -> DataFrame:
-    """Pairs of documents that share a key but not a component.
-
-    A key's largest component is paired only with the key's other documents,
-    so a shingle that one huge group shares costs no more than its group.  At
-    the ``level``-th shingle that two sets share, what follows in the shorter
-    rest must still be enough for the overlap that ``percent`` asks for.
-    """
-    x = entries.where("component <> main").alias("x")
-    y = entries.alias("y")
-    rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    close = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) \
-        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) \
-        & ((100 + percent) * (rest + level - 1) >= percent * (F.col("x.n") + F.col("y.n"))) \
-        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-    return x.join(y, close).select(F.least("x.doc_id", "y.doc_id").alias("a"),
-                                   F.greatest("x.doc_id", "y.doc_id").alias("b"))
-
-
 def _enough_shared(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose rarest shingles already show that too few are shared.
 
@@ -193,29 +148,32 @@ def _enough_shared(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataF
         (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def _across(prefixes: DataFrame, levels: int, percent: int) -> DataFrame:
+def _across(prefixes: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different components that may be similar enough.
 
-    Two similar sets share one of their rarest shingles.  Where very many
-    documents share one, as pages of one template do, they are keyed by the
-    first two shared shingles instead, then by three, up to ``levels``: similar
-    sets share these too, in the same order, and few others do.
+    Similar sets share one of their rarest shingles.  A shingle's largest
+    component is paired only with its other documents, so a shingle that one
+    huge group shares costs no more than its group.  At the first shingle that
+    two sets share, what follows in the shorter rest must still be enough for
+    the overlap that ``percent`` asks for.
     """
-    entries = prefixes.select("doc_id", "component", "n", F.posexplode(
-        F.slice("rare", F.lit(1), _tail(F.lit(-1), 1, percent).cast("int"))).alias("place", "key"))
-    found = []
-    for level in range(1, levels + 1):
-        entries = written(_grouped(entries, level, levels, percent), "rare-shingles")
-        found.append(_pairs(entries.where("not split"), level, percent))
-        split = entries.where("split")
-        if split.isEmpty():
-            break
-        after = F.slice("rare", F.col("place") + 2, _tail(F.col("place"), level + 1, percent).cast("int"))
-        entries = split.select("doc_id", "key", "place").join(prefixes, "doc_id").select(
-            "doc_id", "component", "n", "key", "place", F.posexplode(after).alias("i", "next")).select(
-            "doc_id", "component", "n", (F.col("place") + 1 + F.col("i")).alias("place"),
-            F.xxhash64("key", "next").alias("key"))
-    return _enough_shared(reduce(DataFrame.union, found).distinct(), prefixes, percent)
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    rare = written(prefixes.select("doc_id", "component", "n", F.posexplode(
+        F.slice("rare", F.lit(1), first.cast("int"))).alias("place", "key")), "rare-shingles")
+    sizes = rare.groupBy("key", "component").count()
+    main = sizes.groupBy("key").agg(F.count("*").alias("groups"),
+                                    F.max_by("component", F.struct("count", "component")).alias("main"))
+    rare = rare.join(main.where("groups > 1"), "key")
+    x = rare.where("component <> main").alias("x")
+    y = rare.alias("y")
+    close = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) \
+        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) \
+        & ((100 + percent) * F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+           >= percent * (F.col("x.n") + F.col("y.n"))) \
+        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
+    pairs = x.join(y, close).select(F.least("x.doc_id", "y.doc_id").alias("a"),
+                                    F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+    return _enough_shared(pairs, prefixes, percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -261,7 +219,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     prefixes = written(left.mapInPandas(
         partial(_prefixes, width=width, percent=percent, counts=spark.sparkContext.broadcast(counts)),
         "doc_id long, component long, n long, rare array<long>"), "prefixes")
-    more = _links(_across(prefixes, width + 1, percent), texts, width, percent)
+    more = _links(_across(prefixes, percent), texts, width, percent)
     groups = components(links.union(more))
 
     member = classes.select(*same, "a").join(groups, F.col("a") == F.col("node"), "left").select(
