@@ -43,12 +43,15 @@ def _peaks(batches: Iterator[pd.DataFrame], threshold: float, drop: float) -> It
             pos = np.asarray(line.pos)
             for top, first, last in supported_peaks(np.asarray(line.lod), threshold, drop):
                 inside = pos[first:last + 1]
+                below, above = pos[pos < inside.min()], pos[pos > inside.max()]
                 rows.append((line.dataset_id, line.gene_id, line.chr, line.marker_ord[top], pos[top], line.lod[top],
-                             inside.min(), inside.max(), inside.size))
-        yield pd.DataFrame(rows, columns=[*LINE, "marker_ord", "pos", "lod", "ci_lo", "ci_hi", "n_markers"])
+                             inside.min(), inside.max(), inside.size,
+                             below.max() if below.size else None, above.min() if above.size else None))
+        yield pd.DataFrame(rows, columns=[*LINE, "marker_ord", "pos", "lod", "ci_lo", "ci_hi", "n_markers",
+                                          "region_lo", "region_hi"]).astype(object)
 
 
-def qtl_intervals(lod_scores: DataFrame, markers: DataFrame, threshold: float = 6.0, drop: float = 1.5,
+def qtl_regions(lod_scores: DataFrame, markers: DataFrame, threshold: float = 6.0, drop: float = 1.5,
                   broadcast: bool = True) -> DataFrame:
     """Every peak of every gene with a score of ``threshold`` or more, and its support interval.
 
@@ -58,7 +61,8 @@ def qtl_intervals(lod_scores: DataFrame, markers: DataFrame, threshold: float =
     lower; it is a peak if it is the best of its interval (the first in map
     order on ties).  Returns the marker with its ``chr``, ``pos`` in Mb and
     ``lod``, the interval's smallest and largest position ``ci_lo`` and
-    ``ci_hi``, and ``n_markers`` in it.
+    ``ci_hi``, and ``n_markers`` in it.  ``region_lo`` and ``region_hi`` are the
+    nearest scored positions outside, null if there is none.
 
     Most genes have no such score on most chromosomes.  Only the lines that have
     one are shuffled, so a task holds one gene's scores on one chromosome.
@@ -71,7 +75,14 @@ def qtl_intervals(lod_scores: DataFrame, markers: DataFrame, threshold: float =
     found = lines.select(*LINE, "line.marker_ord", "line.pos", "line.lod").mapInPandas(
         partial(_peaks, threshold=threshold, drop=drop),
         "dataset_id string, gene_id string, chr string, marker_ord long, pos double, lod double, "
-        "ci_lo double, ci_hi double, n_markers long")
+        "ci_lo double, ci_hi double, n_markers long, region_lo double, region_hi double")
     names = markers.select("marker_ord", "marker_id")
     return found.join(F.broadcast(names) if broadcast else names, "marker_ord").select(
-        "dataset_id", "gene_id", "marker_id", "chr", "pos", "lod", "ci_lo", "ci_hi", "n_markers")
+        "dataset_id", "gene_id", "marker_id", "chr", "pos", "lod", "ci_lo", "ci_hi", "n_markers",
+        "region_lo", "region_hi")
+
+
+def qtl_intervals(lod_scores: DataFrame, markers: DataFrame, threshold: float = 6.0, drop: float = 1.5,
+                  broadcast: bool = True) -> DataFrame:
+    """The peaks of :func:`qtl_regions` with their support intervals only."""
+    return qtl_regions(lod_scores, markers, threshold, drop, broadcast).drop("region_lo", "region_hi")

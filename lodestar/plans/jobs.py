@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators import candidates as C
 from lodestar.operators import effects as E
 from lodestar.operators import genes as G
 from lodestar.operators import intervals as I
@@ -18,6 +19,7 @@ from lodestar.operators import mediation as D
 from lodestar.operators import peaks as P
 from lodestar.operators import permutations as T
 from lodestar.operators import quality as Q
+from lodestar.operators import replication as RP
 from lodestar.operators import scan as SC
 from lodestar.operators import scores as S
 from lodestar.operators import summaries as R
@@ -148,6 +150,23 @@ def qtl_intervals(spark: SparkSession, root: str, threshold: float = 6.0, drop:
     return I.qtl_intervals(inp.table("lod_scores"), inp.markers, threshold, drop, inp.small_markers)
 
 
+def candidate_genes(spark: SparkSession, root: str, threshold: float = 6.0, drop: float = 1.5,
+                    unit: str = "auto") -> DataFrame:
+    """The annotated genes in every eQTL's support region, with their own local eQTL there."""
+    inp = Inputs(spark, root, unit)
+    peaks = I.qtl_regions(inp.table("lod_scores"), inp.markers, threshold, drop, inp.small_markers)
+    votes = G.start_votes(G.distinct_annotations(scanned_genes(spark, root)), unit)
+    return C.candidate_genes(peaks, C.gene_spans(inp.table("gene_annot"), votes), local_peak(spark, root, unit=unit))
+
+
+def replicate_peaks(spark: SparkSession, root: str, window_size: float = P.DEFAULT_WINDOW,
+                    unit: str = "auto") -> DataFrame:
+    """Every dataset's local and distal peaks looked up in all other datasets that scored the gene."""
+    inp = Inputs(spark, root, unit)
+    anchors = RP.peak_anchors(_peaks(spark, root, ("local", "distal"), window_size, unit))
+    return RP.replicate_peaks(inp.table("lod_scores"), inp.markers, anchors, window_size, inp.small_markers)
+
+
 def flatten_map(spark: SparkSession, root: str) -> DataFrame:
     """One row per marker of the nested map, in map order."""
     return M.flatten_map(read_table(spark, root, "marker_map"))
