@@ -8,7 +8,8 @@ from tests.oracle import assert_same
 
 ODD_CHECKED = ["gene_peaks", "gene_peaks_ext", "validate_lod_scores", "validate_prior_peaks",
                "validate_gene_annot", "read_prior_peaks", "distinct_annotations", "max_peak",
-               "lod_score_coverage", "quarantine_lod_scores", "quarantine_prior_peaks"]
+               "lod_score_coverage", "quarantine_lod_scores", "quarantine_prior_peaks",
+               "candidate_genes", "replicate_peaks"]
 
 
 @pytest.mark.parametrize("name", available())
