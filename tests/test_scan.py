@@ -232,3 +232,27 @@ def test_loco_keeps_markers_without_a_kinship_matrix(spark, worked):
     rows = {r["marker_id"]: r["lod"] for r in SC.scan(
         expr, geno.union(other), cov, kin.union(left_out), markers, mode="mixed", loco=True).collect()}
     assert rows["mk"] > 0 and rows["m2"] is None
+
+
+def test_gene_blocks_travel_without_eigenvectors(spark, worked):
+    """Genes that lack different mice share one rotation, and their scores equal fits without those mice."""
+    _, geno, cov, kin = worked
+    values = np.random.default_rng(2).normal(size=(8, 8))
+    expr = [("D", f"s{i + 1}", f"g{g}", g, None if i == g else float(values[g, i])) for g in range(8) for i in range(8)]
+    frame = spark.createDataFrame(expr, GENE_EXPRESSION)
+    fitted, _ = SC.fitted_genes(frame, geno, cov, kin, mode="mixed", factors=())
+    assert sum(r["ut"] is not None for r in fitted.collect()) == 1
+    h2 = {r["gene_id"]: (r["h2"], r["n"]) for r in SC.heritabilities(fitted).collect()}
+    lods = {r["gene_id"]: r["lod"] for r in SC.scan(frame, geno, cov, kin, mode="fixed", h2=0.4, factors=()).collect()}
+    K = np.array([[0.5 if i == j else (0.25 if i // 2 == j // 2 else 0.0) for j in range(8)] for i in range(8)])
+    probs = {r["sample_id"]: r["probs"] for r in geno.collect()}
+    for g in range(8):
+        used = [i for i in range(8) if i != g]
+        y, X, k = values[g, used], np.ones((7, 1)), K[np.ix_(used, used)]
+        grid = np.linspace(0, 1, 2001)
+        assert h2[f"g{g}"] == (pytest.approx(grid[np.argmax([_reml(y, X, k, h) for h in grid])], abs=6e-4), 7)
+        half = np.linalg.inv(np.linalg.cholesky(0.8 * k + 0.6 * np.eye(7)))
+        G = np.array([probs[f"s{i + 1}"] for i in used])
+        rss = [((half @ y - half @ A @ np.linalg.lstsq(half @ A, half @ y, rcond=None)[0]) ** 2).sum()
+               for A in (X, np.column_stack([X, G]))]
+        assert lods[f"g{g}"] == pytest.approx(3.5 * np.log10(rss[0] / rss[1]), abs=1e-8)
