@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from lodestar.operators import scan as SC
+from lodestar.operators.linalg import scan_lods
 from lodestar.plans import jobs
 from lodestar.schemas import GENE_EXPRESSION, GENOPROBS, KINSHIP, MOUSE_COVARIATES
 
@@ -156,7 +157,7 @@ def test_heritability_maximizes_restricted_likelihood(spark, worked):
 @pytest.mark.parametrize("n,m,a,g,p", [(40, 30, 8, 5, 2), (12, 50, 3, 3, 1), (9, 20, 8, 4, 3)])
 def test_block_scan_equals_per_trait_fit(weighted, n, m, a, g, p):
     """Scoring a block of traits at once gives each trait's own least-squares LODs."""
-    from lodestar.operators.linalg import scan_block_lods, scan_lods
+    from lodestar.operators.linalg import scan_block_lods
 
     rng = np.random.default_rng(n * m + a)
     G = rng.dirichlet(np.ones(a), size=(m, n))
@@ -198,6 +199,15 @@ def test_marker_blocks_are_dense_complete_and_floored(spark):
     assert np.allclose(seen["m042"][3], [0.75, 0.25])
 
 
+def test_marker_blocks_do_not_shrink_with_more_mice(spark, monkeypatch):
+    """Every block meets each dataset's eigenvectors, so the floor holds above the block's usual size."""
+    monkeypatch.setattr(SC, "TARGET_BLOCK_VALUES", 64)
+    geno = spark.createDataFrame([(f"m{k:02d}", f"s{s}", [0.5, 0.5]) for k in range(40) for s in range(4)], GENOPROBS)
+    gidx = spark.createDataFrame([(f"s{s}", s) for s in range(4)], "sample_id string, gidx int")
+    _, index = SC._marker_blocks(geno, gidx, None, 4, None, min_blocks=50, min_size=10)
+    assert index.count() == 4
+
+
 @pytest.mark.parametrize("mode", ["ols", "fixed", "mixed"])
 def test_gene_without_values_has_null_scores(spark, worked, mode):
     expr, geno, cov, kin = worked
