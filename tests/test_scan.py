@@ -208,6 +208,19 @@ def test_marker_blocks_do_not_shrink_with_more_mice(spark, monkeypatch):
     assert index.count() == 4
 
 
+def test_regression_leaves_out_mice_without_a_value():
+    """Genes with sample sets of their own need no covariate for the mice they lack."""
+    rng = np.random.default_rng(4)
+    Y, probs = rng.normal(size=(6, 20)), rng.dirichlet(np.ones(3), size=(5, 20))
+    Y[np.arange(6), np.arange(6)] = np.nan
+    mice = SC._Mice(np.arange(20), np.column_stack([np.ones(20), np.arange(20) % 2]))
+    mice.own_covariates = None
+    found = SC._Genotypes(mice, probs).lods(Y, np.zeros(6))
+    for g, row in enumerate(Y):
+        used = np.flatnonzero(~np.isnan(row))
+        assert np.allclose(found[g], scan_lods(row[used], mice.x[used], probs[:, used]))
+
+
 @pytest.mark.parametrize("mode", ["ols", "fixed", "mixed"])
 def test_gene_without_values_has_null_scores(spark, worked, mode):
     expr, geno, cov, kin = worked
