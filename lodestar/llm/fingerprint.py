@@ -1,8 +1,7 @@
 """Document fingerprints from improbable byte windows in chained Bloom filters.
 
-A fingerprint must survive edits, so candidate windows start where the text
-itself says so (a hash of four bytes), not at fixed offsets.  Each window gets
-the entropy of its bytes.  Ordinary prose has entropies close together, so a
+A fingerprint must survive edits, so a window starts at every byte, not at fixed
+offsets.  Each window gets the entropy of its bytes.  Ordinary prose has entropies close together, so a
 window's rank is how far its entropy lies from there; windows of almost one
 byte are weak and never chosen.  The rarest window of each neighbourhood is a
 feature.  Features go into a chain of small Bloom filters, and two chains are
@@ -22,29 +21,48 @@ from pyspark.sql import functions as F
 from lodestar.llm.shingles import scramble
 
 WINDOW = 64
-STEP_BITS = 3          # one start in eight, on average
-NEIGHBOURS = 4
+NEIGHBOURS = 32        # windows in a row, a power of two
 TYPICAL_ENTROPY = 3.9  # bits per byte of a 64-byte window of prose
 LEAST_ENTROPY = 1.0
 FILTER_BITS = 2048
 PROBES = 5
 PER_FILTER = 128
-BLOCK = 4096           # windows ranked at a time
+BLOCK = 1 << 16        # windows ranked at a time
 GROUP_CHARS = 1 << 20  # short texts are looked at together, up to this length
 
-_PLOGP = np.array([0.0] + [-n / WINDOW * np.log2(n / WINDOW) for n in range(1, WINDOW + 1)])
+# In whole numbers, so that sums are exact wherever a window stands.
+_ONE = 2.0 ** 50
+_PLOGP = np.rint([0.0] + [-n / WINDOW * np.log2(n / WINDOW) * _ONE for n in range(1, WINDOW + 1)]).astype(np.int64)
+_SPREAD = 4 * BLOCK
+
+_BYTES = scramble(np.arange(1, 257, dtype=np.uint64))
+_FACTOR = 0x9E3779B97F4A7C15
+_POWERS, _INVERSES = (np.cumprod(np.full(BLOCK + WINDOW, f, dtype=np.uint64))
+                      for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
 
 _SHIFTS = np.arange(0, 11 * PROBES, 11, dtype=np.uint64)
 
 
-def _entropy(rows: np.ndarray) -> np.ndarray:
-    """Entropy of the bytes of each row of ``WINDOW`` bytes."""
-    rows = np.sort(rows.astype(np.uint32), axis=1)  # wide numbers are sorted several at a time
-    ends = np.ones(rows.shape, dtype=bool)
-    np.not_equal(rows[:, 1:], rows[:, :-1], out=ends[:, :-1])
-    at = np.flatnonzero(ends)
-    first = np.cumsum(np.count_nonzero(ends, axis=1)[:-1])
-    return np.add.reduceat(_PLOGP[np.diff(at, prepend=-1)], np.concatenate([[0], first]))
+def _entropy(raw: np.ndarray) -> np.ndarray:
+    """Entropy of the bytes of every window of ``raw``.
+
+    From one window to the next one byte leaves and one enters.  How often each
+    of them is in its window follows from the places of equal bytes.
+    """
+    order, at = np.argsort(raw, kind="stable"), np.arange(raw.size)
+    places = raw[order].astype(np.int64) * _SPREAD + order
+    ahead, behind = np.empty_like(at), np.empty_like(at)
+    ahead[order] = np.searchsorted(places, places + WINDOW) - at
+    behind[order] = at + 1 - np.searchsorted(places, places - WINDOW + 1)
+    entropy = np.cumsum(_PLOGP[behind] - _PLOGP[behind - 1])[WINDOW - 1:]
+    entropy[1:] += np.cumsum(_PLOGP[ahead - 1] - _PLOGP[ahead])[:raw.size - WINDOW]
+    return entropy / _ONE
+
+
+def _hashes(raw: np.ndarray) -> np.ndarray:
+    """Hash of every window of ``raw``, whatever stands before it."""
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTES[raw] * _POWERS[:raw.size])])
+    return scramble((sums[WINDOW:] - sums[:-WINDOW]) * _INVERSES[:raw.size - WINDOW + 1])
 
 
 def _digest(data: bytes) -> np.ndarray:
@@ -52,25 +70,22 @@ def _digest(data: bytes) -> np.ndarray:
 
 
 def candidates(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text: start, rank (lower is rarer) and hash of the windows that may become features."""
+    """For each text: start, rank (lower is rarer) and hash of all its windows."""
     raw = np.frombuffer(b"".join(texts), dtype=np.uint8)
     ends = np.cumsum([len(t) for t in texts])
-    last = max(0, raw.size - WINDOW + 1)
-    wide = raw.astype(np.uint32)
-    four = wide[:last] | wide[1:last + 1] << 8 | wide[2:last + 2] << 16 | wide[3:last + 3] << 24
-    starts = np.flatnonzero(four * np.uint32(0x9E3779B1) < np.uint32(1 << 32 - STEP_BITS))
-    starts = starts[starts + WINDOW <= ends[np.searchsorted(ends, starts, side="right")]]
-    rank, hashes = np.zeros(starts.size), np.zeros(starts.size, dtype=np.uint64)
-    for at in range(0, starts.size, BLOCK):
-        part = slice(at, at + BLOCK)
-        rows = np.lib.stride_tricks.sliding_window_view(raw, WINDOW)[starts[part]]
-        entropy = _entropy(rows)
-        rank[part] = np.where(entropy < LEAST_ENTROPY, np.inf, -np.abs(entropy - TYPICAL_ENTROPY))
-        for word in np.ascontiguousarray(rows.view(np.uint64).T):
-            hashes[part] = scramble(hashes[part] + word)
-    cuts = np.searchsorted(starts, ends).tolist()
-    return [(starts[i:j] - (end - len(text)), rank[i:j], hashes[i:j])
-            for text, end, i, j in zip(texts, ends.tolist(), [0, *cuts], cuts)]
+    size = max(0, raw.size - WINDOW + 1)
+    rank, hashes = np.zeros(size), np.zeros(size, dtype=np.uint64)
+    for at in range(0, size, BLOCK):
+        part = raw[at:at + BLOCK + WINDOW - 1]
+        entropy = _entropy(part)
+        rank[at:at + BLOCK] = np.where(entropy < LEAST_ENTROPY, np.inf, -np.abs(entropy - TYPICAL_ENTROPY))
+        hashes[at:at + BLOCK] = _hashes(part)
+    found = []
+    for text, end in zip(texts, ends.tolist()):
+        first = end - len(text)
+        own = slice(first, max(first, end - WINDOW + 1))
+        found.append((np.arange(own.stop - first), rank[own], hashes[own]))
+    return found
 
 
 def across(data: bytes, cut: int) -> bytes:
@@ -95,11 +110,14 @@ def features(data: bytes, found: tuple) -> np.ndarray:
     _, rank, hashes = found
     if rank.size == 0:
         return _digest(data[:WINDOW]) if data else hashes
-    padded = np.full(rank.size + NEIGHBOURS - 1, np.inf)
-    padded[:rank.size] = rank
-    near = np.array([padded[i:i + rank.size] for i in range(NEIGHBOURS)]).argmin(axis=0)
+    # The rarest of 1, 2, 4 ... windows from each on; of equal ones the first.
+    rarest, step = np.arange(rank.size), 1
+    while step < min(NEIGHBOURS, rank.size):
+        here, later = rarest[:-step], rarest[step:]
+        rarest = np.concatenate([np.where(rank[later] < rank[here], later, here), rarest[-step:]])
+        step *= 2
     chosen = np.zeros(rank.size, dtype=bool)
-    chosen[np.arange(rank.size) + near] = True
+    chosen[rarest] = True
     strong = hashes[chosen & (rank < np.inf)]
     return np.array(list(dict.fromkeys(strong.tolist())) or hashes[:1], dtype=np.uint64)
 

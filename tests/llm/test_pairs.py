@@ -159,7 +159,7 @@ def test_candidates_rank_windows_by_entropy():
     for at, found in zip(starts.tolist(), rank.tolist()):
         entropy = plain_entropy(data[at:at + 64])
         assert found == (math.inf if entropy < 1 else pytest.approx(-abs(entropy - 3.9)))
-    assert len(data) / 12 < starts.size < len(data) / 5
+    assert starts.tolist() == list(range(len(data) - 63))
 
 
 @pytest.mark.parametrize("first,second", [(0, 500), (3, 40), (63, 64), (64, 63), (700, 0), (900, 800)])
