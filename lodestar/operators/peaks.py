@@ -105,31 +105,45 @@ class PeakPlan:
         self.dimension = rows
         self.row_key = [c for c in rows.columns]
 
-    def facts(self, lod_scores: DataFrame) -> DataFrame:
-        """Scores with their marker's position and each of their gene's rows (map-side joins)."""
+    def facts(self, lod_scores: DataFrame, dimension: DataFrame, key: list[str]) -> DataFrame:
+        """``key``, score, map order, position and conditions of each score and row of its gene (map-side joins).
+
+        The aggregation sorts these rows, so they hold nothing else.
+        """
         m = F.broadcast(self.markers) if self.broadcast_markers else self.markers
-        dim = F.broadcast(self.dimension) if self.broadcast_genes else self.dimension
-        return clean_scores(lod_scores).join(m, "marker_id", "left").join(dim, GENE_KEY)
+        dim = F.broadcast(dimension) if self.broadcast_genes else dimension
+        return clean_scores(lod_scores).join(m, "marker_id", "left").join(dim, GENE_KEY).select(
+            *key, "lod", "marker_ord", "pos", *self.conditions())
 
-    def aggregations(self) -> list[Column]:
+    def conditions(self) -> list[Column]:
+        """Whether a marker lies in each of the row's windows (``in_``) and is its nearest one (``hit``)."""
         chr_, pos = F.col("chr"), F.col("pos")
+        found = []
+        for i in range(len(self.scales)):
+            if self.need_regions:
+                found.append(within_window(chr_, pos, F.col("chr_gene"), F.col(f"lo{i}"), F.col(f"hi{i}"))
+                             .alias(f"in_{i}"))
+            if self.want_near:
+                found.append(((F.col("marker_id") == F.col(f"near{i}_id")) & pos.isNotNull()).alias(f"hit{i}"))
+        for name in self.ext:
+            found.append(within_window(chr_, pos, F.col(PRIOR_ANCHORS[name][0]), F.col(f"{name}_lo"),
+                                       F.col(f"{name}_hi")).alias(f"in_{name}"))
+        return found
+
+    def aggregations(self) -> list[Column]:
         aggs = []
         if self.need_regions:
             for i in range(len(self.scales)):
-                inside = within_window(chr_, pos, F.col("chr_gene"), F.col(f"lo{i}"), F.col(f"hi{i}"))
-                aggs.append(best_of(inside).alias(f"local{i}"))
-                aggs.append(best_of(~inside).alias(f"distal{i}"))
+                aggs.append(best_of(F.col(f"in_{i}")).alias(f"local{i}"))
+                aggs.append(best_of(~F.col(f"in_{i}")).alias(f"distal{i}"))
         if "max" in self.peaks and not self.derive_max:
             aggs.append(best_of(F.lit(True)).alias("max"))
         for name in self.ext:
-            chr_col, _ = PRIOR_ANCHORS[name]
-            inside = within_window(chr_, pos, F.col(chr_col), F.col(f"{name}_lo"), F.col(f"{name}_hi"))
-            aggs.append(best_of(inside).alias(name))
+            aggs.append(best_of(F.col(f"in_{name}")).alias(name))
         if self.want_near:
             for i in range(len(self.scales)):
-                hit = (F.col("marker_id") == F.col(f"near{i}_id")) & pos.isNotNull()
-                aggs.append(F.max(F.when(hit, F.lit(True))).alias(f"nhit{i}"))
-                aggs.append(F.max(F.when(hit, F.col("lod"))).alias(f"nlod{i}"))
+                aggs.append(F.max(F.when(F.col(f"hit{i}"), F.lit(True))).alias(f"nhit{i}"))
+                aggs.append(F.max(F.when(F.col(f"hit{i}"), F.col("lod"))).alias(f"nlod{i}"))
         return aggs
 
     def _by_order(self) -> DataFrame:
@@ -157,11 +171,20 @@ class PeakPlan:
         sort the struct aggregates need compares longs first.
         """
         key = self.row_key
-        return (self.facts(lod_scores)
+        return (self.facts(lod_scores, self.dimension, key)
                 .groupBy(F.xxhash64(*key).alias("_h"), *key)
                 .agg(*self.aggregations()).drop("_h"))
 
-    per_gene = per_row
+    def stored_per_row(self, lod_scores: DataFrame) -> DataFrame:
+        """:meth:`per_row`, written to the checkpoint folder.
+
+        The dimension is written first with a number for each row.  Scores are
+        sorted and grouped by that number alone, which takes a fraction of the
+        memory that the row itself would.
+        """
+        rows = materialized(self.dimension.withColumn("_row", F.monotonically_increasing_id()))
+        best = self.facts(lod_scores, rows, ["_row"]).groupBy("_row").agg(*self.aggregations())
+        return materialized(best.join(rows, "_row").drop("_row"))
 
     def finish(self, per_row: DataFrame) -> DataFrame:
         """Annotation rows of scanned genes with the unit vote applied and peaks chosen."""
@@ -244,7 +267,7 @@ def peak_summary(lod_scores: DataFrame, markers: DataFrame, annotations: DataFra
     plan = PeakPlan(markers, annotations, peaks=peaks, window_size=window_size, unit=unit,
                     broadcast_markers=broadcast_markers, broadcast_genes=broadcast_genes)
     # One row per annotation row: small, and read three times by ``finish``.
-    return plan.finish(materialized(plan.per_row(lod_scores)))
+    return plan.finish(plan.stored_per_row(lod_scores))
 
 
 def max_peak(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True) -> DataFrame:

@@ -1,7 +1,10 @@
 """The worked peak example and its variations, checked cell by cell."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lodestar.operators.genes import distinct_annotations
+from lodestar.operators.peaks import PeakPlan
 from lodestar.plans import jobs
 from tests.tables import annot_rows, lod_rows, prior_rows, scaled_map, write_tables
 
@@ -19,6 +22,15 @@ def run(spark, tmp_path, fn=jobs.gene_peaks, map_rows=None, lods=None, annot=Non
     return fn(spark, write_tables(spark, tmp_path, **tables), **kw)
 
 
+def test_sorted_scores_carry_no_text(spark, tmp_path):
+    """Scores are grouped by the number of their gene's row, so a task's sort holds numbers only."""
+    inp = jobs.Inputs(spark, write_tables(spark, tmp_path, marker_map=scaled_map(), lod_scores=lod_rows(),
+                                          gene_annot=annot_rows()))
+    plan = PeakPlan(inp.markers, distinct_annotations(inp.table("gene_annot")))
+    rows = plan.dimension.withColumn("_row", F.monotonically_increasing_id())
+    assert "string" not in dict(plan.facts(inp.table("lod_scores"), rows, ["_row"]).dtypes).values()
+
+
 def test_base_case(spark, tmp_path):
     df = run(spark, tmp_path)
     rows = {r["gene_id"]: r for r in df.collect()}
