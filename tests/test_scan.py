@@ -208,6 +208,23 @@ def test_marker_blocks_do_not_shrink_with_more_mice(spark, monkeypatch):
     assert index.count() == 4
 
 
+def test_heritabilities_are_fitted_a_few_genes_at_a_time(monkeypatch):
+    """Each gene brings covariates for the mice it lacks, so their number bounds the memory of a fit."""
+    rng, sizes = np.random.default_rng(5), []
+    values, place = rng.normal(size=(40, 50)), np.arange(50)
+    genes = [{"gene_id": f"g{g}", "yidx": np.delete(place, g), "yval": np.delete(row, g)}
+             for g, row in enumerate(values)]
+    lam, vectors = np.linalg.eigh(np.cov(rng.normal(size=(50, 80))))
+    mice = SC._Mice(place, np.ones((50, 1)), vectors.T, lam)
+    whole = SC.reml_h2(mice.rotated(np.array([np.where(place == g, 0, row - np.delete(row, g).mean())
+                                              for g, row in enumerate(values)]).T),
+                       mice.own_covariates(place != np.arange(40)[:, None]), lam)
+    fit = SC.reml_h2
+    monkeypatch.setattr(SC, "reml_h2", lambda y, x, lam: sizes.append(y.shape[1]) or fit(y, x, lam))
+    assert np.allclose(SC._fit_block(mice, genes, "mixed", 0.5, place)[1], whole, atol=1e-6)
+    assert sum(sizes) == 40 and max(sizes) <= 16
+
+
 def test_regression_leaves_out_mice_without_a_value():
     """Genes with sample sets of their own need no covariate for the mice they lack."""
     rng = np.random.default_rng(4)
