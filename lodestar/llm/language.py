@@ -188,7 +188,8 @@ def predictor(spark: SparkSession, model: PieceModel | None) -> Callable[[Column
                                 "score": np.where(known, 1 / share.sum(axis=1), 0.0),
                                 "explained": explained})
 
-    return predict if model else lambda text: F.struct(
+    # Spark may repeat a deterministic call for a filter on its result, with a second Python worker in each task.
+    return predict.asNondeterministic() if model else lambda text: F.struct(
         F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("explained"))
 
 

@@ -54,3 +54,9 @@ def test_languages_are_corrected_and_unknown_ones_dropped(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang for r in known_language(spark, docs, "").collect()}
     assert found == {i: lang for i, (lang, _) in enumerate(texts)}
+
+
+def test_each_text_is_judged_once(spark):
+    rows = [(i, prose(i, 30), "en") for i in range(20)]
+    judged = known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert judged._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
