@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators import scan as SC
 from lodestar.operators.linalg import RANK_TOL, ZERO_RSS, column_basis
+from lodestar.session import materialized
 
 SCHEMA = "dataset_id string, gene_id string, max_id string, n long, effects array<double>"
 
@@ -32,24 +33,25 @@ def least_effects(trait: np.ndarray, design: np.ndarray, genotypes: np.ndarray)
 
 
 def _fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows come sorted by dataset: its mice, if they have a kinship matrix, then its genes at their peaks."""
+    dataset, mice = None, None
     for batch in batches:
         rows = []
-        for block in batch.itertuples(index=False):
-            gidx = np.asarray(block.gidx, dtype=np.int64)
-            n = gidx.size
-            turn = np.asarray(block.ut, dtype=float).reshape(n, -1)
-            spread = np.asarray(block.lam, dtype=float)
-            design = np.asarray(block.xr, dtype=float).reshape(n, -1)
-            genes = {gene: k for k, gene in enumerate(block.gene_ids)}
-            for site in block.sites:
-                k, effects = genes[site["gene_id"]], None
-                h2 = block.h2[k]
-                if site["probs"] is not None and spread.size == n > 0 and not np.isnan(h2):
-                    genotypes = np.asarray(site["probs"], dtype=float).reshape(-1, site["alleles"])[gidx]
-                    weight = 1 / np.sqrt(np.clip(h2 * spread + 1 - h2, 1e-12, None))
-                    effects = least_effects(weight * (turn @ np.asarray(block.ys[k], dtype=float)),
-                                            weight[:, None] * (turn @ design), weight[:, None] * (turn @ genotypes))
-                rows.append((block.dataset_id, site["gene_id"], site["max_id"], n, effects))
+        for rec in batch.itertuples(index=False):
+            if rec.kind == SC.MICE:
+                dataset, mice = rec.dataset_id, SC._Mice(rec.gidx, rec.x, rec.ut, rec.lam)
+                continue
+            effects = None
+            if dataset == rec.dataset_id and rec.probs is not None and not np.isnan(rec.h2):
+                genotypes = np.asarray(rec.probs, dtype=float).reshape(-1, int(rec.alleles))[mice.gidx]
+                trait = np.asarray(rec.y, dtype=float)
+                used = ~np.isnan(trait)
+                if not np.isnan(genotypes[used]).any():
+                    weight = mice.weights(np.array([rec.h2])).T
+                    effects = least_effects(weight[:, 0] * mice.rotated(np.where(used, trait, 0.0)),
+                                            weight * mice.covariates(used),
+                                            weight * mice.rotated(np.nan_to_num(genotypes)))
+            rows.append((rec.dataset_id, rec.gene_id, rec.max_id, int(rec.n), effects))
         yield pd.DataFrame(rows, columns=["dataset_id", "gene_id", "max_id", "n", "effects"])
 
 
@@ -62,15 +64,29 @@ def allele_effects(expression: DataFrame, genoprobs: DataFrame, covariates: Data
     of an expressed gene, with ``n`` used mice and one of the ``effects`` for each
     founder.  Of equally good coefficients the smallest are taken, so they sum to
     zero and a founder that no used mouse carries has none.  ``effects`` is null
-    where the scan has no score.  Each block of genes gets the genotypes of its
-    peaks only.
+    where the scan has no score.  All genes of a dataset share one eigensystem,
+    of which each task takes a copy, and each gene gets the genotypes of its peak.
     """
-    design, gidx = SC.sample_design(expression, genoprobs, covariates, kinship, factors, numerics)
+    parts = SC.tile_partitions(expression.sparkSession)
+    fitted, gidx = SC.fitted_genes(expression, genoprobs, covariates, kinship, mode="mixed", factors=factors,
+                                   numerics=numerics, gene_block=gene_block)
+    fitted = materialized(fitted)
     peaks = peaks.where("max_id is not null")
     vectors = SC.marker_vectors(genoprobs, gidx, peaks.select(F.col("max_id").alias("marker_id")))
-    members = SC.block_members(expression, design, gene_block).join(peaks, ["dataset_id", "gene_id"])
-    sites = members.join(vectors, F.col("max_id") == F.col("marker_id"), "left").groupBy(*SC.BLOCK_KEY).agg(
-        F.collect_list(F.struct("gene_id", "max_id", "alleles", "probs")).alias("sites"))
-    prepared, _ = SC.prepared_blocks(expression, genoprobs, covariates, kinship, mode="mixed", factors=factors,
-                                     numerics=numerics, gene_block=gene_block)
-    return prepared.join(sites, list(SC.BLOCK_KEY)).mapInPandas(_fit, SCHEMA)
+    genes = fitted.where(F.col("kind") == SC.GENES).select(
+        "dataset_id", "h2", "n", "ys", (F.size("ys") / F.size("gene_ids")).cast("int").alias("size"),
+        F.posexplode("gene_ids").alias("k", "gene_id")).select(
+        "dataset_id", "gene_id", F.col("h2")[F.col("k")].alias("h2"), F.col("n")[F.col("k")].alias("n"),
+        F.slice("ys", F.col("k") * F.col("size") + 1, F.col("size")).alias("y"))
+    shares = F.broadcast(fitted.where(F.col("kind") == SC.GENES).groupBy("dataset_id").agg(
+        F.sum(F.size("gene_ids")).alias("_n")).select("dataset_id", F.ceil(
+            F.lit(parts) * F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("shares")))
+    sites = genes.join(peaks, ["dataset_id", "gene_id"]).join(shares, "dataset_id").join(
+        vectors, F.col("max_id") == F.col("marker_id"), "left").select(
+        "dataset_id", F.pmod(F.xxhash64("gene_id"), "shares").alias("share"), F.lit(SC.GENES).alias("kind"),
+        "gene_id", "max_id", "n", "h2", "y", "alleles", "probs")
+    mice = fitted.where(F.col("kind") == SC.MICE).join(shares, "dataset_id").select(
+        "dataset_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"), "kind",
+        "gidx", "x", "ut", "lam")
+    return mice.unionByName(sites, allowMissingColumns=True).repartition(parts, "dataset_id", "share").sortWithinPartitions(
+        "dataset_id", "kind").mapInPandas(_fit, SCHEMA)
