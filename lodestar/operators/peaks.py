@@ -1,9 +1,9 @@
 """Per-gene eQTL peaks from located LOD scores.
 
-The peak summary reads the score table once.  Scores are joined on the map
-side to the marker table and to a per-gene dimension that carries every
-window the gene needs (its cis windows, the anchors of an earlier run and
-its nearest markers), then one grouped aggregation keeps, per gene and per
+The peak summary reads stored scores twice: for the highest scores, then for
+the markers that have them.  Scores are joined on the map side to the marker
+table and to a per-gene dimension that carries every window the gene needs
+(its cis windows, the anchors of an earlier run and its nearest markers), then one grouped aggregation keeps, per gene and per
 kind of peak, only the best marker.  Only those partial winners are
 shuffled.  Everything after the aggregation works on one row per gene; that
 small per-row result is written to the checkpoint folder once, because the
@@ -13,7 +13,7 @@ Gene starts may be stored in bp or Mb, and the rule that decides (a vote
 over the scanned genes of a dataset) is only known after the scores are
 read.  With ``unit="auto"`` the dimension therefore carries the windows for
 both readings and the vote picks one afterwards, instead of reading the
-score table a second time to learn which genes were scanned.
+score table once more to learn which genes were scanned.
 
 Peak semantics: a peak is the highest non-null LOD among mapped markers that
 meet the peak's condition; equal LODs go to the marker with the lowest map
@@ -24,6 +24,9 @@ annotation rows pools its windows: ``local`` is inside any of them,
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,16 +133,18 @@ class PeakPlan:
                                        F.col(f"{name}_hi")).alias(f"in_{name}"))
         return found
 
-    def aggregations(self) -> list[Column]:
-        aggs = []
+    def contests(self) -> dict[str, Column]:
+        """For each partial winner, the condition that its markers meet."""
+        found = {}
         if self.need_regions:
             for i in range(len(self.scales)):
-                aggs.append(best_of(F.col(f"in_{i}")).alias(f"local{i}"))
-                aggs.append(best_of(~F.col(f"in_{i}")).alias(f"distal{i}"))
+                found[f"local{i}"], found[f"distal{i}"] = F.col(f"in_{i}"), ~F.col(f"in_{i}")
         if "max" in self.peaks and not self.derive_max:
-            aggs.append(best_of(F.lit(True)).alias("max"))
-        for name in self.ext:
-            aggs.append(best_of(F.col(f"in_{name}")).alias(name))
+            found["max"] = F.lit(True)
+        return found | {name: F.col(f"in_{name}") for name in self.ext}
+
+    def aggregations(self) -> list[Column]:
+        aggs = [best_of(condition).alias(name) for name, condition in self.contests().items()]
         if self.want_near:
             for i in range(len(self.scales)):
                 aggs.append(F.max(F.when(F.col(f"hit{i}"), F.lit(True))).alias(f"nhit{i}"))
@@ -175,16 +180,30 @@ class PeakPlan:
                 .groupBy(F.xxhash64(*key).alias("_h"), *key)
                 .agg(*self.aggregations()).drop("_h"))
 
-    def stored_per_row(self, lod_scores: DataFrame) -> DataFrame:
+    def stored_per_row(self, lod_scores: DataFrame, reread: bool = True) -> DataFrame:
         """:meth:`per_row`, written to the checkpoint folder.
 
-        The dimension is written first with a number for each row.  Scores are
-        sorted and grouped by that number alone, which takes a fraction of the
-        memory that the row itself would.
+        The dimension is written first with a number for each row, by which
+        scores are grouped.  Choosing among equal scores by map order sorts the
+        scores.  With ``reread`` a first pass finds each row's highest scores,
+        which needs no sort, and only scores that reach them are sorted.
         """
         rows = materialized(self.dimension.withColumn("_row", F.monotonically_increasing_id()))
-        best = self.facts(lod_scores, rows, ["_row"]).groupBy("_row").agg(*self.aggregations())
-        return materialized(best.join(rows, "_row").drop("_row"))
+        if not reread:
+            best = self.facts(lod_scores, rows, ["_row"]).groupBy("_row").agg(*self.aggregations())
+            return materialized(best.join(rows, "_row").drop("_row"))
+        contests = self.contests()
+        tops = [f"top_{name}" for name in contests]
+        highest = self.facts(lod_scores, rows, ["_row"]).groupBy("_row").agg(F.lit(True).alias("_scored"), *[
+            F.max(F.when(condition & F.col("pos").isNotNull(), F.col("lod"))).alias(f"top_{name}")
+            for name, condition in contests.items()])
+        rows = materialized(rows.join(highest, "_row").drop("_scored"))
+        reached = [condition & (F.col("lod") == F.col(f"top_{name}")) for name, condition in contests.items()]
+        if self.want_near:
+            reached += [F.col(f"hit{i}") for i in range(len(self.scales))]
+        best = self.facts(lod_scores, rows, ["_row", *tops]).where(reduce(or_, reached)).groupBy("_row").agg(
+            *self.aggregations())
+        return materialized(rows.join(best, "_row", "left").drop("_row", *tops))
 
     def finish(self, per_row: DataFrame) -> DataFrame:
         """Annotation rows of scanned genes with the unit vote applied and peaks chosen."""
@@ -251,7 +270,7 @@ class PeakPlan:
 def peak_summary(lod_scores: DataFrame, markers: DataFrame, annotations: DataFrame, *,
                  peaks: tuple[str, ...] = ("nearest", "max", "local", "distal"),
                  window_size: float = DEFAULT_WINDOW, unit: str = "auto",
-                 broadcast_markers: bool = True, broadcast_genes: bool = True) -> DataFrame:
+                 broadcast_markers: bool = True, broadcast_genes: bool = True, reread: bool = True) -> DataFrame:
     """Peaks of every annotated, scanned gene: one row per distinct annotation row.
 
     ``lod_scores``: ``dataset_id, marker_id, gene_id, lod`` (NaN is treated as
@@ -262,12 +281,13 @@ def peak_summary(lod_scores: DataFrame, markers: DataFrame, annotations: DataFra
     score row, mapped or not.  Output: the five annotation columns (start in
     Mb) followed by ``<peak>_id, <peak>_chr, <peak>_pos, <peak>_lod`` for each
     requested peak, in the order requested, ``_ext`` peaks with the suffix
-    after the field.
+    after the field.  Scores are read twice, unless ``reread`` is false: for
+    scores that cost more to compute again than to sort.
     """
     plan = PeakPlan(markers, annotations, peaks=peaks, window_size=window_size, unit=unit,
                     broadcast_markers=broadcast_markers, broadcast_genes=broadcast_genes)
     # One row per annotation row: small, and read three times by ``finish``.
-    return plan.finish(plan.stored_per_row(lod_scores))
+    return plan.finish(plan.stored_per_row(lod_scores, reread))
 
 
 def max_peak(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar.operators import peaks
 from lodestar.operators.genes import distinct_annotations
 from lodestar.operators.peaks import PeakPlan
 from lodestar.plans import jobs
@@ -31,6 +32,24 @@ def test_sorted_scores_carry_no_text(spark, tmp_path):
     assert "string" not in dict(plan.facts(inp.table("lod_scores"), rows, ["_row"]).dtypes).values()
 
 
+def test_only_the_highest_scores_are_sorted(spark, tmp_path, monkeypatch):
+    """A first pass over all scores needs no sort; the second sorts those that may be peaks."""
+    stored = []
+
+    def store(df):
+        stored.append(df)
+        return df.checkpoint(eager=True)
+
+    inp = jobs.Inputs(spark, write_tables(spark, tmp_path, marker_map=scaled_map(), lod_scores=lod_rows(),
+                                          gene_annot=annot_rows()))
+    plan = PeakPlan(inp.markers, distinct_annotations(inp.table("gene_annot")))
+    monkeypatch.setattr(peaks, "materialized", store)
+    twice = plan.stored_per_row(inp.table("lod_scores"))
+    assert "SortAggregate" not in stored[1]._jdf.queryExecution().executedPlan().toString()
+    once = plan.stored_per_row(inp.table("lod_scores"), reread=False)
+    assert sorted(map(repr, twice.select(once.columns).collect())) == sorted(map(repr, once.collect()))
+
+
 def test_base_case(spark, tmp_path):
     df = run(spark, tmp_path)
     rows = {r["gene_id"]: r for r in df.collect()}
