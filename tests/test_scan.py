@@ -187,6 +187,8 @@ def test_marker_blocks_are_dense_complete_and_floored(spark):
     geno = spark.createDataFrame(rows, GENOPROBS)
     gidx = spark.createDataFrame([(f"s{s}", s) for s in range(4)], "sample_id string, gidx int")
     blocks, index = SC._marker_blocks(geno, gidx, None, 4, None, min_blocks=50, min_size=8)
+    # Probabilities are shuffled to their block only, not to find it.
+    assert "SortMergeJoin" not in blocks._jdf.queryExecution().executedPlan().toString()
     assert index.count() == 13                             # ceil(100 / 8): the floor wins over 50
     seen = {}
     for b in blocks.collect():
