@@ -266,6 +266,31 @@ def test_shorter_probability_vectors_are_scored(spark, worked):
     assert rows["m3"] == pytest.approx(1.021090, abs=1e-6)
 
 
+def test_probabilities_move_once_whatever_batch_they_are_read_in(spark, worked):
+    """Repeated, missing, empty and shorter vectors give the same scores from batches of three rows as from one."""
+    expr, geno, cov, kin = worked
+    probs = np.random.default_rng(8).dirichlet(np.ones(3), size=(4, 8)).tolist()
+    probs[1] = [row[:2] for row in probs[1]]
+    probs[2][5] = None
+    rows = [(f"m{m}", f"s{i + 1}", probs[m][i]) for i in range(8) for m in range(4)]
+    rows += rows[:6] + [("m0", "s3", None), ("m4", "s1", None), ("m5", "s1", []), ("m6", None, [0.5, 0.5])]
+    frame, key = spark.createDataFrame(rows, GENOPROBS).coalesce(1), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual, found = spark.conf.get(key), []
+    try:
+        for size in ("3", usual):
+            spark.conf.set(key, size)
+            lods = SC.scan(expr, frame, cov, kin, mode="fixed", h2=0.0, factors=())
+            assert "FlatMapGroupsInPandas" not in lods._jdf.queryExecution().executedPlan().toString()
+            found.append({r["marker_id"]: r["lod"] for r in lods.collect()})
+    finally:
+        spark.conf.set(key, usual)
+    assert found[0] == pytest.approx(found[1]) and set(found[0]) == {f"m{m}" for m in range(6)}
+    assert [m for m, lod in sorted(found[0].items()) if lod is None] == ["m2", "m4", "m5"]
+    for m in (0, 1, 3):
+        want = scan_lods(np.array(VALUES, dtype=float), np.ones((8, 1)), np.array([probs[m]]))[0]
+        assert found[0][f"m{m}"] == pytest.approx(want)
+
+
 def test_loco_keeps_markers_without_a_kinship_matrix(spark, worked):
     expr, geno, cov, kin = worked
     other = geno.selectExpr("'m2' as marker_id", "sample_id", "probs")
