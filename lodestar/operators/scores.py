consolidate_lod_scores: drop copies in small tasks after one shuffle

Symptom: writing the consolidated score table spilled to disk in all three of its stages.
Evidence: over 56 million scores on eight cores with 6 GB, 704 MB spilled where rows were read, because folding copies there holds nearly every row of an input split, then 849 MB in the final aggregation and 877 MB in the write; the largest task held 889 MB.
Fix: rows are shuffled once, to the task of their gene, which drops copies and writes the rows; there is one task for each 250,000 rows, so a task holds the same however large the table is.
Effect: at 1 GB of input CPU 1306 -> 1286 s, shuffle 4.97 -> 2.11 GB, spill 1.65 -> 0.00 GB, read 2.10 -> 2.35 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 906 -> 705 MB; at 6 GB of input CPU 7602 -> 6434 s, shuffle 30.15 -> 12.61 GB, spill 10.45 -> 0.00 GB, read 13.89 -> 14.58 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 885 -> 705 MB; with hot keys, at 1 GB of input CPU 1280 -> 1307 s, shuffle 4.97 -> 2.11 GB, spill 1.65 -> 0.00 GB, read 2.10 -> 2.35 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 906 -> 705 MB.

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lodestar.functions import clean_double
 
 SCORE_KEY = ["dataset_id", "marker_id", "gene_id"]
+# So many scores are searched for copies in one task.
+TASK_ROWS = 250_000
 
 
 def clean_scores(lod_scores: DataFrame) -> DataFrame:
@@ -32,10 +34,13 @@ def locate_lods(lod_scores: DataFrame, markers: DataFrame, broadcast: bool = Tru
 def consolidate_lod_scores(lod_scores: DataFrame) -> DataFrame:
     """One row per ``(dataset_id, marker_id, gene_id)``; NaN becomes null.
 
-    Copies of a key are identical, so any copy serves; ``max`` keeps the
-    aggregation a hash aggregate with a map-side combine.
+    Copies of a key are identical, so any copy serves.  Few rows have copies, so
+    folding them where they are read would hold nearly all rows of an input
+    split.  Rows go to their gene's task first instead, and the number of tasks
+    follows the number of rows.
     """
-    return (clean_scores(lod_scores).groupBy(*SCORE_KEY)
+    tasks = max(1, -(-lod_scores.count() // TASK_ROWS))
+    return (clean_scores(lod_scores).repartition(tasks, "dataset_id", "gene_id").groupBy(*SCORE_KEY)
             .agg(F.max("lod").alias("lod"))
             .select(*SCORE_KEY, "lod"))
 

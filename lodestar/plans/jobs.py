@@ -347,7 +347,7 @@ def consolidated_lod_scores(spark: SparkSession, root: str, path: str | None = N
     folder under the session's shared folder is used.
     """
     path = path or run_dir(spark, "lod-scores")
-    write_by_dataset(consolidate_lod_scores(spark, root), path)
+    write_by_dataset(consolidate_lod_scores(spark, root), path, cluster=None)  # each gene is in one task
     return spark.read.schema(LOD_SCORES).parquet(path).select("dataset_id", "marker_id", "gene_id", "lod")
 
 

@@ -77,14 +77,16 @@ def read_peak_shards(spark: SparkSession, path: str, extended: bool = False,
 
 
 def write_by_dataset(df: DataFrame, path: str, fmt: str = "parquet",
-                     cluster: tuple[str, ...] = ("gene_id",)) -> None:
+                     cluster: tuple[str, ...] | None = ("gene_id",)) -> None:
     """Write a table partitioned by ``dataset_id``, replacing only the datasets present.
 
     Rows are hash-partitioned on the dataset and the ``cluster`` columns, so
     one large dataset is written by many tasks, and all rows of one gene land
-    in one file of their dataset's folder.
+    in one file of their dataset's folder.  With ``cluster=None`` they are
+    written as they are partitioned already.
     """
-    (df.repartition("dataset_id", *cluster).write.mode("overwrite")
+    rows = df if cluster is None else df.repartition("dataset_id", *cluster)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id").format(fmt).save(path))
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar.operators import scores
 from lodestar.operators.shards import assign_shards
 from lodestar.plans import jobs
 from lodestar.schemas import GENE_EXPRESSION, SchemaMismatch, peak_schema
@@ -224,3 +225,20 @@ def test_first_job_of_a_plain_local_session(spark, tmp_path):
     done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert done.stdout.split()[-1] == "4"
+
+
+def test_consolidation_holds_few_rows_in_each_task(spark, tmp_path, monkeypatch):
+    """Tasks grow in number with the rows, which are shuffled once; copies, nulls and NaN are kept as before."""
+    monkeypatch.setattr(scores, "TASK_ROWS", 10)
+    rows = [("D", f"m{m}", f"g{g}", float(m * g)) for m in range(5) for g in range(8)]
+    rows += rows[:9] + [("D", "m0", "nan", float("nan")), ("D", "m0", "null", None), ("E", "m0", None, 1.0),
+                        ("E", None, "g", 2.0), ("E", None, "g", 2.0)]
+    root = write_tables(spark, tmp_path, lod_scores=rows)
+    plan = jobs.consolidate_lod_scores(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(dataset_id" in plan
+    written = jobs.consolidated_lod_scores(spark, root, str(tmp_path / "scores"))
+    want = {(d, m, g, None if lod != lod else lod) for d, m, g, lod in rows}
+    assert sorted(map(str, map(tuple, written.collect()))) == sorted(map(str, want))
+    assert jobs.consolidate_lod_scores(spark, root).rdd.getNumPartitions() == 6
+    files = written.select("dataset_id", "gene_id", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("dataset_id", "gene_id").distinct().count()
