@@ -248,6 +248,36 @@ def test_gene_without_values_has_null_scores(spark, worked, mode):
     assert rows["none"] is None and rows["g"] > 0.5
 
 
+def test_gene_vectors_keep_every_gene(spark):
+    """Every gene keeps a row, also without a name or a usable value; repeated rows count once."""
+    design = spark.createDataFrame(
+        [("D", "s1", 0, [0.0]), ("D", "s2", 1, [1.0]), ("D", "s3", 2, None)],
+        "dataset_id string, sample_id string, idx int, x array<double>")
+    expr = spark.createDataFrame(
+        [("D", "s2", "g", 0, 2.0), ("D", "s1", "g", 0, 1.0), ("D", "s1", "g", 0, 1.0), ("D", "s3", "g", 0, 3.0),
+         ("D", "s1", "few", 1, float("nan")), ("D", "s2", "few", 1, 5.0), ("D", "s3", "none", 2, 6.0),
+         ("D", "s9", "far", 3, 7.0), ("D", None, "far", 3, 7.0), ("E", "s1", "g", 0, 8.0), (None, "s1", "g", 0, 9.0),
+         ("D", "s1", None, 4, 1.0)], GENE_EXPRESSION)
+    found = {(r.dataset_id, r.gene_id): (r.yidx, r.yval, r.pattern) for r in SC.gene_vectors(expr, design).collect()}
+    assert found == {
+        ("D", "g"): ([0, 1], [1.0, 2.0], "0,1"), ("D", "few"): ([1], [5.0], "1"), ("D", "none"): ([], [], ""),
+        ("D", "far"): ([], [], ""), ("E", "g"): ([], [], ""), (None, "g"): ([], [], ""), ("D", None): ([], [], "")}
+
+
+def test_expression_is_shuffled_once_to_its_genes(worked, monkeypatch):
+    """The few mice go to every task that reads expression; its rows move to their gene only."""
+    plans, vectors = [], SC.gene_vectors
+
+    def planned(expression, design):
+        found = vectors(expression, design)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(SC, "gene_vectors", planned)
+    SC.fitted_genes(*worked, mode="ols")
+    assert plans[0].count("Exchange hashpartitioning") == 2  # the rows, and the distinct genes
+
+
 def test_large_mean_keeps_its_score(spark, worked):
     _, geno, cov, kin = worked
     expr = spark.createDataFrame(
